@@ -1,0 +1,93 @@
+"""Job outputs and intermediate results on storage that every executor can reach."""
+
+import hashlib
+import tempfile
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a single-machine session without that setting falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="holdfast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping their partitions. The result outlives any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class Workspace:
+    """The folder in which a job keeps its tables, models and progress, on any file system that Spark can use."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/") if root else scratch_path(spark, "run")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def folder(self, name: str) -> "Workspace":
+        return Workspace(self.spark, self.path(name))
+
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store ``rows`` as the Parquet table ``name``, replacing its earlier rows, and return the stored table."""
+        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def once(self, stage: str, action: Callable[[], object]) -> None:
+        """Run ``action`` unless an earlier run finished it. It is marked finished only after it has returned."""
+        if not self.exists(f"_finished/{stage}"):
+            action()
+            self._mark(f"_finished/{stage}")
+
+    def bind_to(self, source: DataFrame) -> None:
+        """Tie the workspace to the files of ``source``, so that a restart never mixes in stages of other input."""
+        fingerprint = hashlib.sha256("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
+        if self.folder("_input").entries() not in ([], [fingerprint]):
+            raise ValueError(f"{self.root} holds a run on other input files; choose a new output folder")
+        self._mark(f"_input/{fingerprint}")
+
+    def exists(self, name: str) -> bool:
+        file_system, path = self._locate(name)
+        return file_system.exists(path)
+
+    def is_folder(self) -> bool:
+        file_system, path = self._locate("")
+        return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
+
+    def entries(self) -> list[str]:
+        """The sorted names of the files and folders directly in the workspace."""
+        if not self.is_folder():
+            return []
+        file_system, path = self._locate("")
+        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+    def _mark(self, name: str) -> None:
+        file_system, path = self._locate(name)
+        file_system.create(path).close()
+
+    def _locate(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path

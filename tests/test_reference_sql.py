@@ -1,0 +1,46 @@
+"""Every job whose result SQL can state gives the rows that DuckDB gives: on usual, awkward and empty tables."""
+
+import importlib.util
+
+import pytest
+
+from holdfast.catalog import JOBS
+from holdfast.plans import exploration_sql, statistics, statistics_sql
+from tests.support import ask_duckdb, assert_same_rows
+
+
+def reference_sql(name: str) -> str | None:
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+
+
+@pytest.fixture(params=["usual", "awkward", "empty"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if reference_sql(name)])
+def test_job_matches_its_sql(spark, data_dir, name):
+    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), ask_duckdb(reference_sql(name), data_dir))
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (statistics.chi_square_test, statistics_sql.CHI_SQUARE_STATISTICS),
+        (statistics.welch_t_test, statistics_sql.WELCH_STATISTICS),
+        (statistics.anova_test, statistics_sql.ANOVA_STATISTICS),
+    ],
+    ids=["chi_square", "welch", "anova"],
+)
+def test_hypothesis_test_matches_its_sql_up_to_the_statistic(spark, data_dir, job, sql):
+    result = job(spark, data_dir).toArrow()
+    assert_same_rows(result.drop_columns(["p_value", "significant"]), ask_duckdb(sql, data_dir))
+    for row in result.to_pylist():
+        assert (row["p_value"] is None) == (row["statistic"] is None)
+        assert row["significant"] == (None if row["p_value"] is None else row["p_value"] < 0.05)
+
+
+def test_density_is_exact_even_far_out_in_the_tails(spark, usual_dir):
+    result = JOBS["class_density"](spark, usual_dir).drop("x").toArrow()
+    assert_same_rows(result, ask_duckdb(exploration_sql.CLASS_DENSITY, usual_dir).drop_columns("x"), tolerance=0)
