@@ -1,14 +1,13 @@
 """Strict reading of comma-separated fields.
 
 Spark's CSV reader repairs broken quoting and knows one spelling of a missing value. An export that must account for
-every line needs neither, so these expressions state the format with built-in string functions.
+every line can use neither, so these expressions state the format with built-in string functions. Those that are
+repeated for every field are SQL text, which reaches the JVM in one call.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import finite
-
 # The ways in which an export writes a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
@@ -24,26 +23,27 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}|),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted)
+    """The unquoted fields of a line; null if its quoting is broken. Lines without quotes take a faster route."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}|),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(fields, _unquote))
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def missing_as_null(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def is_missing_sql(text: str) -> str:
+    return f"{text} IN {MISSING_TOKENS}"
 
 
-def parse_value(text: Column, data_type: str) -> Column:
-    """Read text as a 'string', a finite 'double' or an integer type; null if it is no valid value of that type."""
+def value_sql(text: str, data_type: str) -> str:
+    """Read a field as a 'string', a finite 'double' or an integer type; null if it is missing or invalid."""
     if data_type == "string":
-        return text
+        return f"if({is_missing_sql(text)}, NULL, {text})"
     if data_type == "double":
-        return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+        number = f"try_cast({text} AS double)"
+        return f"if({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
     if data_type in ("tinyint", "smallint", "int", "bigint"):
-        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+        return f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS {data_type}), NULL)"
     raise ValueError(f"CSV fields cannot be read as {data_type}")

@@ -1,4 +1,4 @@
-"""Short Python collections as constants in a query plan."""
+"""Python values as constants in a query plan."""
 
 import json
 from collections.abc import Iterable, Mapping
@@ -7,6 +7,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def double_sql(number: float | None) -> str:
+    """A double as SQL text, to the last bit."""
+    return "double(NULL)" if number is None else f"double('{float(number)!r}')"
+
+
 def array_of(values: Iterable, element_type: str) -> Column:
     """A constant array. It crosses to the JVM in one call, where ``F.lit`` needs several for each element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

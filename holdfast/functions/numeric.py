@@ -1,43 +1,51 @@
-"""Expressions for missing values, ratios and bins."""
+"""Expressions for missing values, ratios and bins.
+
+Those that are repeated for every column of a table are built as SQL text, which reaches the JVM in one call.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from holdfast.functions.literals import double_sql, quoted
 
-def finite(column: Column | str) -> Column:
-    """The value as a double; null if it is null, NaN or infinite."""
-    value = (F.col(column) if isinstance(column, str) else column).cast("double")
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.when(F.abs(value) < float("inf"), value)
 
+def _is_floating(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, FloatType | DoubleType)
 
-def present(rows: DataFrame, name: str) -> Column:
-    """The column ``name`` in its own type, with NaN read as null."""
-    column = F.col(name)
-    if isinstance(rows.schema[name].dataType, FloatType | DoubleType):
-        return F.when(~F.isnan(column), column)
-    return column
 
+def finite_sql(rows: DataFrame, name: str) -> str:
+    """The column as a double; null if it is null, NaN or infinite. Spark orders NaN above infinity."""
+    value = f"double({quoted(name)})"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)" if _is_floating(rows, name) else value
 
-def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
-    """A ratio that is 0 where it is undefined."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
+def finite(rows: DataFrame, name: str) -> Column:
+    return F.expr(finite_sql(rows, name))
 
-def signed_log(value: Column) -> Column:
-    """Compress a long tail while keeping zero, signs and order."""
-    return F.signum(value) * F.log1p(F.abs(value))
 
+def present_sql(rows: DataFrame, name: str) -> str:
+    """The column in its own type, with NaN read as null."""
+    return f"nanvl({quoted(name)}, NULL)" if _is_floating(rows, name) else quoted(name)
 
-def signed_sqrt(value: Column) -> Column:
-    """A milder compression than ``signed_log``."""
-    return F.signum(value) * F.sqrt(F.abs(value))
+
+def present(rows: DataFrame, name: str) -> Column:
+    return F.expr(present_sql(rows, name))
+
+
+def count_true(conditions: Iterable[str]) -> Column:
+    """How many of the SQL conditions hold for a row."""
+    return F.expr(" + ".join(f"if({condition}, 1, 0)" for condition in conditions) or "0")
+
+
+def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
+    """A ratio that is 0 where it is undefined."""
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def equal_width_bin(value: Column, low: float, high: float, bins: int) -> Column:
-    """Number a value in ``low..high`` by its bin, from 0. The maximum joins the last bin and null stays null."""
-    if low == high:
-        return F.when(value.isNotNull(), 0)
-    position = (value - low) * float(bins) / (high - low)
-    return F.when(value.isNotNull(), F.least(position, F.lit(bins - 1.0)).cast("int"))
+def equal_width_bin(name: str, low: float, high: float, bins: int) -> Column:
+    """Number a finite value in ``low..high`` by its bin, from 0. The maximum joins the last bin; null stays null."""
+    position = f"{bins} * ({quoted(name)} - {double_sql(low)}) / {double_sql(high - low)}" if low < high else "0"
+    return F.expr(f"if({quoted(name)} IS NULL, NULL, int(least({position}, {bins - 1})))")

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 LETTERS = r"\p{L}\p{M}"
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
+# A word is a whole run of letters, in which single apostrophes may stand between two of them.
+WORD = rf"[{LETTERS}]++(?:['’][{LETTERS}]++)*+"
+WORD_WITH_APOSTROPHE = rf"(?<![{LETTERS}])[{LETTERS}]++(?:['’][{LETTERS}]++)++"
+
 _TOKEN = rf"[{LETTERS}\p{{N}}]++"
-_WORD = rf"[{LETTERS}]++(?:['’][{LETTERS}]++)*+"
 _URL_OR_NUMBER_WORD = rf"(?<![^{WHITE_SPACE}])[^{WHITE_SPACE}]*?(?:https?://|www\.|\p{{N}})[^{WHITE_SPACE}]*+"
 
 
@@ -25,9 +28,9 @@ def clean_words(text: Column | str) -> Column:
     return matches(F.regexp_replace(F.lower(text), _URL_OR_NUMBER_WORD, ""), f"[{LETTERS}]++")
 
 
-def words_and_gaps(text: Column) -> Column:
-    """Cut text into words, inner apostrophes included, and what lies between them. The pieces add up to the text."""
-    return matches(text, f"{_WORD}|[^{LETTERS}]++")
+def interleave(gaps: Column | str, pieces: Column | str) -> Column:
+    """Put a text together again from the ``gaps`` that splitting it left, and the pieces that belong between them."""
+    return F.array_join(F.zip_with(gaps, pieces, lambda gap, piece: F.concat_ws("", gap, piece)), "")
 
 
 def dictionary_form(text: Column) -> Column:

@@ -23,7 +23,7 @@ from holdfast.problem import CLASSES, SEED
 from holdfast.session import concurrently
 
 DEEPEST = 30
-TREES_PER_BATCH = 25
+TREES_PER_BATCH = 50
 
 
 class Classifier(Protocol):

@@ -8,9 +8,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import finite
+from holdfast.functions.numeric import finite_sql
+from holdfast.ml.persistence import StageWriter
 
 
 def stage_param(name: str, doc: str) -> Param:
@@ -28,6 +30,9 @@ class ColumnStage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     def columns(self) -> list[str]:
         return self.getInputCols()
 
+    def write(self) -> StageWriter:
+        return StageWriter(self)
+
 
 class ColumnEstimator(ColumnStage, Estimator):
     """Learns from the rows given to ``fit`` and from no others, so test rows cannot leak in."""
@@ -46,13 +51,9 @@ class ColumnModel(ColumnStage, Model):
         return self.getOrDefault(self.learned)
 
     @abstractmethod
-    def rewrite(self, value: Column, **figures: Any) -> Column:
-        """The new value, given the column's figures; these are absent if nothing was learned."""
-
-    def value_of(self, name: str) -> Column:
-        return finite(name)
+    def rewrite(self, value: str, **figures: Any) -> str:
+        """SQL for the new value, from SQL for the finite one. ``figures`` are absent if nothing was learned."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {name: self.rewrite(self.value_of(name), **self.figures.get(name, {})) for name in self.columns}
-        )
+        values = {name: self.rewrite(finite_sql(dataset, name), **self.figures.get(name, {})) for name in self.columns}
+        return dataset.withColumns({name: F.expr(value) for name, value in values.items()})

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.literals import double_sql, quoted
 from holdfast.ml.column_stage import ColumnEstimator, ColumnStage, stage_param
 from holdfast.ml.scaling import FillingScalerModel, FillingStandardiser
 from holdfast.sources.local import small_table
@@ -32,16 +32,25 @@ class ComponentsModel(ColumnStage, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         components = self.getOrDefault(self.components)
 
-        def score(index: int) -> Column:
-            if index >= len(components):
-                return F.lit(None).cast("double")
-            return sum(F.col(name) * loading for name, loading in components[index]["loadings"].items())
+        def score(index: int) -> str:
+            loadings = components[index]["loadings"] if index < len(components) else {}
+            terms = [f"{quoted(name)} * {double_sql(loading)}" for name, loading in loadings.items()]
+            return " + ".join(terms) or double_sql(None)
 
         scaled = FillingScalerModel(self.columns, learned=self.getOrDefault(self.scales)).transform(dataset)
-        scores = {f"pc{index + 1}": score(index) for index in range(self.getOrDefault(self.count))}
+        scores = {f"pc{index + 1}": F.expr(score(index)) for index in range(self.getOrDefault(self.count))}
         return scaled.withColumns(scores).drop(*self.columns)
 
 
+def _scatter_matrix(centred: DataFrame, columns: list[str]) -> np.ndarray:
+    """The sums of the products of every two columns: one aggregation, whose size depends on the columns alone."""
+    lower = np.tril_indices(len(columns))
+    products = [f"sum({quoted(columns[a])} * {quoted(columns[b])})" for a, b in zip(*lower)]
+    matrix = np.zeros((len(columns), len(columns)))
+    matrix[lower] = matrix.T[lower] = centred.selectExpr(f"array({', '.join(products)}) AS sums").first().sums
+    return matrix
+
+
 class Components(ColumnEstimator):
     """Fills and standardises the columns, leaves out the constant ones, and learns the first ``count`` components.
 
@@ -59,9 +68,8 @@ class Components(ColumnEstimator):
         varying = [name for name, figures in scaler.figures.items() if figures["spread"] > 0]
         components = []
         if varying:
-            vectors = VectorAssembler(inputCols=varying, outputCol="_vector").transform(scaler.transform(dataset))
-            fitted = PCA(k=min(count, len(varying)), inputCol="_vector").fit(vectors)
-            for axis, share in zip(fitted.pc.toArray().T, fitted.explainedVariance):
+            variances, axes = np.linalg.eigh(_scatter_matrix(scaler.transform(dataset), varying))
+            for axis, share in list(zip(axes.T, variances.clip(0) / variances.sum()))[::-1][:count]:
                 signed = axis * np.sign(axis[np.abs(axis).argmax()])
                 components.append({"loadings": dict(zip(varying, signed.tolist())), "explained_share": float(share)})
         return ComponentsModel(self.columns, count=count, scales=scaler.figures, components=components)

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import map_of
 from holdfast.ml.column_stage import ColumnEstimator, ColumnStage, stage_param
+from holdfast.ml.persistence import StageWriter
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import number_rows
 from holdfast.sources.storage import materialize
@@ -69,7 +70,7 @@ class LabelEncoderModel(ColumnStage, Model):
         return _Reader(cls)
 
 
-class _Writer(DefaultParamsWriter):
+class _Writer(StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         for name, table in self.instance.tables.items():

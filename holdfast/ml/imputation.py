@@ -1,10 +1,13 @@
 """Filling gaps with the mean, the exact median or the most frequent value."""
 
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import mean
-from holdfast.ml.column_stage import ColumnEstimator, ColumnModel
+from holdfast.functions.literals import double_sql
+from holdfast.functions.numeric import count_true, finite_sql
+from holdfast.ml.column_stage import ColumnEstimator, ColumnModel, ColumnStage, stage_param
 from holdfast.operators.quantiles import exact_quantiles
 from holdfast.operators.reshape import column_statistics
 
@@ -12,19 +15,21 @@ from holdfast.operators.reshape import column_statistics
 class ImputerModel(ColumnModel):
     """Fills numeric columns, which become doubles so that a fill value is never truncated."""
 
-    def rewrite(self, value: Column, fill: float | str | None = None) -> Column:
-        return F.when(F.lit(fill is not None), F.coalesce(value, F.lit(fill)))
+    def rewrite(self, value: str, fill: float | None = None) -> str:
+        return double_sql(None) if fill is None else f"coalesce({value}, {double_sql(fill)})"
 
-    def filled_count(self) -> Column:
+    def filled_count(self, rows: DataFrame) -> Column:
         """How many values of a row, before it is transformed, will be filled."""
-        return sum((self.value_of(name).isNull().cast("int") for name in self.figures), F.lit(0))
+        return count_true(f"{finite_sql(rows, name)} IS NULL" for name in self.figures)
 
 
-class TextImputerModel(ImputerModel):
+class TextImputerModel(ColumnStage, Model):
     """Fills text columns, in which only null is a gap."""
 
-    def value_of(self, name: str) -> Column:
-        return F.col(name)
+    fills = stage_param("fills", "the fill value of each column that had values")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.fillna(self.getOrDefault(self.fills))
 
 
 class MeanImputer(ColumnEstimator):
@@ -45,4 +50,4 @@ class ModeImputer(ColumnEstimator):
     def _fit(self, dataset: DataFrame) -> TextImputerModel:
         counts = dataset.unpivot([], self.columns, "name", "value").dropna().groupBy("name", "value").count()
         modes = counts.groupBy("name").agg(F.min_by("value", F.struct(-F.col("count"), "value")))
-        return TextImputerModel(self.columns, learned={name: {"fill": mode} for name, mode in modes.collect()})
+        return TextImputerModel(self.columns, fills=dict(modes.collect()))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import array_of
+from holdfast.functions.literals import array_of, double_sql
+from holdfast.functions.numeric import count_true, finite_sql
 from holdfast.ml.column_stage import ColumnEstimator, ColumnModel, stage_param
 from holdfast.operators.quantiles import quartiles
 from holdfast.operators.reshape import melt, name_at
@@ -16,13 +17,17 @@ _NO_FENCES = {"low": float("-inf"), "high": float("inf")}
 class FencesModel(ColumnModel):
     """``transform`` pulls each outlier in to the nearer fence."""
 
-    def rewrite(self, value: Column, low: float | None = None, high: float | None = None) -> Column:
-        return F.when(value < low, low).when(value > high, high).when(F.lit(low is not None), value)
+    def rewrite(self, value: str, low: float | None = None, high: float | None = None) -> str:
+        if low is None:
+            return double_sql(None)
+        return f"if({value} IS NULL, NULL, least(greatest({value}, {double_sql(low)}), {double_sql(high)}))"
 
-    def outlier_count(self) -> Column:
+    def outlier_count(self, rows: DataFrame) -> Column:
         """How many values of a row, before it is transformed, lie strictly outside their fences."""
-        outside = [~self.value_of(name).between(fences["low"], fences["high"]) for name, fences in self.figures.items()]
-        return sum((F.when(is_outside, 1).otherwise(0) for is_outside in outside), F.lit(0))
+        return count_true(
+            f"{finite_sql(rows, name)} NOT BETWEEN {double_sql(fences['low'])} AND {double_sql(fences['high'])}"
+            for name, fences in self.figures.items()
+        )
 
     def outliers(self, rows: DataFrame, key: str) -> DataFrame:
         """One row for each outlier: its measure, the observed value, and the side and fence that it passed."""

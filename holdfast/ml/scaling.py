@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import mean, population_variance
+from holdfast.functions.literals import double_sql
 from holdfast.ml.column_stage import ColumnEstimator, ColumnModel
 from holdfast.operators.quantiles import quartiles
 from holdfast.operators.reshape import column_statistics
@@ -14,15 +15,15 @@ from holdfast.operators.reshape import column_statistics
 class ScalerModel(ColumnModel):
     """Nothing is clipped, and missing values stay missing."""
 
-    def rewrite(self, value: Column, centre: float | None = None, spread: float = 0.0, value_count: int = 0) -> Column:
-        return (value - centre) / (spread or 1.0)
+    def rewrite(self, value: str, centre: float | None = None, spread: float = 0.0, value_count: int = 0) -> str:
+        return f"({value} - {double_sql(centre)}) / {double_sql(spread or 1.0)}"
 
 
 class FillingScalerModel(ScalerModel):
     """Missing values take the centre, so they come out as exactly 0."""
 
-    def rewrite(self, value: Column, **figures: float) -> Column:
-        return F.coalesce(super().rewrite(value, **figures), F.lit(0.0))
+    def rewrite(self, value: str, **figures: float) -> str:
+        return f"coalesce({super().rewrite(value, **figures)}, 0)"
 
 
 def _moments(rows: DataFrame, columns: list[str]) -> dict[str, Row]:

@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import varies
-from holdfast.functions.numeric import signed_log, signed_sqrt
+from holdfast.functions.literals import double_sql
 from holdfast.ml.column_stage import ColumnEstimator, ColumnModel, stage_param
 from holdfast.operators.reshape import column_statistics
 
-_CURVES = {"log": signed_log, "sqrt": signed_sqrt, "identity": lambda value: value}
+# Every curve keeps zero, signs and the order of values.
+_CURVES = {"log": "signum({0}) * log1p(abs({0}))", "sqrt": "signum({0}) * sqrt(abs({0}))", "identity": "{0}"}
 
 
 class SkewReducerModel(ColumnModel):
-    def rewrite(self, value: Column, curve: str | None = None, skewness: float | None = None) -> Column:
-        return _CURVES[curve](value) if curve else F.lit(None).cast("double")
+    def rewrite(self, value: str, curve: str | None = None, skewness: float | None = None) -> str:
+        return _CURVES[curve].format(value) if curve else double_sql(None)
 
 
 class SkewReducer(ColumnEstimator):

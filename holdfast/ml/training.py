@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType
 
 from holdfast.ml.classifiers import Classifier
 from holdfast.ml.encoding import LabelEncoder
+from holdfast.ml.persistence import save_pipeline
 from holdfast.ml.scaling import FillingStandardiser
 from holdfast.operators.metrics import DECISION_THRESHOLD, score_quality
 from holdfast.problem import CLASSES, Problem
@@ -25,9 +26,13 @@ _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
 
 
 def fit_preparation(rows: DataFrame, problem: Problem) -> PipelineModel:
-    """Learn to encode the categories, fill the measures with their means, standardise both and assemble ``features``."""
-    assembler = VectorAssembler(inputCols=list(problem.features), outputCol="features")
-    return Pipeline(stages=[LabelEncoder(problem.categories), FillingStandardiser(problem.features), assembler]).fit(rows)
+    """Learn to encode the categories, fill the measures with means, standardise both and assemble ``features``."""
+    stages = [
+        LabelEncoder(problem.categories),
+        FillingStandardiser(problem.features),
+        VectorAssembler(inputCols=list(problem.features), outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(rows)
 
 
 def positive_probability() -> Column:
@@ -70,7 +75,7 @@ class TrainedModel:
         return scored.withColumn("prediction", decide(F.col(name)))
 
     def save(self, path: str) -> None:
-        PipelineModel([*self.preparation.stages, self.classifier]).write().overwrite().save(path)
+        save_pipeline(PipelineModel([*self.preparation.stages, self.classifier]), path)
 
     @classmethod
     def load(cls, path: str) -> "TrainedModel":
@@ -92,12 +97,12 @@ class TrainingSet:
             raise ValueError("there are no labelled rows to train on")
         self.preparation = fit_preparation(rows, problem)
         # A pass costs rows / tasks to scan plus tasks to merge, which is least near the square root of the rows.
-        tasks = max(2, math.isqrt(self.size) // 75, math.ceil(self.size / MAX_EXAMPLES_PER_TASK))
-        self.examples = materialize(self.examples_of(rows.repartition(tasks, problem.key).sortWithinPartitions(problem.key)))
+        tasks = max(2, math.ceil(math.sqrt(self.size) / 40), math.ceil(self.size / MAX_EXAMPLES_PER_TASK))
+        self.examples = materialize(self.examples_of(rows).repartition(tasks, "key").sortWithinPartitions("key"))
 
     def examples_of(self, rows: DataFrame) -> DataFrame:
         """Labelled rows as ``key``, ``label`` and ``features``, prepared with what the training rows taught."""
-        return self.preparation.transform(rows.select(self.problem.key, self.problem.label, *self.problem.features)).select(
+        return self.preparation.transform(rows.select(*self.problem.columns)).select(
             F.col(self.problem.key).alias("key"),
             F.col(self.problem.label).cast("int").alias("label", metadata=_LABEL_METADATA),
             "features",

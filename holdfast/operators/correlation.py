@@ -30,7 +30,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     triangle = [{"a": a, "b": b} for a, b in itertools.combinations_with_replacement(range(len(columns)), 2)]
     each_pair = F.inline(array_of(triangle, "struct<a: int, b: int>"))
     pairs = (
-        rows.select(F.array(*map(finite, columns)).alias("values"))
+        rows.select(F.array(*[finite(rows, name) for name in columns]).alias("values"))
         .select("values", each_pair)
         .select("a", "b", F.get("values", "a").alias("x"), F.get("values", "b").alias("y"))
         .where(F.isnotnull("x") & F.isnotnull("y"))

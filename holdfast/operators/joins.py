@@ -1,5 +1,7 @@
 """A lookup join that is safe for any table size and any skew."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +17,24 @@ def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", limit: int = BROADCAST_BYTES) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left", limit: int = BROADCAST_BYTES
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per ``key``.
 
     A table of at most ``limit`` bytes is broadcast. A larger one is shuffled, and the keys that hold more than
     ``HOT_KEY_SHARE`` of the rows are salted over all partitions, so that no task receives a whole hot key.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table, limit):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
-        return rows.join(table, key, how)
+        return rows.join(table, keys, how)
 
-    frequent = [value for value in rows.freqItems([key], HOT_KEY_SHARE).first()[0] if value is not None]
-    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
+    digest = F.xxhash64(*keys)
+    (frequent,) = rows.select(digest.alias("digest")).freqItems(["digest"], HOT_KEY_SHARE).first()
+    is_hot = digest.isin(frequent)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.literals import array_of
 from holdfast.functions.numeric import ratio_or_zero
+from holdfast.operators.binning import rates_by_tile
 from holdfast.operators.contingency import complete_table
 from holdfast.operators.ordering import running_totals
+from holdfast.sources.local import small_table
 from holdfast.sources.storage import materialize
 
 SCORES = ("precision_score", "recall_score", "f1_score")
@@ -101,11 +103,44 @@ def score_quality(
     )
 
 
+def _steps_reached(score: str, steps: int) -> Column:
+    """The largest whole k for which the score is at least k / steps."""
+    # score * steps can round across a whole number, so the nearest step is checked by the division that defines it.
+    nearest = F.rint(F.col(score) * steps)
+    return (nearest - (nearest / steps > F.col(score)).cast("int")).cast("int")
+
+
+def calibration(rows: DataFrame, by: Sequence[str], score: str, is_positive: Column, bands: int = 10) -> DataFrame:
+    """Per group and equally wide ``band`` of a score in 0 to 1: what the score claimed, and what happened."""
+    outcome = is_positive.cast("int")
+    return rows.groupBy(*by, F.least(_steps_reached(score, bands), F.lit(bands - 1)).alias("band")).agg(
+        F.count("*").alias("row_count"),
+        F.avg(score).alias("mean_score"),
+        F.avg(outcome).alias("observed_rate"),
+        F.avg((F.col(score) - outcome) ** 2).alias("brier_score"),
+    )
+
+
+def cumulative_gains(rows: DataFrame, score: str, label: str, tiles: int = 10) -> DataFrame:
+    """Go down the scores tile by tile, from tile 1: the shares of all rows and of all positives that are reached.
+
+    ``lift`` is the second share over the first: how much better than chance the ranking is up to there.
+    """
+    counts = rates_by_tile(materialize(rows.select(score, label)), [score], label, tiles).collect()
+    all_rows, all_positives = (sum(tile[name] for tile in counts) for name in ("row_count", "positives"))
+    report, reached, caught = [], 0, 0
+    for tile in sorted(counts, key=lambda row: -row.tile):
+        reached, caught = reached + tile.row_count, caught + tile.positives
+        shares = (reached / all_rows, caught / (all_positives or 1))
+        report.append((tiles + 1 - tile.tile, tile.min_value, tile.row_count, tile.positives, *shares))
+    schema = "tile int, min_score double, row_count bigint, positives bigint, share_reached double, share_caught double"
+    gains = small_table(rows.sparkSession, report, schema)
+    return gains.withColumn("lift", F.col("share_caught") / F.col("share_reached"))
+
+
 def outcomes_by_threshold(rows: DataFrame, score: str, is_positive: Column) -> DataFrame:
     """Confusion counts and scores when rows are flagged from each whole percent, for a ``score`` in 0 to 1."""
-    # score * 100 can round across a whole number, so the nearest threshold is checked by the division that defines it.
-    nearest = F.rint(F.col(score) * 100)
-    reached = (nearest - (nearest / 100 > F.col(score)).cast("int")).alias("reached")
+    reached = _steps_reached(score, 100).alias("reached")
     tallies = rows.groupBy(reached).agg(F.count_if(is_positive).alias("yes"), F.count_if(~is_positive).alias("no"))
     nobody = rows.sparkSession.range(0, 1, 1, 1).select(*[F.lit(0).alias(name) for name in tallies.columns])
 

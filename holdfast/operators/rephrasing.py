@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import map_of
-from holdfast.functions.text import LETTERS, WHITE_SPACE, matches
+from holdfast.functions.text import LETTERS, WHITE_SPACE, interleave, matches
 
 # Typographic quotes and dashes, and the plain characters that they stand for.
 TYPOGRAPHY = {"‘": "'", "’": "'", "“": '"', "”": '"', "–": "-", "—": "-"}
@@ -89,7 +89,5 @@ def in_plain_words(rows: DataFrame, key: str, text: str, wording: Mapping[str, s
     cut = rows.select(key, plain.alias("plain")).select(
         key, F.split("plain", pattern).alias("between"), matches(F.col("plain"), pattern).alias("found")
     )
-    pieces = F.zip_with("between", "found", lambda kept, phrase: F.concat_ws("", kept, replacements[phrase]))
-    return cut.select(
-        key, F.array_join(pieces, "").alias("rephrased"), F.zeroifnull(F.array_size("found")).alias("reworded_count")
-    )
+    rephrased = interleave("between", F.transform("found", lambda phrase: replacements[phrase]))
+    return cut.select(key, rephrased.alias("rephrased"), F.zeroifnull(F.array_size("found")).alias("reworded_count"))

@@ -5,15 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import array_of
-from holdfast.functions.numeric import finite
-
-Aggregates = Callable[[str], Sequence[Column]]
+from holdfast.functions.literals import array_of, quoted
+from holdfast.functions.numeric import finite, finite_sql
 
 
 def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
     """The ``keep`` columns, then ``columns`` as doubles in which NaN and infinities are null."""
-    return rows.select(*keep, *[finite(name).alias(name) for name in columns])
+    return rows.select(*keep, *[F.expr(f"{finite_sql(rows, name)} AS {quoted(name)}") for name in columns])
 
 
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -21,18 +19,23 @@ def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[Column | str] =
 
     Positions hash and shuffle more cheaply than names; ``name_at`` restores the names once rows are aggregated.
     """
-    values = F.array(*columns).cast("array<double>")
-    return rows.select(*keep, F.posexplode(values).alias("position", "value")).withColumn("value", finite("value"))
+    values = F.expr(f"cast(array({', '.join(map(quoted, columns))}) AS array<double>)")
+    cells = rows.select(*keep, F.posexplode(values).alias("position", "value"))
+    return cells.withColumn("value", finite(cells, "value"))
 
 
 def name_at(names: Sequence[str], position: str = "position") -> Column:
     return array_of(names, "string")[F.col(position)]
 
 
-def aggregate_each(rows: DataFrame, columns: Sequence[str], label: str, aggregates: Aggregates) -> DataFrame:
-    """Aggregate every column alike in one scan. Gives a row per column, named in ``label``, also for no input."""
-    per_column = [F.struct(F.lit(name).alias(label), *aggregates(name)) for name in columns]
-    return rows.agg(F.array(*per_column).alias("per_column")).select(F.inline("per_column"))
+def aggregate_each(rows: DataFrame, columns: Sequence[str], label: str, aggregates: Callable[[str], str]) -> DataFrame:
+    """Aggregate every column in one scan; ``aggregates`` gives the SQL select list for a column's name.
+
+    The result has a row for each column, with its name in ``label``, even if there are no input rows.
+    """
+    per_column = ", ".join(f"struct({aggregates(name)})" for name in columns)
+    exploded = rows.selectExpr(f"array({per_column}) AS figures").select(F.posexplode("figures"))
+    return exploded.select(name_at(columns, "pos").alias(label), "col.*")
 
 
 def column_statistics(rows: DataFrame, columns: Sequence[str], aggregates: Sequence[Column]) -> dict[str, Row]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import map_of
-from holdfast.functions.text import dictionary_form, tokens, words_and_gaps
+from holdfast.functions.text import WORD, WORD_WITH_APOSTROPHE, dictionary_form, interleave, matches, tokens
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import number_rows
 from holdfast.sources.storage import materialize
@@ -50,11 +50,11 @@ def with_full_forms(
     Only whole words match, in any case and with either apostrophe. All other characters stay as they are.
     """
     dictionary = contractions.select(F.col("contraction").alias("entry"), F.col("expansion").alias("replacement"))
-    cut = rows.withColumn("pieces", words_and_gaps(F.col(text)))
-    words = dictionary.where(F.col("entry").rlike(r"^[\p{L}\p{M}]"))
-    return with_replacements(cut, key, words, dictionary_form, inline_limit).select(
+    candidate = WORD_WITH_APOSTROPHE if dictionary.where(~F.col("entry").contains("'")).isEmpty() else WORD
+    cut = rows.withColumn("pieces", matches(F.col(text), candidate))
+    return with_replacements(cut, key, dictionary, dictionary_form, inline_limit).select(
         *rows.columns,
-        F.array_join(F.zip_with("replacements", "pieces", F.nvl), "").alias("expanded"),
+        interleave(F.split(text, candidate), F.zip_with("replacements", "pieces", F.nvl)).alias("expanded"),
         F.zeroifnull(F.array_size(F.array_compact("replacements"))).alias("replaced_count"),
     )
 
@@ -70,7 +70,7 @@ def without_stop_words(
     """For each text, the tokens that are no stop words, in order, and how many were kept and removed."""
     dictionary = stop_list(stop_words).select(F.col("token").alias("entry"), F.lit("").alias("replacement"))
     marked = with_replacements(rows.select(key, tokens(text).alias("pieces")), key, dictionary, inline_limit=inline_limit)
-    kept = F.filter("pieces", lambda _, index: F.get("replacements", index).isNull())
+    kept = F.array_compact(F.zip_with("pieces", "replacements", lambda token, hit: F.when(hit.isNull(), token)))
     return marked.withColumn("kept", kept).select(
         key,
         F.array_join("kept", " ").alias("kept_text"),

@@ -114,8 +114,7 @@ def class_density_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact box plot figures of every measure for each branch, however large the branch is."""
-    in_branch = read_customers(spark, data_dir).where(F.col("branch_id").isNotNull())
-    return summary.describe_by(spread(in_branch), ["branch_id"], MEASURES)
+    return summary.describe_by(spread(read_customers(spark, data_dir)), ["branch_id"], MEASURES)
 
 
 def category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from holdfast.operators.reshape import finite_values, spread
 from holdfast.operators.significance import rank_by_separation
 from holdfast.operators.splitting import subsets
 from holdfast.plans.preparation import customer_measures
-from holdfast.plans.sampling import split_customers, training_customers
+from holdfast.plans.sampling import stored_split, training_customers
 from holdfast.sources.local import small_table
 from holdfast.sources.storage import Workspace
 
@@ -36,7 +36,7 @@ __all__ = [
 def features_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each labelled customer's label from an array of the ten measures, in which missing values are null."""
     labelled = CHURN.labelled(read_customers(spark, data_dir))
-    features = F.array(*map(finite, MEASURES))
+    features = F.array(*[finite(labelled, name) for name in MEASURES])
     return labelled.select("customer_id", F.col("churn").alias("label"), features.alias("features"))
 
 
@@ -49,7 +49,7 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "complaints_by_inactivity": F.col("complaint_count") * F.col("days_inactive"),
     }
     measures = finite_values(read_customers(spark, data_dir), MEASURES, keep=["customer_id"])
-    return measures.select("customer_id", *[finite(formula).alias(name) for name, formula in formulas.items()])
+    return finite_values(measures.withColumns(formulas), list(formulas), keep=["customer_id"])
 
 
 def prune_correlated_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,9 +89,8 @@ def engineer_features(spark: SparkSession, data_dir: str, output_dir: str | None
     Each stage learns from the training values that the one before left, and changes both subsets. Writes the tables
     as ``prepared`` and the fitted pipeline as ``preparation``.
     """
-    columns = ["customer_id", "subset", "churn", *MEASURES]
-    split = split_customers(spark, data_dir).select(columns)
+    split = stored_split(spark, data_dir, MEASURES)
     train, _ = subsets(split)
     logarithms_only = SkewReducer(MEASURES, log_above=1.0, sqrt_above=1.0)
     chain = Pipeline(stages=[MedianImputer(MEASURES), Fences(MEASURES), logarithms_only, Standardiser(MEASURES)])
-    return write_prepared(split, chain.fit(train), columns, Workspace(spark, output_dir))
+    return write_prepared(split, chain.fit(train), split.columns, Workspace(spark, output_dir))

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.bank import CATEGORIES, CHURN, CUSTOMER_TYPES, read_table
+from holdfast.bank import CATEGORIES, CHURN, CUSTOMER_TYPES, read_table, table_path
 from holdfast.operators.dedupe import latest_per_key
 from holdfast.operators.profile import write_profile
 from holdfast.operators.reshape import spread
 from holdfast.problem import CLASSES
 from holdfast.sources.csv_export import CsvExport, infer_columns
+from holdfast.sources.csv_files import read_lines
 from holdfast.sources.storage import Workspace
 
 __all__ = ["load_bank_csv", "validate_bank_csv", "infer_csv_schema", "load_and_profile", "wrangle_bank_csv"]
@@ -20,6 +21,15 @@ UNKNOWN_TEXTS = ("", "?", "-", "unknown")
 UNKNOWN_NUMBERS = {"age": 999, "credit_score": -1}
 
 
+def import_delivery(spark: SparkSession, files: str, data_dir: str) -> None:
+    """Append the lines of delivered CSV files to ``bank_csv``, numbered after all the lines that it already holds."""
+    path = table_path(data_dir, "bank_csv")
+    last_line_id = None
+    if Workspace(spark, path).is_folder():
+        (last_line_id,) = read_table(spark, data_dir, "bank_csv").agg(F.max("line_id")).first()
+    read_lines(spark, files, first_line_id=(last_line_id or 0) + 1).write.parquet(path, mode="append")
+
+
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "bank_csv"))
 

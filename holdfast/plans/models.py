@@ -5,20 +5,21 @@ All use the split of ``train_test_split``. Features are filled, encoded and scal
 
 from dataclasses import replace
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.bank import CHURN, MEASURES
 from holdfast.ml.classifiers import BoostedTrees, Classifier, Forest, Logistic
-from holdfast.ml.explanation import impurity_ranking, path_contributions, permutation_ranking
+from holdfast.ml.explanation import dependence_curves, impurity_ranking, path_contributions, permutation_ranking
 from holdfast.ml.guided_search import guided_search
-from holdfast.ml.search import CrossValidation, best_of
+from holdfast.ml.search import CrossValidation, best_of, grid
 from holdfast.ml.training import TrainingSet, quality_of
 from holdfast.operators import rebalancing
-from holdfast.operators.metrics import SCORES
+from holdfast.operators.metrics import SCORES, cumulative_gains
 from holdfast.operators.splitting import subsets
-from holdfast.plans.sampling import split_customers, training_customers
+from holdfast.plans.sampling import stored_split, training_customers
 from holdfast.problem import CLASSES
 from holdfast.session import concurrently
 from holdfast.sources.local import small_table
@@ -31,14 +32,18 @@ __all__ = [
     "cross_validate_models",
     "compare_rebalancing",
     "bayesian_search",
+    "tune_logistic_regression",
+    "campaign_gains",
     "impurity_importance",
     "permutation_importance",
+    "partial_dependence",
     "explain_predictions",
 ]
 
 # Every level of a forest is a pass over the table, and levels beyond the eighth add little to its ranking.
 COMPACT_FOREST = Forest(max_depth=8)
 RIVALS = {"forest": COMPACT_FOREST, "logistic": Logistic(), "boosted": BoostedTrees()}
+LOGISTIC_GRID = grid(Logistic(), penalty=[0.05, 0.005, 0.0005, 0.00005])
 BOOSTING_SPACE = {"rounds": [4, 6, 8, 10], "max_depth": [2, 3, 4, 5], "learning_rate": [0.1, 0.2, 0.3, 0.45, 0.6, 0.8]}
 
 _TEST_WORDING = {"row_count": "test_rows", "positives": "test_churners"}
@@ -46,7 +51,7 @@ _TEST_COUNTS = ("test_rows", "test_churners", "true_positives", "false_positives
 
 
 def _training_and_test(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame]:
-    train, test = subsets(split_customers(spark, data_dir))
+    train, test = subsets(stored_split(spark, data_dir, CHURN.features))
     return TrainingSet(train, CHURN), test
 
 
@@ -70,7 +75,7 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are null unless the training customers hold both classes: no optimum exists then.
     """
-    train = training_customers(spark, data_dir)
+    train, _ = subsets(stored_split(spark, data_dir, MEASURES))
     terms = [*MEASURES, "intercept"]
     coefficients = [None] * len(terms)
     if train.agg(F.min("churn"), F.max("churn")).first() == CLASSES:
@@ -125,9 +130,10 @@ def bayesian_search(spark: SparkSession, data_dir: str, trials: int = 7) -> Data
     folds = CrossValidation(training_customers(spark, data_dir), CHURN)
     steps = guided_search(folds.trials, BoostedTrees(), BOOSTING_SPACE, trials)
     best = best_of([step.trial for step in steps])
+    settings = attrgetter(*BOOSTING_SPACE)
     rows = [
-        (number, *[getattr(trial.classifier, name) for name in BOOSTING_SPACE], *hopes, trial.mean_accuracy, trial is best)
-        for number, (trial, *hopes) in enumerate(steps, start=1)
+        (number, *settings(trial.classifier), *expectations, trial.mean_accuracy, trial is best)
+        for number, (trial, *expectations) in enumerate(steps, start=1)
     ]
     schema = (
         "trial int, rounds int, max_depth int, learning_rate double, predicted_accuracy double, "
@@ -136,6 +142,21 @@ def bayesian_search(spark: SparkSession, data_dir: str, trials: int = 7) -> Data
     return small_table(spark, rows, schema).withColumn("train_rows", F.lit(folds.size).cast("bigint"))
 
 
+def tune_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the logistic model from a strong penalty to a weak one. Ties go to the stronger penalty."""
+    trials = CrossValidation(training_customers(spark, data_dir), CHURN).trials(LOGISTIC_GRID)
+    best = best_of(trials)
+    rows = [(trial.classifier.penalty, *trial.accuracies, trial.mean_accuracy, trial is best) for trial in trials]
+    schema = "penalty double, accuracy_1 double, accuracy_2 double, accuracy_3 double, mean_accuracy double"
+    return small_table(spark, rows, f"{schema}, is_best boolean")
+
+
+def campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many leavers a retention campaign reaches as it works down the forest's ranking, a tenth at a time."""
+    gains = cumulative_gains(forest_predict(spark, data_dir), CHURN.probability, "churn", tiles=10)
+    return gains.withColumnsRenamed({"tile": "decile", "row_count": "customers", "positives": "churned"})
+
+
 def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much they purify the splits of the churn forest."""
     training, _ = _training_and_test(spark, data_dir)
@@ -148,6 +169,12 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation_ranking(COMPACT_FOREST.fit(training.examples), training.examples_of(test), CHURN.features)
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which way each measure pushes the forest: the test customers' mean probability if all had one value."""
+    training, test = _training_and_test(spark, data_dir)
+    return dependence_curves(training.fit(COMPACT_FOREST), test, MEASURES, percents=(5, 25, 50, 75, 95))
+
+
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each test customer's churn probability: one row per feature, with what it adds to or takes from it.
 

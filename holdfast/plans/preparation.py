@@ -44,7 +44,7 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each missing measure with its column's unrounded mean, and count the replacements per customer."""
     customers = customer_measures(spark, data_dir)
     imputer = MeanImputer(MEASURES).fit(customers)
-    return imputer.transform(customers.withColumn("filled_count", imputer.filled_count()))
+    return imputer.transform(customers.withColumn("filled_count", imputer.filled_count(customers)))
 
 
 def impute_median_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def flag_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """List the values beyond the interquartile fences. Writes the customers who have none as ``inliers``."""
     customers = read_customers(spark, data_dir)
     fences = Fences(MEASURES).fit(customers)
-    Workspace(spark, output_dir).write("inliers", customers.where(fences.outlier_count() == 0))
+    Workspace(spark, output_dir).write("inliers", customers.where(fences.outlier_count(customers) == 0))
     return fences.outliers(customers, "customer_id")
 
 
@@ -68,7 +68,7 @@ def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull extreme values in to the interquartile fences, keeping every customer, and count them per customer."""
     customers = customer_measures(spark, data_dir)
     fences = Fences(MEASURES).fit(customers)
-    return fences.transform(customers.withColumn("capped_count", fences.outlier_count()))
+    return fences.transform(customers.withColumn("capped_count", fences.outlier_count(customers)))
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:

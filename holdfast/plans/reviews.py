@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.bank import read_reviews
-from holdfast.operators.metrics import class_report, confusion_counts, outcomes_by_threshold, score_quality
+from holdfast.operators.metrics import calibration, class_report, confusion_counts, outcomes_by_threshold, score_quality
 
-__all__ = ["confusion_matrix", "classification_report", "ranking_quality", "threshold_sweep"]
+__all__ = ["confusion_matrix", "classification_report", "ranking_quality", "score_calibration", "threshold_sweep"]
 
 OUTCOMES = ("actual_outcome", "expected_outcome")
 
@@ -39,6 +39,11 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.select("desk", "positives", "negatives", "roc_auc", "average_precision")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether each desk's risk scores mean what they say: the share who left, in each tenth of the scale."""
+    return calibration(_scored_reviews(spark, data_dir, ["desk"]), ["desk"], "risk_score", _has_left())
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trade between leavers caught and customers flagged, for each score threshold from 0% to 100%."""
     return outcomes_by_threshold(_scored_reviews(spark, data_dir), "risk_score", _has_left())

@@ -43,6 +43,12 @@ RANKING_QUALITY = f"""
           FROM {_SCORED} WHERE desk IS NOT NULL WINDOW upward AS (PARTITION BY desk ORDER BY risk_score))
     GROUP BY desk"""
 
+SCORE_CALIBRATION = f"""
+    SELECT desk, len([k FOR k IN range(1, 10) IF risk_score >= k / 10])::INT AS band, count(*) AS row_count,
+           avg(risk_score) AS mean_score, avg(has_left::INT) AS observed_rate,
+           avg(pow(risk_score - has_left::INT, 2)) AS brier_score
+    FROM {_SCORED} WHERE desk IS NOT NULL GROUP BY 1, 2"""
+
 THRESHOLD_SWEEP = f"""
     WITH flags AS (
         SELECT threshold_pct, has_left, risk_score >= threshold_pct / 100 AS flagged

@@ -1,11 +1,14 @@
 """Jobs that divide and rebalance the labelled customers. Their choices depend on ids only, never on storage order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.bank import CHURN, read_customers
 from holdfast.operators import rebalancing
+from holdfast.operators.reshape import spread
 from holdfast.operators.splitting import exact_split, stable_split, stratified_folds, subsets
-from holdfast.sources.storage import Workspace
+from holdfast.sources.storage import Workspace, materialize
 
 __all__ = [
     "train_test_split",
@@ -27,6 +30,11 @@ def training_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return train
 
 
+def stored_split(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """The split with only the given features, computed once for a job that reads it many times."""
+    return materialize(spread(split_customers(spark, data_dir).select("customer_id", "subset", "churn", *features)))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a fifth of the labelled customers, rounded up, chosen by a seeded hash of their ids."""
     return split_customers(spark, data_dir).select("customer_id", "churn", "subset")

@@ -8,6 +8,7 @@ from holdfast.ml.classifiers import Forest
 from holdfast.ml.experiment import save_verified
 from holdfast.ml.training import TrainedModel, TrainingSet
 from holdfast.operators.dedupe import latest_per_key
+from holdfast.operators.drift import population_stability
 from holdfast.operators.quality import surprises
 from holdfast.operators.splitting import subsets
 from holdfast.plans.models import COMPACT_FOREST
@@ -15,7 +16,7 @@ from holdfast.plans.study import split_export
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.storage import Workspace
 
-__all__ = ["validate_unseen_rows", "load_and_score", "merge_latest_scores"]
+__all__ = ["validate_unseen_rows", "feature_drift", "load_and_score", "merge_latest_scores"]
 
 _RECENCY = ("requested_at", "request_id")
 
@@ -35,7 +36,8 @@ def deployed_model(spark: SparkSession, data_dir: str, workspace: Workspace, mod
 
 def latest_scores(workspace: Workspace) -> KeyedTable:
     """The stored table of each customer's most recently requested score."""
-    schema = "customer_id bigint, request_id bigint, requested_at timestamp_ntz, churn_probability double, prediction int"
+    request = "customer_id bigint, request_id bigint, requested_at timestamp_ntz"
+    schema = f"{request}, {CHURN.probability} double, prediction int"
     return KeyedTable(workspace.folder("latest_scores"), schema, ["customer_id"], _RECENCY)
 
 
@@ -46,6 +48,13 @@ def validate_unseen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("row_count", "request_count")
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell when to retrain: how far each measure of each month's requests has moved from the labelled customers."""
+    requests = read_requests(spark, data_dir, ["received_at", *MEASURES])
+    monthly = requests.withColumn("received_month", F.trunc(F.to_date("received_at"), "month"))
+    return population_stability(CHURN.labelled(read_customers(spark, data_dir)), monthly, "received_month", MEASURES)
+
+
 def load_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the baseline forest, save it, load it again and score every request once.
 
@@ -70,7 +79,7 @@ def merge_latest_scores(
     workspace = Workspace(spark, output_dir)
     model = deployed_model(spark, data_dir, workspace, model_dir)
     requests = read_table(spark, data_dir, "scoring_requests").dropna(subset=["customer_id", "requested_at"])
-    dated = requests.withColumn("month", F.date_format("received_at", "yyyy-MM"))
+    dated = requests.withColumn("month", F.year("received_at") * 100 + F.month("received_at"))
     batches = workspace.write("batches", latest_per_key(dated, ["month", "customer_id"], _RECENCY), ["month"])
 
     table = latest_scores(workspace)

@@ -1,7 +1,7 @@
 """The parts of the scoring jobs that need no model, in DuckDB SQL."""
 
 from holdfast.bank import CATEGORIES
-from holdfast.plans.shared_sql import LABELLED, REQUESTS, stacked
+from holdfast.plans.shared_sql import LABELLED, REQUESTS, melted, stacked
 
 _CATEGORY_CHECKS = f"""
     SELECT '@' AS feature, count(*) AS request_count, count(*) - count(@) AS missing_count,
@@ -16,6 +16,28 @@ _MEASURE_CHECKS = f"""
 
 VALIDATE_UNSEEN_ROWS = f"{stacked(_CATEGORY_CHECKS, CATEGORIES)} UNION ALL {stacked(_MEASURE_CHECKS)}"
 
+FEATURE_DRIFT = f"""
+    WITH known AS (
+        SELECT measure, v, 1 + least(10 * count(v) OVER (w ORDER BY v) // nullif(count(v) OVER w, 0), 9) AS next_tile
+        FROM {melted(LABELLED)} WINDOW w AS (PARTITION BY measure)),
+    cells AS (
+        SELECT NULL AS received_month, measure, v FROM known
+        UNION ALL SELECT date_trunc('month', received_at)::DATE, measure, v FROM {melted(REQUESTS)}),
+    tiled AS (
+        SELECT received_month, cells.measure, if(cells.v IS NULL, 0, coalesce(next_tile, 1)) AS own_tile
+        FROM cells ASOF LEFT JOIN (SELECT DISTINCT * FROM known) below
+        ON cells.measure = below.measure AND cells.v > below.v),
+    shares AS (
+        SELECT received_month, measure, tile, count(*) AS row_count,
+               (count(*) FILTER (tile = own_tile) + 0.5) / (count(*) + 5.5) AS share
+        FROM (SELECT *, unnest(range(11)) AS tile FROM tiled) GROUP BY ALL)
+    SELECT new.received_month, measure, new.row_count,
+           sum((new.share - old.share) * ln(new.share / old.share)) AS stability_index,
+           CASE WHEN stability_index < 0.1 THEN 'stable' WHEN stability_index < 0.25 THEN 'watch' ELSE 'shifted' END
+               AS verdict
+    FROM shares new JOIN shares old USING (measure, tile)
+    WHERE old.received_month IS NULL AND new.received_month IS NOT NULL GROUP BY 1, 2, 3"""
+
 LATEST_REQUESTS = f"""
     SELECT customer_id, request_id, requested_at FROM {REQUESTS}
     WHERE customer_id IS NOT NULL AND requested_at IS NOT NULL

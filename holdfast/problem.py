@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 SEED = 42
 CLASSES = (0, 1)
@@ -23,6 +24,14 @@ class Problem:
         if leaked:
             raise ValueError(f"the key and the label cannot be features: {sorted(leaked)}")
 
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, label: str) -> "Problem":
+        """The problem in which all other text columns are categories, and all other numeric columns measures."""
+        others = [field for field in rows.schema if field.name not in (key, label)]
+        categories = tuple(field.name for field in others if isinstance(field.dataType, StringType))
+        measures = tuple(field.name for field in others if isinstance(field.dataType, NumericType))
+        return cls(key, label, categories, measures)
+
     @property
     def features(self) -> tuple[str, ...]:
         return (*self.categories, *self.measures)
@@ -32,6 +41,10 @@ class Problem:
         """Name of the column in which a model reports the probability of class 1."""
         return f"{self.label}_probability"
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.key, self.label, *self.features)
+
     def labelled(self, rows: DataFrame) -> DataFrame:
         """The rows whose label is 0 or 1. A label is never filled in."""
         return rows.where(F.col(self.label).isin(*CLASSES))

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.csv import is_blank, missing_as_null, parse_value, split_fields, unquote
+from holdfast.functions.csv import is_blank, is_missing_sql, split_fields, value_sql
+from holdfast.functions.literals import quoted
+from holdfast.functions.numeric import count_true
 from holdfast.operators.reshape import name_at
 from holdfast.sources.storage import Workspace
 
@@ -30,20 +30,19 @@ class CsvExport:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add every line's typed fields and its ``verdict``: blank, header, one of ``REJECTIONS``, or accepted."""
-        line, fields = F.col("line"), F.col("_fields")
-        numbers = [name for name, data_type in self.types.items() if data_type != "string"]
-        typed = (
-            lines.withColumn("_fields", split_fields(line))
-            .withColumns({f"_{name}": unquote(F.get(fields, index)) for index, name in enumerate(self.types)})
-            .withColumns({f"_{name}": missing_as_null(F.col(f"_{name}")) for name in self.types})
-            .withColumns({name: parse_value(F.col(f"_{name}"), data_type) for name, data_type in self.types.items()})
-        )
-        invalid = reduce(or_, [F.isnull(name) & F.isnotnull(f"_{name}") for name in numbers], F.lit(False))
+        line = F.col("line")
+        values = [
+            f"{value_sql(f'get(_fields, {index})', data_type)} AS {quoted(name)}"
+            for index, (name, data_type) in enumerate(self.types.items())
+        ]
+        written = f"array_size(filter(_fields, field -> NOT {is_missing_sql('field')})) AS _written"
+        typed = lines.withColumn("_fields", split_fields(line)).selectExpr("*", written, *values)
+        understood = count_true(f"{quoted(name)} IS NOT NULL" for name in self.types)
         verdict = (
             F.when(is_blank(line), BLANK)
             .when(self.is_header(line), HEADER)
-            .when(~F.array_size(fields).eqNullSafe(len(self.types)), BAD_SHAPE)
-            .when(invalid, BAD_NUMBER)
+            .when(~F.array_size("_fields").eqNullSafe(len(self.types)), BAD_SHAPE)
+            .when(understood < F.col("_written"), BAD_NUMBER)
             .when(F.isnull(self.key), MISSING_ID)
             .otherwise(ACCEPTED)
         )
@@ -70,7 +69,7 @@ class CsvExport:
         records = judged.select(
             "line_id",
             "file_name",
-            *[F.when(is_accepted, F.col(name)).alias(name) for name in self.types],
+            *self.types,
             F.when(~is_accepted, F.col("verdict")).alias("reason"),
             F.when(~is_accepted, F.col("line")).alias("line"),
             F.when(is_accepted, ACCEPTED).otherwise(QUARANTINED).alias("status"),
@@ -87,7 +86,7 @@ class CsvExport:
         return rejected.select("line_id", "file_name", "reason", "line")
 
     def _stored(self, workspace: Workspace) -> DataFrame:
-        fields = ", ".join(f"`{name}` {data_type}" for name, data_type in self.types.items())
+        fields = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in self.types.items())
         schema = f"line_id bigint, file_name string, {fields}, reason string, line string, status string"
         return workspace.spark.read.schema(schema).parquet(workspace.path("records"))
 
@@ -121,27 +120,25 @@ class CsvExport:
 def infer_columns(lines: DataFrame, is_header: Column) -> DataFrame:
     """Name the columns after the earliest header, and type them from every record that has as many fields."""
     line = F.col("line")
-    header = lines.where(is_header).orderBy("line_id").limit(1).select(F.transform(split_fields(line), unquote)).first()
+    header = lines.where(is_header).orderBy("line_id").limit(1).select(split_fields(line)).first()
     names = (header and header[0]) or []
     records = (
         lines.where(~is_header & ~is_blank(line))
         .select(F.explode(F.array(split_fields(line))).alias("fields"))
         .where(F.array_size("fields") == len(names))
     )
-    fields = records.select(F.posexplode("fields").alias("position", "text"))
-    return infer_types(fields.withColumn("text", unquote(F.col("text"))), names)
+    return infer_types(records.select(F.posexplode("fields").alias("position", "text")), names)
 
 
 def infer_types(fields: DataFrame, names: list[str]) -> DataFrame:
     """Count the kinds of ``text`` at each ``position`` and pick the narrowest of bigint, double and string for it."""
-    text = F.col("text")
     kinds = {
-        "missing_count": missing_as_null(text).isNull(),
-        "integer_count": parse_value(text, "bigint").isNotNull(),
-        "decimal_count": parse_value(text, "double").isNotNull(),
-        "text_count": F.lit(True),
+        "missing_count": f"text IS NULL OR {is_missing_sql('text')}",
+        "integer_count": f"{value_sql('text', 'bigint')} IS NOT NULL",
+        "decimal_count": f"{value_sql('text', 'double')} IS NOT NULL",
+        "text_count": "true",
     }
-    kind = F.coalesce(*[F.when(fits, index) for index, fits in enumerate(kinds.values())])
+    kind = F.coalesce(*[F.when(F.expr(fits), index) for index, fits in enumerate(kinds.values())])
     tally = fields.groupBy("position", kind.alias("kind")).count()
     every_column = fields.sparkSession.range(0, len(names), 1, 1).select(F.col("id").cast("int").alias("position"))
     counts = (
