@@ -34,6 +34,17 @@ def _weighting(examples: DataFrame) -> dict[str, str]:
     return {"weightCol": "weight"} if "weight" in examples.columns else {}
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """Wraps its trees for Python on request only. The stock class does so when it is made, which takes seconds."""
+
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A random forest on bootstrap samples, with Gini splits among floor(sqrt(features)) random features.
@@ -65,7 +76,7 @@ class Forest:
 
     def _grow(self, examples: DataFrame, first_tree: int) -> RandomForestClassificationModel:
         feature_count = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
-        return RandomForestClassifier(
+        return _ForestClassifier(
             numTrees=min(TREES_PER_BATCH, self.trees - first_tree),
             maxDepth=self.depth,
             maxBins=self.max_bins,
@@ -85,8 +96,7 @@ def _unite(spark: SparkSession, forests: list[RandomForestClassificationModel])
     array = first._new_java_array(trees, models.DecisionTreeClassificationModel)
     united = models.RandomForestClassificationModel(first.uid, array, first.numFeatures, len(CLASSES))
     united.set(united.numTrees(), len(trees))
-    united.set(united.maxDepth(), first.getMaxDepth())
-    return RandomForestClassificationModel._from_java(united)
+    return first._copyValues(_ForestModel(united), {first.numTrees: len(trees)})
 
 
 @dataclass(frozen=True)
@@ -116,6 +126,8 @@ class Logistic:
     tolerance: float = 1e-5
 
     def fit(self, examples: DataFrame) -> LogisticRegressionModel:
+        # If two classes are declared and only 0 occurs, MLlib predicts 1. It counts the classes here anyway.
+        undeclared = examples.withColumn("label", examples["label"].cast("double"))
         return LogisticRegression(
             regParam=2 * self.penalty, tol=self.tolerance, maxIter=1000, standardization=False, **_weighting(examples)
-        ).fit(examples)
+        ).fit(undeclared)

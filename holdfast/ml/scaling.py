@@ -42,6 +42,13 @@ class Standardiser(ColumnEstimator):
         return ScalerModel(self.columns, learned=learned)
 
 
+class ZeroingStandardiser(Standardiser):
+    """``Standardiser``, after which missing values become 0. They play no part in the standard deviation."""
+
+    def _fit(self, dataset: DataFrame) -> FillingScalerModel:
+        return FillingScalerModel(self.columns, learned=super()._fit(dataset).figures)
+
+
 class FillingStandardiser(ColumnEstimator):
     """``MeanImputer`` followed by ``Standardiser``, learned in one scan.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdfast.ml.classifiers import Classifier
+from holdfast.ml.column_stage import ColumnEstimator
 from holdfast.ml.encoding import LabelEncoder
 from holdfast.ml.persistence import save_pipeline
 from holdfast.ml.scaling import FillingStandardiser
@@ -25,11 +26,13 @@ MAX_EXAMPLES_PER_TASK = 1_000_000
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
 
 
-def fit_preparation(rows: DataFrame, problem: Problem) -> PipelineModel:
+def fit_preparation(
+    rows: DataFrame, problem: Problem, scaler: type[ColumnEstimator] = FillingStandardiser
+) -> PipelineModel:
     """Learn to encode the categories, fill the measures with means, standardise both and assemble ``features``."""
     stages = [
         LabelEncoder(problem.categories),
-        FillingStandardiser(problem.features),
+        scaler(problem.features),
         VectorAssembler(inputCols=list(problem.features), outputCol="features"),
     ]
     return Pipeline(stages=stages).fit(rows)
@@ -90,12 +93,12 @@ class TrainingSet:
     and their number alone, so that the same rows give the same model from any files and on any cluster.
     """
 
-    def __init__(self, rows: DataFrame, problem: Problem) -> None:
+    def __init__(self, rows: DataFrame, problem: Problem, scaler: type[ColumnEstimator] = FillingStandardiser) -> None:
         self.problem = problem
         self.size = rows.count()
         if not self.size:
             raise ValueError("there are no labelled rows to train on")
-        self.preparation = fit_preparation(rows, problem)
+        self.preparation = fit_preparation(rows, problem, scaler)
         # A pass costs rows / tasks to scan plus tasks to merge, which is least near the square root of the rows.
         tasks = max(2, math.ceil(math.sqrt(self.size) / 40), math.ceil(self.size / MAX_EXAMPLES_PER_TASK))
         self.examples = materialize(self.examples_of(rows).repartition(tasks, "key").sortWithinPartitions("key"))

@@ -69,7 +69,8 @@ def without_stop_words(
 ) -> DataFrame:
     """For each text, the tokens that are no stop words, in order, and how many were kept and removed."""
     dictionary = stop_list(stop_words).select(F.col("token").alias("entry"), F.lit("").alias("replacement"))
-    marked = with_replacements(rows.select(key, tokens(text).alias("pieces")), key, dictionary, inline_limit=inline_limit)
+    cut = rows.select(key, tokens(text).alias("pieces"))
+    marked = with_replacements(cut, key, dictionary, inline_limit=inline_limit)
     kept = F.array_compact(F.zip_with("pieces", "replacements", lambda token, hit: F.when(hit.isNull(), token)))
     return marked.withColumn("kept", kept).select(
         key,
@@ -98,7 +99,7 @@ def with_readings(token_table: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def count_terms(occurrences: DataFrame, key: str, term: str) -> DataFrame:
-    """The term_count of each ``term`` in each text, materialized because the vocabulary and the weights both read it."""
+    """The term_count of each ``term`` in each text, materialized because vocabulary and weights both read it."""
     return materialize(occurrences.groupBy(key, F.col(term).alias("term")).agg(F.count("*").alias("term_count")))
 
 

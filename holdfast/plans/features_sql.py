@@ -1,9 +1,8 @@
 """The results of the feature jobs in DuckDB SQL."""
 
 from holdfast.bank import MEASURES
-from holdfast.plans.shared_sql import LABELLED, MEAN, MEASURE_NAMES, SPLIT, TRAINING, WIDENED, each, melted
+from holdfast.plans.shared_sql import FINITE, LABELLED, MEAN, MEASURE_NAMES, SPLIT, TRAINING, WIDENED, each, melted
 
-_FINITE = "CASE WHEN isfinite(@::DOUBLE) THEN @::DOUBLE END"
 _DERIVED = ["balance_to_salary", "inflow_to_salary", "products_per_year", "complaints_by_inactivity"]
 
 
@@ -13,15 +12,15 @@ def _skewness(cells: str) -> str:
         FROM (SELECT measure, v, v - avg(v) OVER (PARTITION BY measure) AS d FROM {cells}) GROUP BY measure)"""
 
 
-FEATURES_TARGET = f"SELECT customer_id, churn AS label, [{each(_FINITE)}] AS features FROM {LABELLED}"
+FEATURES_TARGET = f"SELECT customer_id, churn AS label, [{each(FINITE)}] AS features FROM {LABELLED}"
 
 DERIVE_FEATURES = f"""
-    SELECT customer_id, {each(f"{_FINITE} AS @", _DERIVED)}
+    SELECT customer_id, {each(f"{FINITE} AS @", _DERIVED)}
     FROM (SELECT customer_id, balance / nullif(salary, 0) AS balance_to_salary,
                  12 * monthly_inflow / nullif(salary, 0) AS inflow_to_salary,
                  12 * product_count / nullif(tenure_months, 0) AS products_per_year,
                  complaint_count * days_inactive AS complaints_by_inactivity
-          FROM (SELECT customer_id, {each(f"{_FINITE} AS @")} FROM bank_customers))"""
+          FROM (SELECT customer_id, {each(f"{FINITE} AS @")} FROM bank_customers))"""
 
 SELECT_FEATURES = f"""
     WITH cells AS (SELECT measure, churn, v FROM {melted(TRAINING)} WHERE v IS NOT NULL),

@@ -14,6 +14,7 @@ from holdfast.bank import CHURN, MEASURES
 from holdfast.ml.classifiers import BoostedTrees, Classifier, Forest, Logistic
 from holdfast.ml.explanation import dependence_curves, impurity_ranking, path_contributions, permutation_ranking
 from holdfast.ml.guided_search import guided_search
+from holdfast.ml.scaling import ZeroingStandardiser
 from holdfast.ml.search import CrossValidation, best_of, grid
 from holdfast.ml.training import TrainingSet, quality_of
 from holdfast.operators import rebalancing
@@ -79,7 +80,8 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = [*MEASURES, "intercept"]
     coefficients = [None] * len(terms)
     if train.agg(F.min("churn"), F.max("churn")).first() == CLASSES:
-        model = TrainingSet(train, replace(CHURN, categories=())).fit(Logistic(tolerance=1e-8)).classifier
+        training = TrainingSet(train, replace(CHURN, categories=()), scaler=ZeroingStandardiser)
+        model = Logistic(tolerance=1e-8).fit(training.examples)
         coefficients = [*model.coefficients.toArray().tolist(), model.intercept]
     return small_table(spark, zip(terms, coefficients), "term string, coefficient double")
 

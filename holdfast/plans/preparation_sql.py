@@ -4,7 +4,8 @@ from holdfast.bank import CATEGORIES
 from holdfast.plans.shared_sql import MEAN, MEASURE_NAMES, REQUESTS, SPLIT, TRAINING, WIDENED, each, melted, stacked
 
 _WITH_STATISTICS = f"""(
-    SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high, q1 < q3 AND v NOT BETWEEN low AND high AS outside
+    SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high,
+           q1 < q3 AND v NOT BETWEEN low AND high AS outside
     FROM {melted("bank_customers")} JOIN (
         SELECT measure, {MEAN} AS mean, quantile_cont(v, 0.25) AS q1, median(v) AS median, quantile_cont(v, 0.75) AS q3
         FROM {melted("bank_customers")} GROUP BY measure) USING (measure))"""
@@ -29,7 +30,8 @@ FLAG_OUTLIERS = f"""
 
 CAP_OUTLIERS = f"""
     SELECT customer_id, {WIDENED}, count(*) FILTER (outside)::INT AS capped_count
-    FROM (SELECT * REPLACE (if(outside, if(v < low, low, high), v) AS v) FROM {_WITH_STATISTICS}) GROUP BY customer_id"""
+    FROM (SELECT * REPLACE (if(outside, if(v < low, low, high), v) AS v) FROM {_WITH_STATISTICS})
+    GROUP BY customer_id"""
 
 _CODE = "dense_rank() OVER (ORDER BY @ NULLS LAST) - 1"
 LABEL_ENCODE = f"""
@@ -63,4 +65,5 @@ SCALE_MIN_MAX = f"""
 
 SCALE_ROBUST = f"""
     SELECT customer_id, {WIDENED}
-    FROM (SELECT * REPLACE ((v - median) / if(q1 = q3, 1, q3 - q1) AS v) FROM {_WITH_STATISTICS}) GROUP BY customer_id"""
+    FROM (SELECT * REPLACE ((v - median) / if(q1 = q3, 1, q3 - q1) AS v) FROM {_WITH_STATISTICS})
+    GROUP BY customer_id"""

@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from holdfast.bank import MEASURES
 
+FINITE = "CASE WHEN isfinite(@::DOUBLE) THEN @::DOUBLE END"
+
 
 def each(template: str, names: Iterable[str] = MEASURES, separator: str = ", ") -> str:
     """Repeat ``template`` for every name, which stands in it as ``@``."""
@@ -16,7 +18,7 @@ def stacked(template: str, names: Iterable[str] = MEASURES) -> str:
 
 def melted(table: str, names: Iterable[str] = MEASURES) -> str:
     """Every row of ``table`` once per ``measure``, with its finite value or null as ``v``."""
-    return stacked(f"SELECT *, '@' AS measure, CASE WHEN isfinite(@::DOUBLE) THEN @::DOUBLE END AS v FROM {table}", names)
+    return stacked(f"SELECT *, '@' AS measure, {FINITE} AS v FROM {table}", names)
 
 
 def split_of(table: str) -> str:

@@ -35,15 +35,16 @@ def csv_line(**fields: object) -> str:
 
 def csv_lines() -> list[str]:
     employers = ['"a,b"', '"say ""hi"""', '""', '"NA"', " NA", 'in"side', ' "x"', '"open', '"a"b"', '"a" ', '"', " - "]
-    integers = [" +7 ", "007", '"42"', "2147483647", "2147483648", "-2147483648", "1.0", "1e2", "٤", "\t5", " ", "+", "999"]
+    integers = [" +7 ", "007", '"42"', "2147483647", "2147483648", "-2147483648", "1.0", "1e2", "٤", "\t5", " ", "+"]
     doubles = ["1e3", "-1.5E-2", ".5", "5.", "1e999", "Infinity", "inf", "NAN", "0x10", "1d", "1f", '"1,5"', "1_0", "."]
+    labels = [0, 0, 1, "n/a", 9]
     ids = ["", "None", "9223372036854775807", "9223372036854775808", "-5"]
     return [
         *[csv_line(customer_id=100 + i, employer=text) for i, text in enumerate(employers)],
         *[csv_line(customer_id=200 + i, age=text, churn=i % 2) for i, text in enumerate(integers)],
         *[csv_line(customer_id=300 + i, balance=text, gender=f"g{i}") for i, text in enumerate(doubles)],
         *[csv_line(customer_id=text) for text in ids],
-        *[csv_line(customer_id=7, churn=label, region=" ÉAST ", credit_score=-1) for label in (0, 0, 1, "n/a", 9)],
+        *[csv_line(customer_id=7, churn=label, age=999, region=" ÉAST ", credit_score=-1) for label in labels],
         csv_line(customer_id=8, employer='"' + 'x"",' * 20000 + '"', gender="UNKNOWN ", segment="?"),
         csv_line(customer_id="", age="forty"),
         csv_line(customer_id=9) + ",",
@@ -123,8 +124,8 @@ def build() -> dict[str, list[dict]]:
         "scoring_requests": requests + requests[:5] + requests[7:8] * 60,
         "risk_reviews": reviews + reviews[:5] + reviews[7:8] * 60,
         "customer_feedback": [
-            {"feedback_id": number, "customer_id": customers[number]["customer_id"] if number % 5 else None, "body": body}
-            for number, body in enumerate(BODIES + BODIES[:9])
+            {"feedback_id": i, "customer_id": customers[i]["customer_id"] if i % 5 else None, "body": body}
+            for i, body in enumerate(BODIES + BODIES[:9])
         ],
         "contractions": [{"contraction": short, "expansion": full} for short, full in expansions.items()],
         "stop_words": [{"word": word} for word in ("The", "the", None, "", "in", "not", "can't")],

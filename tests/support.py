@@ -1,5 +1,7 @@
 """Writing input tables, asking DuckDB and comparing results."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -66,6 +68,12 @@ def column(rows, name: str, order: str = "id") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
 
+def plan_of(rows) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def roc_auc(labels, scores) -> float:
     """The share of positive-negative pairs in the right order, by brute force over pandas columns."""
     margins = scores[labels == 1].to_numpy()[:, None] - scores[labels == 0].to_numpy()

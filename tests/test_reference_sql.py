@@ -14,11 +14,6 @@ def reference_sql(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.fixture(params=["usual", "awkward", "empty"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 @pytest.mark.parametrize("name", [name for name in JOBS if reference_sql(name)])
 def test_job_matches_its_sql(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir).toArrow(), ask_duckdb(reference_sql(name), data_dir))
