@@ -34,5 +34,5 @@ class _PipelineWriter(StageWriter):
 
 
 def save_pipeline(pipeline: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline in place of an earlier one. Its own metadata comes last: half a save cannot be loaded."""
-    _PipelineWriter(pipeline).overwrite().save(path)
+    """Save a fitted pipeline to a new folder. Its own metadata comes last, so half a save cannot be loaded."""
+    _PipelineWriter(pipeline).save(path)

@@ -11,10 +11,10 @@ _ROW_OVERHEAD_BYTES = 64
 
 
 def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Measure whether ``table`` is at most ``limit`` bytes, reading no more rows than could fit."""
+    """Measure whether ``table`` takes at most ``limit`` bytes as a hash table."""
     row_bytes = F.octet_length(F.concat_ws("", *[F.col(name).cast("string") for name in table.columns]))
-    sizes = table.select((row_bytes + _ROW_OVERHEAD_BYTES).alias("bytes")).limit(limit // _ROW_OVERHEAD_BYTES + 1)
-    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit
+    (size,) = table.agg(F.zeroifnull(F.sum(row_bytes + _ROW_OVERHEAD_BYTES))).first()
+    return size <= limit
 
 
 def lookup(

@@ -1,5 +1,7 @@
 """Three ways to make the classes of a training table count equally."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ from holdfast.problem import SEED
 from holdfast.sources.storage import materialize
 
 
+class Resampled(NamedTuple):
+    """The input rows, ``marked`` with what becomes of each, and the ``balanced`` table that results."""
+
+    marked: DataFrame
+    balanced: DataFrame
+
+
 def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
     """Add class_rows, class_share and a ``weight`` that sums to the row count, and equally in every class."""
     classes = materialize(rows.groupBy(label).agg(F.count("*").alias("class_rows")))
@@ -19,34 +28,29 @@ def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
     return lookup(rows, weighted, label).select(*rows.columns, "class_rows", "class_share", "weight")
 
 
-def with_undersampling(rows: DataFrame, key: str, label: str, seed: int = SEED) -> DataFrame:
-    """Add ``kept``: true in every class for exactly as many random rows as the smallest class has."""
+def undersample(rows: DataFrame, key: str, label: str, seed: int = SEED) -> Resampled:
+    """Keep of every class exactly as many random rows as the smallest class has. The mark is ``kept``."""
     order = RandomOrder(rows, key, f"undersample-{seed}", strata=label)
     smallest = min(order.sizes.values(), default=0)
-    return rows.withColumn("kept", order.first(dict.fromkeys(order.sizes, smallest)))
+    marked = rows.withColumn("kept", order.first(dict.fromkeys(order.sizes, smallest)))
+    return Resampled(marked, marked.where("kept").drop("kept"))
 
 
-def with_oversampling(rows: DataFrame, key: str, label: str, seed: int = SEED) -> DataFrame:
-    """Add ``copies``, which bring every class to exactly the size of the largest, as evenly as they can."""
+def oversample(rows: DataFrame, key: str, label: str, seed: int = SEED, block: int = 1024) -> Resampled:
+    """Repeat rows, as evenly as can be, until every class is as large as the largest. The mark is ``copies``."""
     order = RandomOrder(rows, key, f"oversample-{seed}", strata=label)
     largest = max(order.sizes.values(), default=0)
     copies = order.first({value: largest % size for value, size in order.sizes.items()}).cast("bigint")
     for value, size in order.sizes.items():
         copies += F.when(F.col(label).eqNullSafe(value), largest // size).otherwise(0)
-    return rows.withColumn("copies", copies)
-
-
-def kept_rows(marked: DataFrame) -> DataFrame:
-    """The balanced table that ``with_undersampling`` describes."""
-    return marked.where("kept").drop("kept")
+    marked = rows.withColumn("copies", copies)
 
+    pieces = _in_blocks(marked, block) if any(largest > block * size for size in order.sizes.values()) else marked
+    return Resampled(marked, pieces.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"))
 
-def repeated_rows(marked: DataFrame, block: int = 1024) -> DataFrame:
-    """The balanced table that ``with_oversampling`` describes: one full row per copy.
 
-    A row of a very rare class is first cut into blocks of copies that are spread over the cluster, so that no single
-    task writes a whole class.
-    """
+def _in_blocks(marked: DataFrame, block: int) -> DataFrame:
+    """Cut the copies of very rare rows into blocks and spread these, so that no single task writes a whole class."""
     copies = F.col("copies")
     blocks = (
         marked.where(copies > block)
@@ -55,5 +59,4 @@ def repeated_rows(marked: DataFrame, block: int = 1024) -> DataFrame:
         .withColumn("copies", F.least(copies - F.col("_start"), F.lit(block)))
         .drop("_start")
     )
-    pieces = marked.where(copies <= block).unionByName(blocks)
-    return pieces.withColumn("copies", F.explode(F.sequence(F.lit(1), copies))).drop("copies")
+    return marked.where(copies <= block).unionByName(blocks)

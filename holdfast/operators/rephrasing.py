@@ -74,7 +74,7 @@ _DETAILS = {
 def in_plain_words(rows: DataFrame, key: str, text: str, wording: Mapping[str, str] = PLAIN_WORDING) -> DataFrame:
     """Give each text ``rephrased``, and ``reworded_count``: how many phrases and contractions were replaced.
 
-    The text is lower-cased and gets plain quotes and single spaces. Links, amounts of money, reference codes and
+    The text is lower-cased and gets plain quotes and single spaces. Links, amounts of money, case codes and
     numbers become the words link, amount, code and number. Contractions are written out, and whole phrases are
     replaced by ``wording``, the longest first and never twice.
     """

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.bank import CATEGORIES, CHURN, MEASURES, read_customers, read_table
+from holdfast.bank import CATEGORIES, CHURN, MEASURES, read_customers, read_table, table_path
 from holdfast.operators import binning, contingency, density, quality, summary
 from holdfast.operators.profile import preview
 from holdfast.operators.reshape import spread
@@ -44,9 +44,9 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns of the customer table and the request feed, with their types and filled counts."""
-    tables = ("bank_customers", "scoring_requests")
-    return _by_table({table: quality.column_overview(read_table(spark, data_dir, table)) for table in tables})
+    """List the columns of the customer table and the request feed, as stored, with types and filled counts."""
+    stored = {name: spark.read.parquet(table_path(data_dir, name)) for name in ("bank_customers", "scoring_requests")}
+    return _by_table({name: quality.column_overview(rows) for name, rows in stored.items()})
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

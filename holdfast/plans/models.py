@@ -111,8 +111,8 @@ def compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     methods = {
         "none": lambda rows: rows,
         "weights": lambda rows: rebalancing.with_class_weights(rows, "label"),
-        "undersample": lambda rows: rebalancing.kept_rows(rebalancing.with_undersampling(rows, "key", "label")),
-        "oversample": lambda rows: rebalancing.repeated_rows(rebalancing.with_oversampling(rows, "key", "label")),
+        "undersample": lambda rows: rebalancing.undersample(rows, "key", "label").balanced,
+        "oversample": lambda rows: rebalancing.oversample(rows, "key", "label").balanced,
     }
 
     def fit(method: str):

@@ -57,13 +57,13 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undersample_majority(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the smaller class and as many random training customers of the larger. Writes them as ``balanced``."""
-    marked = rebalancing.with_undersampling(training_customers(spark, data_dir), "customer_id", "churn")
-    Workspace(spark, output_dir).write("balanced", rebalancing.kept_rows(marked))
+    marked, balanced = rebalancing.undersample(training_customers(spark, data_dir), "customer_id", "churn")
+    Workspace(spark, output_dir).write("balanced", balanced)
     return marked.select("customer_id", "churn", "kept")
 
 
 def oversample_minority(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repeat the training customers of the smaller class until the classes are equal. Writes ``balanced``."""
-    marked = rebalancing.with_oversampling(training_customers(spark, data_dir), "customer_id", "churn")
-    Workspace(spark, output_dir).write("balanced", rebalancing.repeated_rows(marked))
+    marked, balanced = rebalancing.oversample(training_customers(spark, data_dir), "customer_id", "churn")
+    Workspace(spark, output_dir).write("balanced", balanced)
     return marked.select("customer_id", "churn", "copies")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import CATEGORIES, CHURN, MEASURES, read_customers, read_requests, read_table
 from holdfast.ml.classifiers import Forest
-from holdfast.ml.experiment import save_verified
+from holdfast.ml.experiment import verified_scores
 from holdfast.ml.training import TrainedModel, TrainingSet
 from holdfast.operators.dedupe import latest_per_key
 from holdfast.operators.drift import population_stability
@@ -28,17 +28,20 @@ def _train_on_export(spark: SparkSession, data_dir: str, workspace: Workspace, f
 
 def deployed_model(spark: SparkSession, data_dir: str, workspace: Workspace, model_dir: str | None) -> TrainedModel:
     """Load the model in ``model_dir``. Without one, a forest is trained on the export and saved, once per workspace."""
+
+    def train_and_save() -> None:
+        workspace.publish("model", _train_on_export(spark, data_dir, workspace, COMPACT_FOREST).save)
+
     if model_dir is None:
-        model_dir = workspace.path("model")
-        workspace.once("model", lambda: _train_on_export(spark, data_dir, workspace, COMPACT_FOREST).save(model_dir))
-    return TrainedModel.load(model_dir)
+        workspace.once("model", train_and_save)
+    return TrainedModel.load(model_dir or workspace.current("model"))
 
 
 def latest_scores(workspace: Workspace) -> KeyedTable:
     """The stored table of each customer's most recently requested score."""
     request = "customer_id bigint, request_id bigint, requested_at timestamp_ntz"
     schema = f"{request}, {CHURN.probability} double, prediction int"
-    return KeyedTable(workspace.folder("latest_scores"), schema, ["customer_id"], _RECENCY)
+    return KeyedTable(workspace, "latest_scores", schema, ["customer_id"], _RECENCY)
 
 
 def validate_unseen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +65,10 @@ def load_and_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     loaded model disagrees with the original on any request. Writes ``model`` and ``scores``.
     """
     workspace = Workspace(spark, output_dir)
-    model = _train_on_export(spark, data_dir, workspace, Forest())
+    trained = _train_on_export(spark, data_dir, workspace, Forest())
+    loaded = TrainedModel.load(workspace.publish("model", trained.save))
     requests = read_requests(spark, data_dir, ["customer_id", *CHURN.features])
-    scores = save_verified(model, workspace.path("model"), requests, ["request_id", "customer_id"], CHURN.probability)
+    scores = verified_scores(loaded, trained, requests, ["request_id", "customer_id"], CHURN.probability)
     return workspace.write("scores", scores)
 
 

@@ -1,4 +1,4 @@
-"""DuckDB fragments that the reference SQL of several jobs shares. Each is a subquery or a list of columns."""
+"""DuckDB fragments that the SQL of several jobs shares. Each is a subquery or a list of columns."""
 
 from collections.abc import Iterable
 

@@ -88,7 +88,7 @@ class CsvExport:
     def _stored(self, workspace: Workspace) -> DataFrame:
         fields = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in self.types.items())
         schema = f"line_id bigint, file_name string, {fields}, reason string, line string, status string"
-        return workspace.spark.read.schema(schema).parquet(workspace.path("records"))
+        return workspace.spark.read.schema(schema).parquet(workspace.current("records"))
 
     def _typed(self, stored: DataFrame) -> DataFrame:
         return stored.where(F.col("status") == ACCEPTED).select("line_id", *self.types)

@@ -1,6 +1,7 @@
 """Upserts on plain Parquet."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -8,68 +9,47 @@ from pyspark.sql.types import StructType
 from holdfast.operators.dedupe import latest_per_key
 from holdfast.sources.storage import Workspace
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_CHANGES = "-changes"
 
 
+@dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key: the row with the highest version ever merged into it.
+    """A stored table with one row per ``key``: of all rows ever merged into it, the highest in ``recency``.
 
-    An upsert writes only its own rows, into a new numbered folder, so it costs as much as the batch and not as much
-    as the table. Readers combine the last snapshot with the changes after it; every ``compact_after`` upserts these
-    are folded into a new snapshot. A folder counts once Spark has marked it with ``_SUCCESS`` and is never touched
-    again, so a writer that stops midway leaves the table as it was. Versions, not arrival, decide which row wins:
-    batches may be merged twice and in any order. There must be one writer at a time.
+    An upsert publishes only its own rows, so it costs as much as the batch and not as much as the table. Readers
+    combine the last full version with the changes after it; every ``compact_after`` upserts these are folded into a
+    new full version. A writer that stops midway leaves the table as it was. Recency, not arrival, decides which row
+    wins, so batches may be merged twice and in any order. There must be one writer at a time.
     """
 
-    def __init__(
-        self,
-        folder: Workspace,
-        schema: StructType | str,
-        key: Sequence[str],
-        version: Sequence[str],
-        compact_after: int = 32,
-    ) -> None:
-        self.folder = folder
-        self.key = key
-        self.version = version
-        self.compact_after = compact_after
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    workspace: Workspace
+    name: str
+    schema: StructType | str
+    key: Sequence[str]
+    recency: Sequence[str]
+    compact_after: int = 32
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live_folders()
-        rows = self.folder.spark.read.schema(self.schema).parquet(*map(self.folder.path, live))
-        return latest_per_key(rows, self.key, self.version) if len(live) > 1 else rows
+        paths = self.live_paths()
+        rows = self.workspace.spark.read.schema(self.schema).parquet(*paths)
+        return latest_per_key(rows, self.key, self.recency) if len(paths) > 1 else rows
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows``: each replaces the stored row of its key, whole, unless that one has a higher version."""
-        self._commit(_CHANGES, latest_per_key(rows.select(self.schema.names), self.key, self.version))
-        if len(self._live_folders()) > self.compact_after:
+        """Merge ``rows``: each replaces the stored row of its key, whole, unless that one is more recent."""
+        self.workspace.publish(self.name, latest_per_key(rows, self.key, self.recency).write.parquet, _CHANGES)
+        if len(self.live_paths()) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
-        """Store the current rows as a snapshot, which readers scan without a shuffle."""
-        self._commit(_SNAPSHOT, self.read())
-
-    def superseded(self) -> list[str]:
-        """Paths that new readers no longer use, for the owner's retention policy to expire."""
-        live = self._live_folders()
-        return [self.folder.path(name) for name in self._folders() if live and name < min(live)]
-
-    def _folders(self) -> list[str]:
-        return [name for name in self.folder.entries() if name.endswith((_CHANGES, _SNAPSHOT))]
-
-    def _live_folders(self) -> list[str]:
-        live = []
-        for name in reversed(self._folders()):
-            if self.folder.exists(f"{name}/_SUCCESS"):
-                live.append(name)
-                if name.endswith(_SNAPSHOT):
-                    break
-        return live
-
-    def _commit(self, kind: str, rows: DataFrame) -> None:
-        number = 1 + max((int(name.partition("-")[0]) for name in self._folders()), default=0)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.folder.path(f"{number:010d}-{kind}"))
+        """Store the current rows as a full version, which readers scan without a shuffle."""
+        self.workspace.write(self.name, self.read())
+
+    def live_paths(self) -> list[str]:
+        """The folders that readers use. All older ones may be expired."""
+        paths = []
+        for path in self.workspace.versions(self.name):
+            paths.append(path)
+            if not path.endswith(_CHANGES):
+                break
+        return paths

@@ -1,12 +1,17 @@
 """Job outputs and intermediate results on storage that every executor can reach."""
 
 import hashlib
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import is_single_machine
+
+_VERSION = re.compile(r"v(\d{8})(-\w+)?")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -16,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="holdfast-")
     if context.getCheckpointDir() is None:
@@ -36,7 +41,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Workspace:
-    """The folder in which a job keeps its tables, models and progress, on any file system that Spark can use."""
+    """The folder in which a job keeps its tables, models and progress, on any file system that Spark can use.
+
+    Every table or model is a folder of numbered versions, of which the last complete one is current. Writing again
+    therefore replaces it in one step: a failed write leaves the earlier version in force, and running readers are
+    not disturbed. Nothing is ever deleted; all but the current version may be expired by the folder's owner.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
@@ -49,12 +59,31 @@ class Workspace:
         return Workspace(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``rows`` as the Parquet table ``name``, replacing its earlier rows, and return the stored table."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Make ``rows`` the current version of the Parquet table ``name``, and return the stored table."""
+        path = self.publish(name, rows.write.partitionBy(*partition_by).parquet)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.current(name))
+
+    def publish(self, name: str, save: Callable[[str], object], suffix: str = "") -> str:
+        """Let ``save`` fill a new version of ``name``, mark it complete with ``_SUCCESS``, and return its path."""
+        begun = self._begun_versions(name)
+        version = f"{name}/v{int(begun[-1][1]) + 1 if begun else 1:08d}{suffix}"
+        save(self.path(version))
+        self._mark(f"{version}/_SUCCESS")
+        return self.path(version)
+
+    def versions(self, name: str) -> Iterator[str]:
+        """The paths of the complete versions of ``name``, the newest first."""
+        for version in reversed(self._begun_versions(name)):
+            if self.exists(f"{name}/{version[0]}/_SUCCESS"):
+                yield self.path(f"{name}/{version[0]}")
+
+    def current(self, name: str) -> str:
+        for path in self.versions(name):
+            return path
+        raise FileNotFoundError(f"{self.path(name)} has no complete version")
 
     def once(self, stage: str, action: Callable[[], object]) -> None:
         """Run ``action`` unless an earlier run finished it. It is marked finished only after it has returned."""
@@ -84,10 +113,13 @@ class Workspace:
         file_system, path = self._locate("")
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def _begun_versions(self, name: str) -> list[re.Match]:
+        return [version for entry in self.folder(name).entries() if (version := _VERSION.fullmatch(entry))]
+
     def _mark(self, name: str) -> None:
         file_system, path = self._locate(name)
-        file_system.create(path).close()
+        file_system.createNewFile(path)
 
     def _locate(self, name: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path(name))
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path

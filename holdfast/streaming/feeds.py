@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from holdfast.session import is_single_machine
 from holdfast.sources.storage import Workspace
 
 FILES_PER_BATCH = 1000
@@ -38,10 +39,10 @@ def replay(path: str, schema: str, workspace: Workspace, batches: int = REPLAY_B
     spark = workspace.spark
     stored = spark.read.schema(schema).parquet(path)
     if not Workspace(spark, path).is_folder():
-        path = workspace.path("landing")
         workspace.bind_to(stored)
-        writer = stored.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(stored.count() / batches))
-        workspace.once("landing", lambda: writer.parquet(path))
+        writer = stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches))
+        workspace.once("landing", lambda: workspace.publish("landing", writer.parquet))
+        path = workspace.current("landing")
         stored = spark.read.schema(schema).parquet(path)
     files_per_batch = min(FILES_PER_BATCH, max(1, math.ceil(len(stored.inputFiles()) / batches)))
     return read_feed(spark, path, schema, files_per_batch)
@@ -69,11 +70,15 @@ def first_deliveries(feed: DataFrame, key: str, horizon: tuple[str, str] | None
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query with its state in RocksDB, unless the session names a state store of its own."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    """Start a query with its state in RocksDB. Settings that the session makes itself are left alone."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Spark never merges the partitions of a stateful query, and each of its default 200 opens a store.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         return writer.start()
     finally:
         for name in unset:

@@ -36,7 +36,7 @@ class RunningAggregate:
     """Stores a streaming aggregation. Each batch upserts the groups it changed; repeated, it writes the same rows."""
 
     def __init__(self, aggregate: DataFrame, key: Sequence[str], workspace: Workspace, name: str) -> None:
-        self._table = KeyedTable(workspace.folder(name), self._stamped(aggregate, 0).schema, key, ["batch_id"])
+        self._table = KeyedTable(workspace, name, self._stamped(aggregate, 0).schema, key, ["batch_id"])
         self.writer = _resumable(aggregate, workspace).outputMode("update").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
@@ -60,8 +60,8 @@ class ExportIngest:
         parsed = export.parse(lines)
         by_line = ["line_id"]
         self._export = export
-        self._records = KeyedTable(workspace.folder("current"), export.accepted(parsed).schema, [export.key], by_line)
-        self.quarantine = KeyedTable(workspace.folder("quarantine"), export.rejected(parsed).schema, by_line, by_line)
+        self._records = KeyedTable(workspace, "current", export.accepted(parsed).schema, [export.key], by_line)
+        self.quarantine = KeyedTable(workspace, "quarantine", export.rejected(parsed).schema, by_line, by_line)
         self.writer = _resumable(parsed, workspace).foreachBatch(self._store)
 
     def read(self) -> DataFrame:

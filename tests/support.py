@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from holdfast.bank import TABLES
+from holdfast.sources.storage import Workspace
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -64,6 +65,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
         assert not wrong, f"{wrong} differ: {found} instead of {wanted}"
 
 
+def stored(spark, folder: Path, table: str):
+    return Workspace(spark, str(folder)).read(table)
+
+
 def column(rows, name: str, order: str = "id") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 

@@ -9,14 +9,14 @@ from holdfast.plans import exploration_sql, statistics, statistics_sql
 from tests.support import ask_duckdb, assert_same_rows
 
 
-def reference_sql(name: str) -> str | None:
+def sql_of(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if reference_sql(name)])
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
 def test_job_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), ask_duckdb(reference_sql(name), data_dir))
+    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), ask_duckdb(sql_of(name), data_dir))
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from holdfast import cli
 from holdfast.catalog import JOBS
 from holdfast.ml.training import TrainedModel
 from holdfast.sources.csv_files import read_csv
+from tests.support import stored
 
 
 @pytest.fixture(autouse=True)
@@ -20,8 +21,8 @@ def test_every_job_is_listed(capsys):
 
 def test_a_job_stores_its_tables_and_its_result(spark, small_dir, tmp_path):
     cli.main(["run", "scale_fit", "--data", small_dir, "--output", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 10
-    assert (tmp_path / "standardised" / "_SUCCESS").exists()
+    assert stored(spark, tmp_path, "result").count() == 10
+    assert not stored(spark, tmp_path, "standardised").isEmpty()
 
 
 def test_a_model_is_refused_by_jobs_that_would_ignore_it(small_dir):
@@ -37,6 +38,7 @@ def test_any_labelled_csv_file_can_be_studied(spark, tmp_path):
     roles = ["--label", "y", "--positive", "yes", "--ignore", "remark", "--separator", ";"]
     cli.main(["study", str(source), "--output", str(output), *roles])
 
-    summary = spark.read.parquet(str(output / "summary")).collect()
+    summary = stored(spark, output, "summary").collect()
     assert [(row.train_rows, row.test_rows, row.roc_auc > 0.9) for row in summary] == [(120, 30, True)] * 2
-    assert TrainedModel.load(str(output / "model")).score(read_csv(spark, str(source), ";"), ["y"], "p").count() == 151
+    model = TrainedModel.load(str(output / "model" / "v00000001"))
+    assert model.score(read_csv(spark, str(source), ";"), ["y"], "p").count() == 151

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from holdfast.ml.classifiers import TREES_PER_BATCH, BoostedTrees, Forest, Logistic
-from holdfast.ml.experiment import save_verified
+from holdfast.ml.experiment import verified_scores
 from holdfast.ml.explanation import dependence_curves, path_contributions, permutation_ranking
 from holdfast.ml.guided_search import guided_search
 from holdfast.ml.search import FOREST_GRID, CrossValidation, Trial, best_of, sample
@@ -88,12 +89,12 @@ def test_training_needs_rows(rows):
         TrainingSet(rows.limit(0), PROBLEM)
 
 
-def test_a_saved_model_scores_raw_rows_and_a_different_one_is_caught(rows, training, model, tmp_path, monkeypatch):
-    path = str(tmp_path / "model")
-    assert column(save_verified(model, path, rows, ["id"], "p"), "p") == probabilities(model, rows)
-    monkeypatch.setattr(TrainedModel, "load", lambda _: training.fit(Logistic()))
-    with pytest.raises(Exception, match="unlike the original"):
-        save_verified(model, path, rows, ["id"], "p").collect()
+def test_a_saved_model_scores_raw_rows_and_a_different_one_is_caught(rows, training, model, tmp_path):
+    model.save(str(tmp_path / "model"))
+    loaded = TrainedModel.load(str(tmp_path / "model"))
+    assert column(verified_scores(loaded, model, rows, ["id"], "p"), "p") == probabilities(model, rows)
+    with pytest.raises(PySparkException, match="unlike the original"):
+        verified_scores(loaded, training.fit(Logistic()), rows, ["id"], "p").collect()
 
 
 def test_a_large_forest_holds_the_smaller_and_shallower_ones(spark, training, model):

@@ -7,15 +7,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from holdfast.bank import CUSTOMER_TYPES, MEASURES
+from holdfast.bank import CUSTOMER_TYPES, MEASURES, read_customers
 from holdfast.functions.distributions import chi_square_tail, f_tail, two_sided_t_tail
 from holdfast.operators.contingency import complete_table
 from holdfast.operators.correlation import redundancies
 from holdfast.operators.metrics import class_report
 from holdfast.operators.significance import anova_tests, chi_square_tests, welch_tests
+from holdfast.operators.summary import describe_by
 from holdfast.plans import exploration, exploration_sql, features
 from holdfast.sources.local import small_table
-from tests.support import ask_duckdb
+from tests.support import ask_duckdb, assert_same_rows, stored
 
 
 def customers(data_dir: str) -> pd.DataFrame:
@@ -26,6 +27,11 @@ def finite_measures(data_dir: str) -> pd.DataFrame:
     return customers(data_dir)[list(MEASURES)].astype(float).replace([np.inf, -np.inf], np.nan)
 
 
+def test_large_groups_are_described_as_exactly_as_small_ones(spark, data_dir):
+    profile = describe_by(read_customers(spark, data_dir), ["branch_id"], MEASURES, small_group=0)
+    assert_same_rows(profile.toArrow(), ask_duckdb(exploration_sql.BRANCH_PROFILE, data_dir))
+
+
 def test_estimated_percentiles_are_within_their_rank_error(spark, data_dir):
     measures, estimates = finite_measures(data_dir), exploration.describe_approx(spark, data_dir).collect()
     assert len(estimates) == 5 * len(MEASURES)
@@ -93,7 +99,7 @@ def test_a_dropped_column_never_causes_another_to_be_dropped(spark):
 def test_pruning_writes_the_table_without_the_dropped_measures(spark, usual_dir, tmp_path):
     verdicts = features.prune_correlated_features(spark, usual_dir, str(tmp_path)).collect()
     assert [(row.measure, row.closest_kept) for row in verdicts if not row.kept] == [("monthly_inflow", "salary")]
-    narrower = spark.read.parquet(str(tmp_path / "customers"))
+    narrower = stored(spark, tmp_path, "customers")
     assert narrower.columns == [name for name in CUSTOMER_TYPES if name != "monthly_inflow"]
     assert narrower.count() == len(customers(usual_dir))
 

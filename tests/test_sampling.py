@@ -11,7 +11,7 @@ from holdfast.operators import rebalancing, splitting
 from holdfast.operators.splitting import RandomOrder, exact_split, stable_split, stratified_folds
 from holdfast.plans import sampling
 from holdfast.sources.local import small_table
-from tests.support import column, plan_of
+from tests.support import column, plan_of, stored
 
 
 def labelled(spark, sizes: dict[int, int]):
@@ -80,11 +80,11 @@ def test_folds_are_even_within_and_across_classes(spark, sizes):
 @pytest.mark.parametrize("sizes", [{0: 100, 1: 7}, {0: 3, 1: 30}, {0: 5, 1: 5}, {1: 4}])
 def test_resampling_makes_the_classes_equal(spark, sizes):
     rows = labelled(spark, sizes)
-    kept = rebalancing.kept_rows(rebalancing.with_undersampling(rows, "id", "label"))
+    kept = rebalancing.undersample(rows, "id", "label").balanced
     assert Counter(column(kept, "label")) == dict.fromkeys(sizes, min(sizes.values()))
 
     largest = max(sizes.values())
-    repeated = rebalancing.repeated_rows(rebalancing.with_oversampling(rows, "id", "label"), block=4).collect()
+    repeated = rebalancing.oversample(rows, "id", "label", block=4).balanced.collect()
     assert Counter(row.label for row in repeated) == dict.fromkeys(sizes, largest)
     assert len(set(repeated)) == sum(sizes.values())
     assert all(copies - largest // sizes[row.label] in (0, 1) for row, copies in Counter(repeated).items())
@@ -92,9 +92,9 @@ def test_resampling_makes_the_classes_equal(spark, sizes):
 
 def test_undersampling_is_unrelated_to_id_order_and_repeatable(spark):
     rows = labelled(spark, {0: 4000, 1: 1000})
-    kept = column(rebalancing.with_undersampling(rows, "id", "label"), "kept")
+    kept = column(rebalancing.undersample(rows, "id", "label").marked, "kept")
     assert sum(kept[:2000]) == pytest.approx(500, abs=60)
-    assert column(rebalancing.with_undersampling(rows.repartition(3), "id", "label"), "kept") == kept
+    assert column(rebalancing.undersample(rows.repartition(3), "id", "label").marked, "kept") == kept
 
 
 def test_jobs_touch_training_customers_only_and_write_balanced_tables(spark, awkward_dir, tmp_path):
@@ -102,7 +102,7 @@ def test_jobs_touch_training_customers_only_and_write_balanced_tables(spark, awk
     assert column(sampling.cv_folds(spark, awkward_dir), "customer_id", "customer_id") == training
     for job in (sampling.undersample_majority, sampling.oversample_minority):
         marks = {key: int(mark) for key, _, mark in job(spark, awkward_dir, str(tmp_path)).collect()}
-        balanced = spark.read.parquet(str(tmp_path / "balanced"))
+        balanced = stored(spark, tmp_path, "balanced")
         assert sorted(marks) == training
         assert balanced.columns == list(CUSTOMER_TYPES)
         assert Counter(row.customer_id for row in balanced.collect()) == Counter(marks)

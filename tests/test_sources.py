@@ -1,5 +1,6 @@
 """CSV files, the export's quarantine, workspaces and upserts. The CSV text here is made up for the tests."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -93,28 +94,40 @@ def test_a_workspace_refuses_other_input(spark, small_dir, usual_dir, tmp_path):
         workspace.bind_to(read_table(spark, usual_dir, "bank_csv"))
 
 
+def test_a_write_replaces_a_table_only_if_it_succeeds_and_deletes_nothing(spark, tmp_path):
+    workspace, foreign = Workspace(spark, str(tmp_path)), tmp_path / "numbers" / "notes.txt"
+    with pytest.raises(FileNotFoundError):
+        workspace.read("numbers")
+    first = workspace.write("numbers", spark.range(1))
+    foreign.write_text("not ours")
+    workspace.write("numbers", spark.range(2))
+    with pytest.raises(PySparkException):
+        workspace.write("numbers", spark.range(3).select(F.raise_error("stopped").cast("int").alias("id")))
+    assert (first.count(), workspace.read("numbers").count()) == (1, 2)
+    assert foreign.exists()
+
+
 SCHEMA = "id int, version int, text string"
 
 
 def test_upserts_give_one_table_in_any_order_and_across_compactions(spark, tmp_path):
-    table = KeyedTable(Workspace(spark, str(tmp_path)), SCHEMA, ["id"], ["version"], compact_after=2)
+    table = KeyedTable(Workspace(spark, str(tmp_path)), "notes", SCHEMA, ["id"], ["version"], compact_after=2)
     assert table.read().isEmpty()
     old, new = [(1, 1, "old"), (1, 2, "newer"), (2, 1, "only")], [(1, 3, None), (3, 1, "added")]
     for batch in (new, old, new, old):
         table.upsert(small_table(spark, batch, SCHEMA))
     assert sorted(table.read().collect()) == [(1, 3, None), (2, 1, "only"), (3, 1, "added")]
-    assert len(table.superseded()) == 3
-    assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
+    assert [Path(path).name for path in table.live_paths()] == ["v00000005-changes", "v00000004"]
 
 
 def test_an_upsert_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
-    table = KeyedTable(Workspace(spark, str(tmp_path)), SCHEMA, ["id"], ["version"])
+    table = KeyedTable(Workspace(spark, str(tmp_path)), "notes", SCHEMA, ["id"], ["version"])
     table.upsert(small_table(spark, [(1, 1, "kept")], SCHEMA))
     batch = small_table(spark, [(1, 2, "new")], SCHEMA)
     with pytest.raises(PySparkException):
         table.upsert(batch.repartition(2).withColumn("text", F.raise_error("stopped").cast("string")))
     unmarked = batch.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "0000000003-changes"))
+    unmarked.parquet(str(tmp_path / "notes" / "v00000003-changes"))
     assert column(table.read(), "text") == ["kept"]
     table.upsert(batch)
     assert column(table.read(), "text") == ["new"]

@@ -15,7 +15,7 @@ from holdfast.ml.skew import SkewReducer
 from holdfast.plans import features, preparation, sampling
 from holdfast.problem import Problem
 from holdfast.sources.local import small_table
-from tests.support import assert_same_rows, column, write_tables
+from tests.support import assert_same_rows, column, stored, write_tables
 
 
 def one_column(spark, values, data_type="double"):
@@ -71,7 +71,7 @@ def test_the_label_cannot_be_a_feature():
 
 def test_the_engineered_training_rows_do_not_depend_on_test_rows(spark, small_dir, tmp_path):
     before = features.engineer_features(spark, small_dir, str(tmp_path / "out"))
-    saved = PipelineModel.load(str(tmp_path / "out" / "preparation"))
+    saved = PipelineModel.load(str(tmp_path / "out" / "preparation" / "v00000001"))
     assert_same_rows(saved.transform(sampling.stored_split(spark, small_dir, MEASURES)).toArrow(), before.toArrow())
 
     held_out = set(column(before.where("subset = 'test'"), "customer_id", "customer_id"))
@@ -83,7 +83,7 @@ def test_the_engineered_training_rows_do_not_depend_on_test_rows(spark, small_di
 
 def test_the_inliers_are_the_customers_without_a_flag(spark, awkward_dir, tmp_path):
     flagged = {row.customer_id for row in preparation.flag_outliers(spark, awkward_dir, str(tmp_path)).collect()}
-    inliers = column(spark.read.parquet(str(tmp_path / "inliers")), "customer_id", "customer_id")
+    inliers = column(stored(spark, tmp_path, "inliers"), "customer_id", "customer_id")
     everyone = pq.read_table(f"{awkward_dir}/bank_customers.parquet")["customer_id"].to_pylist()
     assert flagged
     assert inliers == sorted(set(everyone) - flagged)
@@ -91,6 +91,6 @@ def test_the_inliers_are_the_customers_without_a_flag(spark, awkward_dir, tmp_pa
 
 def test_scale_fit_writes_standardised_training_rows(spark, small_dir, tmp_path):
     preparation.scale_fit(spark, small_dir, str(tmp_path))
-    salaries = spark.read.parquet(str(tmp_path / "standardised")).toPandas().salary
+    salaries = stored(spark, tmp_path, "standardised").toPandas().salary
     assert len(salaries) == sampling.training_customers(spark, small_dir).count()
     assert (salaries.mean(), salaries.std(ddof=0)) == pytest.approx((0, 1))

@@ -1,13 +1,10 @@
 """From the CSV export to a saved model, and from a saved model to stored scores."""
 
-import shutil
-
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from holdfast.bank import CHURN, read_requests
-from holdfast.ml import study as study_steps
 from holdfast.ml.training import TrainedModel
 from holdfast.plans import scoring, scoring_sql, streams, study, study_sql
 from holdfast.sources.storage import Workspace
@@ -25,7 +22,7 @@ def labels(data_dir: str, subset: str):
 def model_dir(spark, usual_dir, tmp_path_factory):
     workspace = Workspace(spark, str(tmp_path_factory.mktemp("deployed")))
     scoring.deployed_model(spark, usual_dir, workspace, model_dir=None)
-    return workspace.path("model")
+    return workspace.current("model")
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +52,8 @@ def test_the_grid_search_saves_its_winner(spark, small_dir, tmp_path):
     np.testing.assert_allclose(table.mean_accuracy, table.filter(like="accuracy_").mean(axis=1))
     assert list(table.index[table.is_best]) == [table.mean_accuracy.idxmax()]
 
-    best = Workspace(spark, str(tmp_path)).read("best_parameters").first()
-    saved = TrainedModel.load(str(tmp_path / "model")).classifier
+    workspace = Workspace(spark, str(tmp_path))
+    best, saved = workspace.read("best_parameters").first(), TrainedModel.load(workspace.current("model")).classifier
     assert best.candidate == table[table.is_best].candidate.item()
     assert (saved.getNumTrees, saved.getMaxDepth()) == (best.trees, best.max_depth or 30)
 
@@ -69,7 +66,7 @@ def test_the_random_search_tests_only_its_winner(spark, small_dir):
     assert list(table.index[table.is_best]) == [table.mean_accuracy.idxmax()]
 
 
-def test_the_study_is_good_and_a_restart_redoes_only_unfinished_stages(spark, usual_dir, tmp_path, monkeypatch):
+def test_the_study_is_good_and_a_restart_redoes_only_unfinished_stages(spark, usual_dir, tmp_path):
     test, summary = labels(usual_dir, "test"), study.run_churn_study(spark, usual_dir, str(tmp_path)).toArrow()
     assert sorted(summary["model"].to_pylist()) == ["baseline", "tuned"]
     for row in summary.to_pylist():
@@ -78,15 +75,11 @@ def test_the_study_is_good_and_a_restart_redoes_only_unfinished_stages(spark, us
         assert row["accuracy"] > 1 - test.mean()
 
     # Leave the folder as a run would that was stopped while it saved the model.
-    for stage in ("model", "tuned", "summary"):
-        (tmp_path / "_finished" / stage).unlink()
-    shutil.rmtree(tmp_path / "model" / "metadata")
-    finished = ["records", "profile/densities", "split", "prepared", "baseline/report", "search_scores"]
-    written = [(tmp_path / table / "_SUCCESS").stat().st_mtime_ns for table in finished]
-    monkeypatch.setattr(study_steps, "search_forests", None)
-
+    for marker in ("model/v00000001/_SUCCESS", "_finished/model", "_finished/tuned", "_finished/summary"):
+        (tmp_path / marker).unlink()
     assert_same_rows(study.run_churn_study(spark, usual_dir, str(tmp_path)).toArrow(), summary)
-    assert [(tmp_path / table / "_SUCCESS").stat().st_mtime_ns for table in finished] == written
+    redone = {str(version.parent.relative_to(tmp_path)) for version in tmp_path.rglob("v00000002")}
+    assert redone == {"model", "tuned/predictions", "tuned/confusion_matrix", "tuned/report", "summary"}
 
 
 def test_the_loaded_model_scores_every_request_sensibly(spark, usual_dir):

@@ -11,7 +11,7 @@ from holdfast.operators.rephrasing import in_plain_words
 from holdfast.plans import feedback, feedback_sql
 from holdfast.plans.shared_sql import SPLIT
 from holdfast.sources.local import small_table
-from tests.support import ask_duckdb, assert_same_rows, column, roc_auc
+from tests.support import ask_duckdb, assert_same_rows, column, roc_auc, stored
 
 
 def test_word_lists_too_long_for_the_plan_give_the_same_results(spark, awkward_dir):
@@ -53,7 +53,7 @@ def test_rephrasing_keeps_every_message_and_shrinks_the_vocabulary(spark, usual_
 
 def test_preprocessing_stores_the_vocabulary_of_its_weights(spark, small_dir, tmp_path):
     weights = feedback.preprocess_feedback(spark, small_dir, str(tmp_path))
-    vocabulary = spark.read.parquet(str(tmp_path / "vocabulary"))
+    vocabulary = stored(spark, tmp_path, "vocabulary")
     assert dict(vocabulary.select("term", "doc_count").collect()) == dict(weights.groupBy("term").count().collect())
 
 
