@@ -82,7 +82,9 @@ class Forest:
             maxBins=self.max_bins,
             featureSubsetStrategy=str(math.isqrt(feature_count)),
             minWeightFractionPerNode=1 / self.max_leaves,
+            # In deep trees, remembering each row's node is cheaper than finding it again from the root.
             cacheNodeIds=self.depth > 10,
+            # MLlib adds the partition number to the seed, so the seeds of two batches must lie far apart.
             seed=self.seed + first_tree * 2**32,
             **_weighting(examples),
         ).fit(examples)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.session import shuffle_partitions
+
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.001
 _ROW_OVERHEAD_BYTES = 64
@@ -34,7 +36,7 @@ def lookup(
     digest = F.xxhash64(*keys)
     (frequent,) = rows.select(digest.alias("digest")).freqItems(["digest"], HOT_KEY_SHARE).first()
     is_hot = digest.isin(frequent)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

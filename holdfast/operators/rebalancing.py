@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.joins import lookup
 from holdfast.operators.splitting import RandomOrder
 from holdfast.problem import SEED
+from holdfast.session import shuffle_partitions
 from holdfast.sources.storage import materialize
 
 
@@ -55,7 +56,7 @@ def _in_blocks(marked: DataFrame, block: int) -> DataFrame:
     blocks = (
         marked.where(copies > block)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block))))
-        .repartition(marked.sparkSession.sparkContext.defaultParallelism)
+        .repartition(shuffle_partitions(marked.sparkSession))
         .withColumn("copies", F.least(copies - F.col("_start"), F.lit(block)))
         .drop("_start")
     )

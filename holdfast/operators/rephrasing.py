@@ -12,6 +12,8 @@ from holdfast.functions.text import LETTERS, WHITE_SPACE, interleave, matches
 # Typographic quotes and dashes, and the plain characters that they stand for.
 TYPOGRAPHY = {"‘": "'", "’": "'", "“": '"', "”": '"', "–": "-", "—": "-"}
 
+CURRENCIES = {"$": "dollars", "€": "euros", "£": "pounds"}
+
 # Irregular contractions, chat spellings and wordy or formal phrases, with their plain wording.
 PLAIN_WORDING = {
     "can't": "cannot",
@@ -62,31 +64,32 @@ _START, _END = rf"(?<![{LETTERS}\p{{N}}])", rf"(?![{LETTERS}\p{{N}}])"
 _ENDINGS = {"n't": " not", "'ve": " have", "'ll": " will", "'re": " are", "'m": " am", "'d": " would", "'s": " is"}
 # After any other word, 's is more likely a possessive.
 _ENDING = rf"(?<=[{LETTERS}])(?:n't|'(?:ve|ll|re|m|d))|'s(?<=\b(?:it|he|she|that|there|here|what|who)'s)"
-_FIGURE = r"[0-9]++(?:[.,][0-9]++)*+"
-_DETAILS = {
+_AMOUNT = r"([0-9]++(?:\.[0-9]++)?+)"
+_NOTATION = {
     rf"(?:https?://|www\.)[^{WHITE_SPACE}]*[^{WHITE_SPACE}.,;:!?)'\"]": "link",
-    rf"\p{{Sc}}{_FIGURE}": "amount",
-    rf"{_START}[a-z]++-?+[0-9][a-z0-9]*+(?:-[a-z0-9]++)*+": "code",
-    rf"{_START}{_FIGURE}(?:st|nd|rd|th)?+{_END}": "number",
+    r",(?<=[0-9],)(?=[0-9]{3}(?![0-9]))": "",
+    **{re.escape(symbol) + _AMOUNT: f"$1 {name}" for symbol, name in CURRENCIES.items()},
+    r"&(?:amp;)?": " and ",
+    r"([!?])[!?]++": "$1",
+    f"{WHITE_SPACE}++": " ",
 }
 
 
 def in_plain_words(rows: DataFrame, key: str, text: str, wording: Mapping[str, str] = PLAIN_WORDING) -> DataFrame:
     """Give each text ``rephrased``, and ``reworded_count``: how many phrases and contractions were replaced.
 
-    The text is lower-cased and gets plain quotes and single spaces. Links, amounts of money, case codes and
-    numbers become the words link, amount, code and number. Contractions are written out, and whole phrases are
-    replaced by ``wording``, the longest first and never twice.
+    The text is lower-cased and gets plain quotes, single spaces and one notation for amounts of money; a URL becomes
+    the word "link". Contractions are written out, and whole phrases are replaced by ``wording``, the longest first and
+    never twice.
     """
     plain = F.translate(F.lower(text), "".join(TYPOGRAPHY), "".join(TYPOGRAPHY.values()))
-    for pattern, word in _DETAILS.items():
-        plain = F.regexp_replace(plain, pattern, word)
-    plain = F.trim(F.regexp_replace(plain, f"{WHITE_SPACE}++", " "))
+    for pattern, replacement in _NOTATION.items():
+        plain = F.regexp_replace(plain, pattern, replacement)
 
     phrases = "|".join(map(re.escape, sorted(wording, key=len, reverse=True))) or "(?!)"
     pattern = f"(?:{_START}(?:{phrases})|{_ENDING}){_END}"
     replacements = map_of({**_ENDINGS, **wording}, "string", "string")
-    cut = rows.select(key, plain.alias("plain")).select(
+    cut = rows.select(key, F.trim(plain).alias("plain")).select(
         key, F.split("plain", pattern).alias("between"), matches(F.col("plain"), pattern).alias("found")
     )
     rephrased = interleave("between", F.transform("found", lambda phrase: replacements[phrase]))

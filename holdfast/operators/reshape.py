@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import array_of, quoted
 from holdfast.functions.numeric import finite, finite_sql
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
     """The ``keep`` columns, then ``columns`` as doubles in which NaN and infinities are null."""
@@ -45,6 +47,10 @@ def column_statistics(rows: DataFrame, columns: Sequence[str], aggregates: Seque
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan of only a few splits among all cores before costly per-row work. Large scans are left alone."""
+    """Share a small table among all cores before costly per-row work. A large table is left alone.
+
+    Spark sizes tasks by bytes, and so gives a few megabytes to one or two tasks whatever they cost to process.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else rows

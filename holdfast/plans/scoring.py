@@ -10,6 +10,7 @@ from holdfast.ml.training import TrainedModel, TrainingSet
 from holdfast.operators.dedupe import latest_per_key
 from holdfast.operators.drift import population_stability
 from holdfast.operators.quality import surprises
+from holdfast.operators.reshape import spread
 from holdfast.operators.splitting import subsets
 from holdfast.plans.models import COMPACT_FOREST
 from holdfast.plans.study import split_export
@@ -67,7 +68,7 @@ def load_and_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     workspace = Workspace(spark, output_dir)
     trained = _train_on_export(spark, data_dir, workspace, Forest())
     loaded = TrainedModel.load(workspace.publish("model", trained.save))
-    requests = read_requests(spark, data_dir, ["customer_id", *CHURN.features])
+    requests = spread(read_requests(spark, data_dir, ["customer_id", *CHURN.features]))
     scores = verified_scores(loaded, trained, requests, ["request_id", "customer_id"], CHURN.probability)
     return workspace.write("scores", scores)
 

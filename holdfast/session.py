@@ -31,6 +31,10 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
 

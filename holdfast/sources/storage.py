@@ -1,12 +1,12 @@
 """Job outputs and intermediate results on storage that every executor can reach."""
 
-import hashlib
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.session import is_single_machine
 
@@ -93,7 +93,8 @@ class Workspace:
 
     def bind_to(self, source: DataFrame) -> None:
         """Tie the workspace to the files of ``source``, so that a restart never mixes in stages of other input."""
-        fingerprint = hashlib.sha256("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
+        files = source.select(F.xxhash64("_metadata.file_path", "_metadata.file_size").alias("file")).distinct()
+        (fingerprint,) = files.agg(F.hex(F.zeroifnull(F.bit_xor("file")))).first()
         if self.folder("_input").entries() not in ([], [fingerprint]):
             raise ValueError(f"{self.root} holds a run on other input files; choose a new output folder")
         self._mark(f"_input/{fingerprint}")

@@ -1,6 +1,7 @@
 """Text operators beyond what their SQL states. The messages here are made up for the tests."""
 
 import math
+import re
 
 import pytest
 
@@ -29,7 +30,8 @@ REPHRASINGS = [
     (" \t", "", 0),
     ("I CAN’T pay — it’s too costly", "i cannot pay - it is too expensive", 3),
     ("You shouldn't've; my partner's card isnt ok", "you should not have; my partner's card is not ok", 3),
-    ("Paid €1,204.50 on the 4th, ref-42 (https://x.example/a?b=1).", "paid amount on the number, code (link).", 0),
+    ("Paid €1,204.50 &amp; $3 on the 4th?!!", "paid 1204.50 euros and 3 dollars on the 4th?", 0),
+    ("See ref-42 (https://x.example/a?b=1&c=2).", "see ref-42 (link).", 0),
     ("Reply as soon\nas possible, thank you", "reply quickly, thanks", 2),
     ("scant, repurchase, 'd' and 口座", "scant, repurchase, 'd' and 口座", 0),
     ("won't " * 2000, " ".join(["will not"] * 2000), 2000),
@@ -43,12 +45,12 @@ def test_rephrasing_gives_plain_words_and_changes_nothing_the_second_time(spark)
     assert column(in_plain_words(once, "id", "rephrased"), "rephrased") == column(once, "rephrased")
 
 
-def test_rephrasing_keeps_every_message_and_shrinks_the_vocabulary(spark, usual_dir):
+def test_rephrasing_keeps_every_message_and_leaves_no_contraction_or_url(spark, usual_dir):
     before = column(read_table(spark, usual_dir, "customer_feedback"), "body", "feedback_id")
     after = column(feedback.rephrase_text(spark, usual_dir), "rephrased", "feedback_id")
     assert [body is None for body in after] == [body is None for body in before]
-    words_before, words_after = (set(" ".join(filter(None, bodies)).lower().split()) for bodies in (before, after))
-    assert len(words_after) < 0.75 * len(words_before)
+    leftovers = re.compile(r"n't|'ll|’|https?:|[A-Z\t\n\xa0]|  ")
+    assert not [body for body in after if body and leftovers.search(body)]
 
 
 def test_preprocessing_stores_the_vocabulary_of_its_weights(spark, small_dir, tmp_path):
