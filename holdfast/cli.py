@@ -1,13 +1,14 @@
-"""The command line: list the jobs, run one, import a CSV delivery, or study any labelled CSV file."""
+"""The command line: list the jobs, run one, import a CSV delivery, or study and score any CSV file."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.catalog import JOB_MODULES, JOBS
-from holdfast.ml.study import study_csv
+from holdfast.ml.study import score_csv, study_csv
 from holdfast.plans.ingest import import_delivery
 from holdfast.session import build_session
 from holdfast.sources.storage import Workspace
@@ -37,6 +38,12 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--key", help="a unique column; by default the records are numbered")
     study.add_argument("--ignore", nargs="*", default=[], help="columns that are no features")
     study.add_argument("--separator", default=",")
+
+    score = commands.add_parser("score", help="score any headed CSV file with a saved model")
+    score.add_argument("files", help="a file, a folder or a glob")
+    score.add_argument("--model", required=True, help="the model that a study saved")
+    score.add_argument("--output", required=True, help="folder for the table 'scores'")
+    score.add_argument("--separator", default=",")
     return parser
 
 
@@ -67,11 +74,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "run" and options.model and not _accepts(options.job, "model_dir"):
         parser.error(f"{options.job} does not take a saved model")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("holdfast").setLevel(logging.INFO)
     spark = build_session(options.master)
     if options.command == "run":
         _run_job(spark, options).show()
     elif options.command == "import-csv":
         import_delivery(spark, options.files, options.data)
+    elif options.command == "score":
+        score_csv(options.files, options.model, Workspace(spark, options.output), options.separator).show()
     else:
         roles = {name: getattr(options, name) for name in ("label", "positive", "key", "ignore", "separator")}
         study_csv(options.files, Workspace(spark, options.output), **roles).show()

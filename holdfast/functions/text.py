@@ -28,6 +28,21 @@ def clean_words(text: Column | str) -> Column:
     return matches(F.regexp_replace(F.lower(text), _URL_OR_NUMBER_WORD, ""), f"[{LETTERS}]++")
 
 
+def tally(terms: Column) -> Column:
+    """Each distinct element of a sorted array, as ``term``, with its ``term_count``."""
+    places = F.transform(terms, lambda term, place: F.when(~term.eqNullSafe(F.get(terms, place + 1)), place + 1))
+
+    def counted(ends: Column) -> Column:
+        def entry(end: Column, index: Column) -> Column:
+            term_count = (end - F.zeroifnull(F.get(ends, index - 1))).cast("bigint")
+            return F.struct(F.get(terms, end - 1).alias("term"), term_count.alias("term_count"))
+
+        return F.transform(ends, entry)
+
+    # Passing the ends of the runs through a lambda evaluates them once and not for every run.
+    return F.transform(F.array(F.array_compact(places)), counted)[0]
+
+
 def interleave(gaps: Column | str, pieces: Column | str) -> Column:
     """Put a text together again from the ``gaps`` that splitting it left, and the pieces that belong between them."""
     return F.array_join(F.zip_with(gaps, pieces, lambda gap, piece: F.concat_ws("", gap, piece)), "")

@@ -54,26 +54,31 @@ class TrainedModel:
     preparation: PipelineModel
     classifier: Model
 
-    def check(self, rows: DataFrame) -> None:
-        """Raise ``ValueError`` unless ``rows`` have every feature, in a type that the model was trained on."""
+    @property
+    def feature_types(self) -> dict[str, str]:
+        """The type of each feature: 'double' for a measure, and for a category the type that it was learned in."""
         encoder, _, assembler = self.preparation.stages
+        categories = {name: vocabulary["type"] for name, vocabulary in encoder.vocabularies.items()}
+        return dict.fromkeys(assembler.getInputCols(), "double") | categories
+
+    def check(self, rows: DataFrame) -> None:
+        """Raise ``ValueError`` unless ``rows`` have every feature in its type. Any number serves as a double."""
+        found = {field.name: field.dataType for field in rows.schema}
         faults = []
-        for name in assembler.getInputCols():
-            expected = encoder.vocabularies[name]["type"] if name in encoder.columns else "a number"
-            if name not in rows.columns:
+        for name, expected in self.feature_types.items():
+            if name not in found:
                 faults.append(f"{name} is missing")
+            elif expected == "double" and isinstance(found[name], NumericType):
                 continue
-            found = rows.schema[name].dataType
-            if not (found.simpleString() == expected if name in encoder.columns else isinstance(found, NumericType)):
-                faults.append(f"{name} is {found.simpleString()}, not {expected}")
+            elif found[name].simpleString() != expected:
+                faults.append(f"{name} is {found[name].simpleString()}, not {expected}")
         if faults:
             raise ValueError(f"cannot score these rows: {'; '.join(faults)}")
 
     def score(self, rows: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
         """The ``keep`` columns, the probability of class 1 as ``name``, and a 0/1 ``prediction``. No row is dropped."""
         self.check(rows)
-        features = self.preparation.stages[-1].getInputCols()
-        prepared = self.preparation.transform(rows.select(F.struct(*keep).alias("_kept"), *features))
+        prepared = self.preparation.transform(rows.select(F.struct(*keep).alias("_kept"), *self.feature_types))
         scored = self.classifier.transform(prepared).select("_kept.*", positive_probability().alias(name))
         return scored.withColumn("prediction", decide(F.col(name)))
 

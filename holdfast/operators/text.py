@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import map_of
-from holdfast.functions.text import WORD, WORD_WITH_APOSTROPHE, dictionary_form, interleave, matches, tokens
+from holdfast.functions.text import WORD, WORD_WITH_APOSTROPHE, dictionary_form, interleave, matches, tally, tokens
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import number_rows
 from holdfast.sources.storage import materialize
@@ -98,14 +98,22 @@ def with_readings(token_table: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def count_tokens(rows: DataFrame, key: str, token_array: Column) -> DataFrame:
+    """The term_count of each ``term`` in each text. It is counted within the text's own row, without a shuffle."""
+    return rows.select(key, F.sort_array(token_array).alias("sorted")).select(key, F.inline(tally(F.col("sorted"))))
+
+
 def count_terms(occurrences: DataFrame, key: str, term: str) -> DataFrame:
-    """The term_count of each ``term`` in each text, materialized because vocabulary and weights both read it."""
+    """The same from one row per occurrence; materialized, because vocabulary and weights both read it."""
     return materialize(occurrences.groupBy(key, F.col(term).alias("term")).agg(F.count("*").alias("term_count")))
 
 
-def vocabulary(term_counts: DataFrame, min_documents: int = 2) -> DataFrame:
-    """The terms found in at least ``min_documents`` texts, with their doc_count and term_index in code point order."""
-    counted = term_counts.groupBy("term").agg(F.count("*").alias("doc_count"))
+def vocabulary(document_terms: DataFrame, min_documents: int = 2) -> DataFrame:
+    """From one row per text and ``term``: the terms of at least ``min_documents`` texts.
+
+    Each has its doc_count, and a term_index that numbers the vocabulary in code point order.
+    """
+    counted = document_terms.groupBy("term").agg(F.count("*").alias("doc_count"))
     numbered, _ = number_rows(counted.where(F.col("doc_count") >= min_documents), ["term"], "term_index")
     return numbered
 

@@ -71,8 +71,10 @@ def lexicon_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vectorize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the messages into sparse count and TF-IDF vectors over all tokens that two or more messages share."""
-    counts = text.count_terms(tokenize_text(spark, data_dir), KEY, "token")
-    weights = text.with_tf_idf(counts, text.vocabulary(counts), _messages(spark, data_dir).count())
+    bodies = _bodies(spark, data_dir)
+    vocabulary = text.vocabulary(bodies.select(F.explode(F.array_distinct(tokens("body"))).alias("term")))
+    counts = text.count_tokens(bodies, KEY, tokens("body"))
+    weights = text.with_tf_idf(counts, vocabulary, _messages(spark, data_dir).count())
     return weights.select(KEY, "term", "term_index", "term_count", "doc_count", "tf_idf")
 
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import partial
 from operator import attrgetter
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,7 +116,7 @@ def compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
         "oversample": lambda rows: rebalancing.oversample(rows, "key", "label").balanced,
     }
 
-    def fit(method: str):
+    def fit(method: str) -> Model:
         return Logistic().fit(methods[method](training.examples))
 
     models = concurrently(spark, [partial(fit, method) for method in methods])

@@ -15,7 +15,7 @@ from holdfast.operators.splitting import subsets
 from holdfast.plans.models import COMPACT_FOREST
 from holdfast.plans.study import split_export
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.storage import Workspace
+from holdfast.sources.storage import Workspace, current_version
 
 __all__ = ["validate_unseen_rows", "feature_drift", "load_and_score", "merge_latest_scores"]
 
@@ -35,7 +35,7 @@ def deployed_model(spark: SparkSession, data_dir: str, workspace: Workspace, mod
 
     if model_dir is None:
         workspace.once("model", train_and_save)
-    return TrainedModel.load(model_dir or workspace.current("model"))
+    return TrainedModel.load(current_version(spark, model_dir or workspace.path("model")))
 
 
 def latest_scores(workspace: Workspace) -> KeyedTable:

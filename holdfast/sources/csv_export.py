@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.csv import is_blank, is_missing_sql, split_fields, value_sql
@@ -37,6 +37,7 @@ class CsvExport:
         ]
         written = f"array_size(filter(_fields, field -> NOT {is_missing_sql('field')})) AS _written"
         typed = lines.withColumn("_fields", split_fields(line)).selectExpr("*", written, *values)
+        # A field that is written but gives no value is an invalid number.
         understood = count_true(f"{quoted(name)} IS NOT NULL" for name in self.types)
         verdict = (
             F.when(is_blank(line), BLANK)
@@ -103,18 +104,15 @@ class CsvExport:
             **{name: F.count_if(verdict == name) for name in (*REJECTIONS, ACCEPTED)},
             "unlabelled": F.count_if((verdict == ACCEPTED) & is_unlabelled),
         }
-        # This leaves a key at most one row per file, however many lines repeat it, before files are compared.
-        per_key = (
-            self.parse(lines)
-            .groupBy("file_name", F.when(verdict == ACCEPTED, F.col(self.key)).alias("key"))
-            .agg(F.min("line_id").alias("first_line"), *[count.alias(name) for name, count in counts.items()])
-        )
-        is_debut = F.isnotnull("key") & (F.col("first_line") == F.min("first_line").over(Window.partitionBy("key")))
-        return (
-            per_key.withColumn("repeated_ids", F.col(ACCEPTED) - is_debut.cast("bigint"))
-            .groupBy("file_name")
-            .agg(*[F.sum(name).alias(name) for name in (*counts, "repeated_ids")])
+        keyed = self.parse(lines).withColumn("key", F.when(verdict == ACCEPTED, F.col(self.key)))
+        # One pass gives a row per file, with its counts, and a row per key, which is credited to the key's first file.
+        files_and_keys = keyed.groupingSets([["file_name"], ["key"]], "file_name", "key").agg(
+            F.min_by("file_name", "line_id").alias("first_file"), *[count.alias(name) for name, count in counts.items()]
         )
+        totals = {name: F.sum(F.when(F.isnotnull("file_name"), F.col(name))) for name in counts}
+        totals["repeated_ids"] = totals[ACCEPTED] - F.count("key")
+        per_file = files_and_keys.groupBy("first_file").agg(*[total.alias(name) for name, total in totals.items()])
+        return per_file.withColumnRenamed("first_file", "file_name")
 
 
 def infer_columns(lines: DataFrame, is_header: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV files on any file system that Spark can read."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,21 +30,29 @@ def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFr
 
 
 def read_csv(
-    spark: SparkSession, path: str, separator: str = ",", row_id: str | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    types: Mapping[str, str] | None = None,
+    row_id: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read headed CSV files that come without a schema.
 
-    Every column gets the narrowest of bigint, double and string that fits all its values; every usual spelling of a
-    missing value becomes null. A record of the wrong length fails the read. In column names, anything but letters and
-    digits becomes an underscore. ``row_id`` adds a column that numbers the records, for tables without a key.
+    Every column not named in ``types`` gets the narrowest of bigint, double and string that fits all its values. Every
+    usual spelling of a missing value becomes null, and a record of the wrong length fails the read. In column names,
+    anything but letters and digits becomes an underscore. ``row_id`` adds a column that numbers the records.
     ``multiline`` allows line breaks inside quotes, at the price of one task per file.
     """
     reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
     texts = reader.csv(path, sep=separator, multiLine=multiline)
     names = [re.sub(r"\W", "_", name) for name in texts.columns]
     fields = texts.toDF(*names).select(F.posexplode(F.array(*names)).alias("position", "text"))
-    types = dict(infer_types(fields, names).select("column_name", "inferred_type").collect())
+    inferred = dict(infer_types(fields, names).select("column_name", "inferred_type").collect())
+    chosen = {**inferred, **(types or {})}
+    if textual := [name for name in names if inferred[name] == "string" != chosen[name]]:
+        raise ValueError(f"{path} has text where numbers are expected: {', '.join(textual)}")
 
     numbering = [row_id] if row_id else []
     records = (_in_file_order(texts, row_id) if row_id else texts).toDF(*names, *numbering)
-    return records.select(*numbering, *[F.expr(value_sql(quoted(name), types[name])).alias(name) for name in names])
+    return records.select(*numbering, *[F.expr(value_sql(quoted(name), chosen[name])).alias(name) for name in names])

@@ -1,5 +1,6 @@
 """Job outputs and intermediate results on storage that every executor can reach."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.session import is_single_machine
 
+_LOG = logging.getLogger(__name__)
 _VERSION = re.compile(r"v(\d{8})(-\w+)?")
 
 
@@ -72,6 +74,7 @@ class Workspace:
         version = f"{name}/v{int(begun[-1][1]) + 1 if begun else 1:08d}{suffix}"
         save(self.path(version))
         self._mark(f"{version}/_SUCCESS")
+        _LOG.info("published %s", self.path(version))
         return self.path(version)
 
     def versions(self, name: str) -> Iterator[str]:
@@ -87,9 +90,11 @@ class Workspace:
 
     def once(self, stage: str, action: Callable[[], object]) -> None:
         """Run ``action`` unless an earlier run finished it. It is marked finished only after it has returned."""
-        if not self.exists(f"_finished/{stage}"):
-            action()
-            self._mark(f"_finished/{stage}")
+        if self.exists(f"_finished/{stage}"):
+            _LOG.info("keeping stage %s of an earlier run", stage)
+            return
+        action()
+        self._mark(f"_finished/{stage}")
 
     def bind_to(self, source: DataFrame) -> None:
         """Tie the workspace to the files of ``source``, so that a restart never mixes in stages of other input."""
@@ -124,3 +129,9 @@ class Workspace:
     def _locate(self, name: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path(name))
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The current version if ``path`` is a table or model of a workspace, and otherwise ``path`` itself."""
+    root, _, name = path.rstrip("/").rpartition("/")
+    return next(Workspace(spark, root or ".").versions(name), path)

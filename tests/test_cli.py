@@ -4,8 +4,6 @@ import pytest
 
 from holdfast import cli
 from holdfast.catalog import JOBS
-from holdfast.ml.training import TrainedModel
-from holdfast.sources.csv_files import read_csv
 from tests.support import stored
 
 
@@ -31,7 +29,7 @@ def test_a_model_is_refused_by_jobs_that_would_ignore_it(small_dir):
 
 
 @pytest.mark.slow
-def test_any_labelled_csv_file_can_be_studied(spark, tmp_path):
+def test_any_labelled_csv_file_can_be_studied_and_its_model_applied(spark, tmp_path):
     records = [f'{"FM"[i % 2]};{i if i % 9 else "NA"};note {i};{"yes" if i > 90 else "no"}' for i in range(150)]
     source, output = tmp_path / "clients.csv", tmp_path / "out"
     source.write_text("\n".join(["Gender;idle.days;remark;y", *records, "F;1;unlabelled;"]))
@@ -40,5 +38,7 @@ def test_any_labelled_csv_file_can_be_studied(spark, tmp_path):
 
     summary = stored(spark, output, "summary").collect()
     assert [(row.train_rows, row.test_rows, row.roc_auc > 0.9) for row in summary] == [(120, 30, True)] * 2
-    model = TrainedModel.load(str(output / "model" / "v00000001"))
-    assert model.score(read_csv(spark, str(source), ";"), ["y"], "p").count() == 151
+
+    (tmp_path / "new.csv").write_text("name,Gender,idle.days\nactive,,3\nidle,,140\n")
+    cli.main(["score", str(tmp_path / "new.csv"), "--model", str(output / "model"), "--output", str(output)])
+    assert dict(stored(spark, output, "scores").select("name", "prediction").collect()) == {"active": 0, "idle": 1}

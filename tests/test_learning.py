@@ -73,7 +73,7 @@ def test_gaps_score_like_the_mean_and_new_categories_like_null(spark, rows, mode
 
 def test_rows_with_missing_or_mistyped_features_are_refused(rows, model):
     unfit = rows.drop("noise").withColumns({"idle": F.lit("long"), "plan": F.lit(1)})
-    with pytest.raises(ValueError, match="plan is int, not string; idle is string, not a number; noise is missing"):
+    with pytest.raises(ValueError, match="plan is int, not string; idle is string, not double; noise is missing"):
         model.score(unfit, ["id"], "p")
 
 

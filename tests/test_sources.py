@@ -23,6 +23,9 @@ def test_a_csv_file_gets_names_types_and_nulls(spark, tmp_path):
     rows = read_csv(spark, str(tmp_path), row_id="id")
     assert rows.dtypes == [("id", "bigint"), ("a", "bigint"), ("rate_b", "double"), ("c", "string"), ("d", "string")]
     assert sorted(rows.collect()) == [(0, 1, None, 'x "q", y', "7"), (1, 2, 3.5, None, "seven")]
+    assert dict(read_csv(spark, str(tmp_path), types={"a": "string"}).dtypes)["a"] == "string"
+    with pytest.raises(ValueError, match="numbers are expected: d"):
+        read_csv(spark, str(tmp_path), types={"d": "double"})
 
 
 def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path, many_slices):
