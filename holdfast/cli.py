@@ -11,7 +11,7 @@ from holdfast.catalog import JOB_MODULES, JOBS
 from holdfast.ml.study import score_csv, study_csv
 from holdfast.plans.ingest import import_delivery
 from holdfast.session import build_session
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import double_sql, quoted
+from holdfast.functions.tables import small_table
 from holdfast.ml.column_stage import ColumnEstimator, ColumnStage, stage_param
 from holdfast.ml.scaling import FillingScalerModel, FillingStandardiser
-from holdfast.sources.local import small_table
 
 
 class ComponentsModel(ColumnStage, Model):

@@ -13,7 +13,7 @@ from holdfast.ml.column_stage import ColumnEstimator, ColumnStage, stage_param
 from holdfast.ml.persistence import StageWriter
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import number_rows
-from holdfast.sources.storage import materialize
+from holdfast.storage.scratch import materialize
 
 INLINE_VALUES = 512
 

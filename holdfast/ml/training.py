@@ -19,7 +19,7 @@ from holdfast.ml.persistence import save_pipeline
 from holdfast.ml.scaling import FillingStandardiser
 from holdfast.operators.metrics import DECISION_THRESHOLD, score_quality
 from holdfast.problem import CLASSES, Problem
-from holdfast.sources.storage import materialize
+from holdfast.storage.scratch import materialize
 
 MAX_EXAMPLES_PER_TASK = 1_000_000
 # Declaring both classes spares MLlib a scan for them, and keeps a table with one class trainable.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import lookup
-from holdfast.sources.storage import materialize
+from holdfast.storage.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.literals import array_of
 from holdfast.functions.numeric import ratio_or_zero
+from holdfast.functions.tables import small_table
 from holdfast.operators.binning import rates_by_tile
 from holdfast.operators.contingency import complete_table
 from holdfast.operators.ordering import running_totals
-from holdfast.sources.local import small_table
-from holdfast.sources.storage import materialize
+from holdfast.storage.scratch import materialize
 
 SCORES = ("precision_score", "recall_score", "f1_score")
 DECISION_THRESHOLD = 0.5

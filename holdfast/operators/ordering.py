@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import array_of
-from holdfast.sources.storage import materialize
+from holdfast.storage.scratch import materialize
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

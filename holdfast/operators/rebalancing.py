@@ -5,11 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import lookup
-from holdfast.operators.splitting import RandomOrder
+from holdfast.functions.literals import map_of
+from holdfast.operators.splitting import MAX_STRATA, RandomOrder, check_strata
 from holdfast.problem import SEED
 from holdfast.session import shuffle_partitions
-from holdfast.sources.storage import materialize
 
 
 class Resampled(NamedTuple):
@@ -21,12 +20,12 @@ class Resampled(NamedTuple):
 
 def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
     """Add class_rows, class_share and a ``weight`` that sums to the row count, and equally in every class."""
-    classes = materialize(rows.groupBy(label).agg(F.count("*").alias("class_rows")))
-    class_count, total = classes.agg(F.count("*"), F.zeroifnull(F.sum("class_rows"))).first()
-    share = F.try_divide("class_rows", F.lit(total))
-    weight = F.try_divide(F.lit(total), F.col("class_rows") * class_count)
-    weighted = classes.withColumns({"class_share": share, "weight": weight})
-    return lookup(rows, weighted, label).select(*rows.columns, "class_rows", "class_share", "weight")
+    sizes = dict(rows.dropna(subset=label).groupBy(label).count().take(MAX_STRATA + 1))
+    check_strata(label, sizes)
+    total = F.lit(sum(sizes.values()))
+    class_rows = map_of(sizes, rows.schema[label].dataType.simpleString(), "bigint")[F.col(label)]
+    share, weight = F.try_divide(class_rows, total), F.try_divide(total, class_rows * len(sizes))
+    return rows.withColumns({"class_rows": class_rows, "class_share": share, "weight": weight})
 
 
 def undersample(rows: DataFrame, key: str, label: str, seed: int = SEED) -> Resampled:

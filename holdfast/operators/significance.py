@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import mean, population_variance, sample_variance
 from holdfast.functions.distributions import chi_square_tail, f_tail, two_sided_t_tail
+from holdfast.functions.tables import small_table
 from holdfast.operators.reshape import melt
 from holdfast.problem import CLASSES
-from holdfast.sources.local import small_table
-from holdfast.sources.storage import materialize
+from holdfast.storage.scratch import materialize
 
 ALPHA = 0.05
 SMALLEST_P_VALUE = 1e-12

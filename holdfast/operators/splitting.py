@@ -3,7 +3,7 @@
 import itertools
 import math
 from collections import Counter
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence, Sized
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -27,6 +27,11 @@ def draw(key: str, seed: int | str) -> Column:
     return F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), 1, _DRAW_DIGITS)
 
 
+def check_strata(name: str | None, values: Sized) -> None:
+    if len(values) > MAX_STRATA:
+        raise ValueError(f"{name} is not a class label: it has more than {MAX_STRATA} values")
+
+
 @dataclass
 class _Cut:
     """The search for the ``rank``-th of a stratum's ``size`` rows whose draw starts with ``prefix``."""
@@ -66,8 +71,7 @@ class RandomOrder:
         self.sizes: Counter = Counter()
         for stratum, _, _, size in self._buckets:
             self.sizes[stratum] += size
-        if len(self.sizes) > MAX_STRATA:
-            raise ValueError(f"{strata} is not a class label: it has more than {MAX_STRATA} values")
+        check_strata(strata, self.sizes)
 
     def first(self, counts: Mapping[Hashable, int]) -> Column:
         """True for the first ``counts[stratum]`` rows of each stratum, and for all rows of strata not named."""

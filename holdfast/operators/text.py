@@ -9,7 +9,7 @@ from holdfast.functions.literals import map_of
 from holdfast.functions.text import WORD, WORD_WITH_APOSTROPHE, dictionary_form, interleave, matches, tally, tokens
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import number_rows
-from holdfast.sources.storage import materialize
+from holdfast.storage.scratch import materialize
 
 INLINE_ENTRIES = 256
 UNKNOWN_PART_OF_SPEECH = "X"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import CHURN, MEASURES, read_customers
 from holdfast.functions.numeric import finite
+from holdfast.functions.tables import small_table
 from holdfast.ml.components import Components
 from holdfast.ml.experiment import write_prepared
 from holdfast.ml.imputation import MedianImputer
@@ -18,8 +19,7 @@ from holdfast.operators.significance import rank_by_separation
 from holdfast.operators.splitting import subsets
 from holdfast.plans.preparation import customer_measures
 from holdfast.plans.sampling import stored_split, training_customers
-from holdfast.sources.local import small_table
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 
 __all__ = [
     "features_target",

@@ -13,7 +13,8 @@ from holdfast.operators.rephrasing import in_plain_words
 from holdfast.operators.reshape import spread
 from holdfast.operators.splitting import subsets
 from holdfast.plans.sampling import split_customers
-from holdfast.sources.storage import Workspace, materialize
+from holdfast.storage.scratch import materialize
+from holdfast.storage.workspace import Workspace
 
 __all__ = [
     "expand_contractions",

@@ -10,7 +10,7 @@ from holdfast.operators.reshape import spread
 from holdfast.problem import CLASSES
 from holdfast.sources.csv_export import CsvExport, infer_columns
 from holdfast.sources.csv_files import read_lines
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 
 __all__ = ["load_bank_csv", "validate_bank_csv", "infer_csv_schema", "load_and_profile", "wrangle_bank_csv"]
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.bank import CHURN, MEASURES
+from holdfast.functions.tables import small_table
 from holdfast.ml.classifiers import BoostedTrees, Classifier, Forest, Logistic
 from holdfast.ml.explanation import dependence_curves, impurity_ranking, path_contributions, permutation_ranking
 from holdfast.ml.guided_search import guided_search
@@ -24,7 +25,6 @@ from holdfast.operators.splitting import subsets
 from holdfast.plans.sampling import stored_split, training_customers
 from holdfast.problem import CLASSES
 from holdfast.session import concurrently
-from holdfast.sources.local import small_table
 
 __all__ = [
     "forest_predict",

@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.bank import CATEGORIES, MEASURES, read_customers, read_requests
+from holdfast.functions.tables import small_table
 from holdfast.ml.encoding import LabelEncoder
 from holdfast.ml.imputation import MeanImputer, MedianImputer, ModeImputer
 from holdfast.ml.outliers import Fences
@@ -11,8 +12,7 @@ from holdfast.ml.scaling import QuartileScaler, RangeScaler, Standardiser
 from holdfast.operators.splitting import subsets
 from holdfast.plans.sampling import split_customers, training_customers
 from holdfast.session import concurrently
-from holdfast.sources.local import small_table
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 
 __all__ = [
     "impute_mean",

@@ -8,7 +8,8 @@ from holdfast.bank import CHURN, read_customers
 from holdfast.operators import rebalancing
 from holdfast.operators.reshape import spread
 from holdfast.operators.splitting import exact_split, stable_split, stratified_folds, subsets
-from holdfast.sources.storage import Workspace, materialize
+from holdfast.storage.scratch import materialize
+from holdfast.storage.workspace import Workspace
 
 __all__ = [
     "train_test_split",

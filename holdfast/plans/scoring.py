@@ -15,7 +15,7 @@ from holdfast.operators.splitting import subsets
 from holdfast.plans.models import COMPACT_FOREST
 from holdfast.plans.study import split_export
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.storage import Workspace, current_version
+from holdfast.storage.workspace import Workspace, current_version
 
 __all__ = ["validate_unseen_rows", "feature_drift", "load_and_score", "merge_latest_scores"]
 

@@ -13,7 +13,7 @@ from holdfast.operators.reshape import finite_values
 from holdfast.plans.ingest import EXPORT
 from holdfast.plans.reviews import OUTCOMES
 from holdfast.plans.scoring import deployed_model
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 from holdfast.streaming.feeds import catch_up, first_deliveries, replay
 from holdfast.streaming.sinks import AppendedRows, ExportIngest, RunningAggregate
 

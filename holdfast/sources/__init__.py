@@ -1 +1 @@
-"""Reading inputs and storing results."""
+"""Reading CSV input, and tables that take upserts."""

@@ -10,7 +10,7 @@ from holdfast.functions.csv import is_blank, is_missing_sql, split_fields, value
 from holdfast.functions.literals import quoted
 from holdfast.functions.numeric import count_true
 from holdfast.operators.reshape import name_at
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"

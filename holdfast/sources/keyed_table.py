@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from holdfast.operators.dedupe import latest_per_key
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 
 _CHANGES = "-changes"
 

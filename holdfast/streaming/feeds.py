@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from holdfast.session import is_single_machine
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.session import concurrently
 from holdfast.sources.csv_export import CsvExport
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 
 
 def _resumable(stream: DataFrame, workspace: Workspace) -> DataStreamWriter:

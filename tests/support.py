@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from holdfast.bank import TABLES
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

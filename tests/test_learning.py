@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from holdfast.functions.tables import small_table
 from holdfast.ml.classifiers import TREES_PER_BATCH, BoostedTrees, Forest, Logistic
 from holdfast.ml.experiment import verified_scores
 from holdfast.ml.explanation import dependence_curves, path_contributions, permutation_ranking
@@ -18,7 +19,6 @@ from holdfast.ml.training import TrainedModel, TrainingSet, positive_probability
 from holdfast.ml.tree_paths import TreePaths
 from holdfast.operators.metrics import cumulative_gains
 from holdfast.problem import Problem
-from holdfast.sources.local import small_table
 from tests.support import column
 
 PROBLEM = Problem("id", "left", categories=("plan",), measures=("idle", "noise", "flat"))

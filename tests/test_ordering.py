@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.functions.tables import small_table
 from holdfast.operators.joins import fits_broadcast, lookup
 from holdfast.operators.ordering import number_rows, running_totals
 from holdfast.operators.quantiles import QUARTILES, exact_quantiles, grouped_quantiles, order_statistics
-from holdfast.sources.local import small_table
 from tests.support import plan_of
 
 pytestmark = pytest.mark.usefixtures("many_slices")

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.functions.csv import split_fields
+from holdfast.functions.tables import small_table
 from holdfast.functions.text import clean_words, tokens
 from holdfast.operators.text import with_full_forms
-from holdfast.sources.local import small_table
 from tests.support import column
 
 FRAGMENTS = [*"aÉ'’ \t\n\xa0 ́_.7½𝐚😠İΣ", "can't", "CAN’T", "gonna", "www.", "HTTP://", "https:/"]

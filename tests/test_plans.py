@@ -13,6 +13,7 @@ from tests.support import plan_of
     [
         "train_test_split",
         "cv_folds",
+        "class_weights",
         "impute_median_mode",
         "cap_outliers",
         "scale_min_max",

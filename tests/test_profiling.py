@@ -9,13 +9,13 @@ import pytest
 
 from holdfast.bank import CUSTOMER_TYPES, MEASURES, read_customers
 from holdfast.functions.distributions import chi_square_tail, f_tail, two_sided_t_tail
+from holdfast.functions.tables import small_table
 from holdfast.operators.contingency import complete_table
 from holdfast.operators.correlation import redundancies
 from holdfast.operators.metrics import class_report
 from holdfast.operators.significance import anova_tests, chi_square_tests, welch_tests
 from holdfast.operators.summary import describe_by
 from holdfast.plans import exploration, exploration_sql, features
-from holdfast.sources.local import small_table
 from tests.support import ask_duckdb, assert_same_rows, stored
 
 

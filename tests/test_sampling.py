@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.bank import CUSTOMER_TYPES
+from holdfast.functions.tables import small_table
 from holdfast.operators import rebalancing, splitting
 from holdfast.operators.splitting import RandomOrder, exact_split, stable_split, stratified_folds
 from holdfast.plans import sampling
-from holdfast.sources.local import small_table
 from tests.support import column, plan_of, stored
 
 

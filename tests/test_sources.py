@@ -8,12 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdfast.bank import read_table
+from holdfast.functions.tables import small_table
 from holdfast.plans import ingest
 from holdfast.sources.csv_export import REJECTIONS
 from holdfast.sources.csv_files import read_csv, read_lines
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.local import small_table
-from holdfast.sources.storage import Workspace, shared_folder
+from holdfast.storage.scratch import shared_folder
+from holdfast.storage.workspace import Workspace
 from tests.awkward_tables import HEADER, csv_line
 from tests.support import assert_same_rows, column, plan_of
 

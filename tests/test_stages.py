@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from holdfast.bank import MEASURES
+from holdfast.functions.tables import small_table
 from holdfast.ml.components import Components
 from holdfast.ml.encoding import LabelEncoder
 from holdfast.ml.imputation import MeanImputer, MedianImputer, ModeImputer
@@ -14,7 +15,6 @@ from holdfast.ml.scaling import FillingStandardiser, QuartileScaler, RangeScaler
 from holdfast.ml.skew import SkewReducer
 from holdfast.plans import features, preparation, sampling
 from holdfast.problem import Problem
-from holdfast.sources.local import small_table
 from tests.support import assert_same_rows, column, stored, write_tables
 
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from holdfast.bank import schema_of
 from holdfast.plans import ingest, streams, streams_sql
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 from holdfast.streaming.feeds import catch_up, first_deliveries, read_feed
 from holdfast.streaming.sinks import AppendedRows, ExportIngest
 from tests import awkward_tables

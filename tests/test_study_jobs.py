@@ -7,7 +7,7 @@ import pytest
 from holdfast.bank import CHURN, read_requests
 from holdfast.ml.training import TrainedModel
 from holdfast.plans import scoring, scoring_sql, streams, study, study_sql
-from holdfast.sources.storage import Workspace
+from holdfast.storage.workspace import Workspace
 from tests.support import ask_duckdb, assert_same_rows, write_rows
 
 pytestmark = pytest.mark.slow

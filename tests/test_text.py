@@ -6,12 +6,12 @@ import re
 import pytest
 
 from holdfast.bank import read_table
+from holdfast.functions.tables import small_table
 from holdfast.ml.word_model import WordModel
 from holdfast.operators import text
 from holdfast.operators.rephrasing import in_plain_words
 from holdfast.plans import feedback, feedback_sql
 from holdfast.plans.shared_sql import SPLIT
-from holdfast.sources.local import small_table
 from tests.support import ask_duckdb, assert_same_rows, column, roc_auc, stored
 
 
