@@ -5,8 +5,6 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
 from holdfast.catalog import JOB_MODULES, JOBS
 from holdfast.ml.study import score_csv, study_csv
 from holdfast.plans.ingest import import_delivery
@@ -23,8 +21,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job on the bank's tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--data", required=True, help="folder that holds the tables")
-    run.add_argument("--output", help="folder for the table 'result' and whatever else the job stores")
-    run.add_argument("--model", help="saved model, for the jobs that score with one")
+    run.add_argument("--output", dest="output_dir", help="folder for the jobs that store tables or models")
+    run.add_argument("--model", dest="model_dir", help="saved model, for the jobs that score with one")
+    run.add_argument("--result", help="new folder for the returned rows, which are otherwise shown")
 
     delivery = commands.add_parser("import-csv", help="append delivered CSV files to the table bank_csv")
     delivery.add_argument("files", help="a file, a folder or a glob")
@@ -54,15 +53,12 @@ def _list_jobs() -> None:
             print(f"  {name:<27}{inspect.getdoc(JOBS[name]).splitlines()[0]}")
 
 
-def _accepts(job: str, parameter: str) -> bool:
-    return parameter in inspect.signature(JOBS[job]).parameters
-
-
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    folders = {"output_dir": options.output, "model_dir": options.model}
-    accepted = {name: folder for name, folder in folders.items() if _accepts(options.job, name)}
-    result = JOBS[options.job](spark, options.data, **accepted)
-    return Workspace(spark, options.output).write("result", result) if options.output else result
+def _job_folders(parser: argparse.ArgumentParser, options: argparse.Namespace) -> dict[str, str]:
+    """The folders given for a job. One that the job would ignore is an error."""
+    given = {name: folder for name in ("output_dir", "model_dir") if (folder := getattr(options, name))}
+    for name in given.keys() - inspect.signature(JOBS[options.job]).parameters:
+        parser.error(f"{options.job} takes no --{name.removesuffix('_dir')}")
+    return given
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -71,14 +67,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         _list_jobs()
         return
-    if options.command == "run" and options.model and not _accepts(options.job, "model_dir"):
-        parser.error(f"{options.job} does not take a saved model")
+    folders = _job_folders(parser, options) if options.command == "run" else {}
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     spark = build_session(options.master)
     if options.command == "run":
-        _run_job(spark, options).show()
+        result = JOBS[options.job](spark, options.data, **folders)
+        if options.result:
+            result.write.parquet(options.result)
+        else:
+            result.show()
     elif options.command == "import-csv":
         import_delivery(spark, options.files, options.data)
     elif options.command == "score":

@@ -67,12 +67,13 @@ class Workspace:
         action()
         self._mark(f"_finished/{stage}")
 
-    def bind_to(self, source: DataFrame) -> None:
-        """Tie the workspace to the files of ``source``, so that a restart never mixes in stages of other input."""
-        files = source.select(F.xxhash64("_metadata.file_path", "_metadata.file_size").alias("file")).distinct()
+    def bind_to(self, source: DataFrame, *settings: object) -> None:
+        """Tie the workspace to the files of ``source`` and to ``settings``, so that a restart cannot mix two runs."""
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", F.lit(repr(settings)))
+        files = source.select(file.alias("file")).distinct()
         (fingerprint,) = files.agg(F.hex(F.zeroifnull(F.bit_xor("file")))).first()
         if self.folder("_input").entries() not in ([], [fingerprint]):
-            raise ValueError(f"{self.root} holds a run on other input files; choose a new output folder")
+            raise ValueError(f"{self.root} holds a run on other input or settings; choose a new output folder")
         self._mark(f"_input/{fingerprint}")
 
     def exists(self, name: str) -> bool:

@@ -27,7 +27,9 @@ _STATE_SETTINGS = {
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """Stream every file that appears in ``folder``. By default Spark would skip those dated a week before the last."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(folder)
 
 
 def replay(path: str, schema: str, workspace: Workspace, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -18,8 +18,8 @@ def test_every_job_is_listed(capsys):
 
 
 def test_a_job_stores_its_tables_and_its_result(spark, small_dir, tmp_path):
-    cli.main(["run", "scale_fit", "--data", small_dir, "--output", str(tmp_path)])
-    assert stored(spark, tmp_path, "result").count() == 10
+    cli.main(["run", "scale_fit", "--data", small_dir, "--output", str(tmp_path), "--result", str(tmp_path / "rows")])
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 10
     assert not stored(spark, tmp_path, "standardised").isEmpty()
 
 

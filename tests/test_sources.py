@@ -96,6 +96,8 @@ def test_a_workspace_refuses_other_input(spark, small_dir, usual_dir, tmp_path):
     workspace.bind_to(read_table(spark, small_dir, "bank_csv"))
     with pytest.raises(ValueError, match="other input"):
         workspace.bind_to(read_table(spark, usual_dir, "bank_csv"))
+    with pytest.raises(ValueError, match="or settings"):
+        workspace.bind_to(read_table(spark, small_dir, "bank_csv"), "another label")
 
 
 def test_a_write_replaces_a_table_only_if_it_succeeds_and_deletes_nothing(spark, tmp_path):

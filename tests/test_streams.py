@@ -1,5 +1,6 @@
 """Streams reach the batch result despite restarts, crashes, late files and redeliveries."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -38,6 +39,7 @@ def test_a_stream_resumes_after_a_crash_and_ignores_copies(spark, awkward_dir, t
         job(spark, str(tmp_path), output)
 
     write_rows(feed / "late.parquet", table, rows[1::2])
+    os.utime(feed / "late.parquet", (1e9, 1e9))
     write_rows(feed / "first again.parquet", table, rows[::2])
     assert_same_rows(job(spark, str(tmp_path), output).toArrow(), ask_duckdb(sql, awkward_dir))
 
