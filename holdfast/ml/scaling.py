@@ -20,9 +20,11 @@ class ScalerModel(ColumnModel):
 
 
 class FillingScalerModel(ScalerModel):
-    """Missing values take the centre, so they come out as exactly 0."""
+    """Missing values take the centre, so they come out as exactly 0. So does a column whose variance overflows."""
 
     def rewrite(self, value: str, **figures: float) -> str:
+        if not all(map(math.isfinite, figures.values())):
+            return double_sql(0)
         return f"coalesce({super().rewrite(value, **figures)}, 0)"
 
 

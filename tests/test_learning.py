@@ -84,6 +84,15 @@ def test_a_table_with_one_class_is_trainable(rows, label):
         assert set(column(training.fit(classifier).score(rows, ["id"], "p"), "prediction")) == {label}
 
 
+def test_a_huge_vocabulary_and_an_overflowing_measure_do_not_stop_a_model(rows, tmp_path):
+    extreme = F.when(F.col("id") % 2 == 0, 1.7e308).otherwise(-1e300)
+    odd = rows.withColumns({"plan": F.col("id").cast("string"), "noise": extreme})
+    TrainingSet(odd, PROBLEM).fit(Logistic()).save(str(tmp_path / "model"))
+    scores = TrainedModel.load(str(tmp_path / "model")).score(odd, ["left"], "p").toPandas()
+    assert len(scores) == 600
+    assert (scores.prediction == scores.left).mean() > 0.85
+
+
 def test_training_needs_rows(rows):
     with pytest.raises(ValueError, match="no labelled rows"):
         TrainingSet(rows.limit(0), PROBLEM)
