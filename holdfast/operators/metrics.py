@@ -67,7 +67,7 @@ def class_report(rows: DataFrame, actual: str, predicted: str, classes: Sequence
         F.struct(F.lit(kind).alias("row_kind"), *[average(name).alias(name) for name in SCORES], total.alias("support"))
         for kind, average in averages.items()
     ]
-    overall = per_class.agg(F.array(*summaries).alias("rows")).select(F.inline("rows"), F.lit("").alias("label"))
+    overall = per_class.agg(F.array(*summaries).alias("rows")).select(F.inline_outer("rows"), F.lit("").alias("label"))
     return per_class.select(F.lit("class").alias("row_kind"), "label", *SCORES, "support").unionByName(overall)
 
 

@@ -36,7 +36,7 @@ def aggregate_each(rows: DataFrame, columns: Sequence[str], label: str, aggregat
     The result has a row for each column, with its name in ``label``, even if there are no input rows.
     """
     per_column = ", ".join(f"struct({aggregates(name)})" for name in columns)
-    exploded = rows.selectExpr(f"array({per_column}) AS figures").select(F.posexplode("figures"))
+    exploded = rows.selectExpr(f"array({per_column}) AS figures").select(F.posexplode_outer("figures"))
     return exploded.select(name_at(columns, "pos").alias(label), "col.*")
 
 

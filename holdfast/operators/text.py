@@ -32,7 +32,7 @@ def with_replacements(
         entries = map_of({row.entry: row.replacement for row in head}, "string", "string")
         return rows.withColumn("replacements", F.transform("pieces", lambda piece: entries[spelling(piece)]))
 
-    pieces = rows.select(key, F.posexplode("pieces").alias("index", "entry"))
+    pieces = rows.select(key, F.posexplode_outer("pieces").alias("index", "entry"))
     hits = (
         lookup(pieces.withColumn("entry", spelling(F.col("entry"))), dictionary, "entry", "inner")
         .groupBy(key)

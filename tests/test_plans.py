@@ -33,6 +33,11 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "LessThanOrEqual(risk_score,1.0)" in plan
 
 
+def test_each_value_is_binned_once(spark, small_dir):
+    varying_measures = 9
+    assert plan_of(JOBS["measure_histogram"](spark, small_dir)).count("least(") == varying_measures
+
+
 def test_top_values_are_cut_in_each_task_and_share_one_scan(spark, small_dir):
     result = JOBS["unique_values"](spark, small_dir)
     result.collect()
