@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.literals import quoted
 from holdfast.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.001
+HOT_KEY_ROWS = 100
+SALTS_PER_PARTITION = 4
+STREAM_SALTS = 16
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -20,23 +24,55 @@ def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left", limit: int = BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    limit: int = BROADCAST_BYTES,
+    row_key: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per ``key``.
 
-    A table of at most ``limit`` bytes is broadcast. A larger one is shuffled, and the keys that hold more than
-    ``HOT_KEY_SHARE`` of the rows are salted over all partitions, so that no task receives a whole hot key.
+    A table of at most ``limit`` bytes is broadcast. A larger one goes through ``salted_join``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table, limit):
         return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, row_key)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", row_key: Sequence[str] = ()
+) -> DataFrame:
+    """Shuffle ``rows`` to a ``table`` with one row per key, so that no task receives a whole hot key.
+
+    Keys with more than ``HOT_KEY_SHARE`` of the rows, and more than ``HOT_KEY_ROWS``, are salted over all partitions.
+    A stream cannot be asked for its hot keys, so each of its keys is salted ``STREAM_SALTS`` ways.
+
+    The salt comes from ``row_key``, the columns that tell any two rows apart. Without one it comes from all columns
+    and the partition that a row arrives in, so that equal rows stay as spread out as they were. Neither depends on
+    the order of the rows, which a retried task need not repeat.
+    """
     if rows.isStreaming:
-        return rows.join(table, keys, how)
+        is_hot, salts = F.lit(True), STREAM_SALTS
+    else:
+        digest = f"xxhash64({', '.join(map(quoted, keys))})"
+        is_hot = _is_among(digest, _hot_digests(rows.selectExpr(f"{digest} AS digest")))
+        salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
-    digest = F.xxhash64(*keys)
-    (frequent,) = rows.select(digest.alias("digest")).freqItems(["digest"], HOT_KEY_SHARE).first()
-    is_hot = digest.isin(frequent)
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
+    identity = F.xxhash64(*row_key) if row_key else F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id())
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(identity, F.lit(salts)).cast("int")).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_digests(digests: DataFrame) -> list[int]:
+    """A sketch proposes the frequent values of ``digest``; counting them spares copying the table for false alarms."""
+    (proposed,) = digests.freqItems(["digest"], HOT_KEY_SHARE).first()
+    counts = digests.groupBy(F.when(_is_among("digest", proposed), F.col("digest")).alias("proposal")).count().collect()
+    least = max(HOT_KEY_ROWS, HOT_KEY_SHARE * sum(count for _, count in counts))
+    return [digest for digest, count in counts if digest is not None and count > least]
+
+
+def _is_among(expression: str, values: Sequence[int]) -> Column:
+    return F.expr(f"{expression} IN ({', '.join(map(str, values))})" if values else "false")

@@ -95,13 +95,13 @@ def preprocess_feedback(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def feedback_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict churn from the words in all of a customer's messages, and score the test customers who have written."""
-    messages = _messages(spark, data_dir).select("customer_id", "body").dropna()
+    messages = _messages(spark, data_dir).select(KEY, "customer_id", "body").dropna()
     customers = split_customers(spark, data_dir).select("customer_id", "churn", "subset")
     message_counts = messages.groupBy("customer_id").agg(F.count("*").alias("message_count"))
     writers = materialize(customers.join(message_counts, "customer_id"))
 
-    labelled = lookup(spread(messages), writers.drop("message_count"), "customer_id", "inner")
-    words = materialize(labelled.withColumn("token", F.explode(tokens("body"))).drop("body").distinct())
+    labelled = lookup(spread(messages), writers.drop("message_count"), "customer_id", "inner", row_key=[KEY])
+    words = materialize(labelled.withColumn("token", F.explode(tokens("body"))).drop(KEY, "body").distinct())
     (train_writers, test_writers), (train_words, test_words) = subsets(writers), subsets(words)
     scored = WordModel.fit(train_writers, train_words, "churn").score(
         test_writers, test_words, "customer_id", CHURN.probability

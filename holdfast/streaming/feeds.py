@@ -50,12 +50,8 @@ def replay(path: str, schema: str, workspace: Workspace, batches: int = REPLAY_B
     return read_feed(spark, path, schema, files_per_batch)
 
 
-def first_deliveries(feed: DataFrame, key: str, horizon: tuple[str, str] | None = None) -> DataFrame:
-    """Pass on each ``key`` once, however often it is delivered.
-
-    By default every key is remembered for good, so that a copy is recognised however late it comes. A ``horizon``,
-    such as ("received_at", "30 days"), bounds that memory; rows that fall further behind are then dropped.
-    """
+def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
+    """Pass on each ``key`` once. Every key is remembered for good, so a copy is recognised however late it comes."""
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,12 +59,7 @@ def first_deliveries(feed: DataFrame, key: str, horizon: tuple[str, str] | None
             yield batch.take(firsts)
 
     # Streaming deduplication has no partial step: unthinned, a flood of copies of one row would land on one task.
-    thinned = feed.mapInArrow(thin, feed.schema)
-    if horizon is None:
-        return thinned.dropDuplicates([key])
-    time, delay = horizon
-    timed = thinned.withColumn("_time", thinned[time].cast("timestamp")).withWatermark("_time", delay)
-    return timed.dropDuplicatesWithinWatermark([key]).drop("_time")
+    return feed.mapInArrow(thin, feed.schema).dropDuplicates([key])
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

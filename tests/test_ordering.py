@@ -55,16 +55,19 @@ def test_order_statistics_zoom_in_on_any_distribution(spark):
     assert found == {name: (3000, dict(zip(ranks, np.sort(values)[ranks]))) for name, values in columns.items()}
 
 
-def test_grouped_quantiles_with_a_hot_group_in_a_single_bin(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_grouped_quantiles_with_a_hot_group_in_a_single_bin(spark, broadcast_bytes):
     chance = np.random.default_rng(3)
     groups = {
         "hot": 1e9 + chance.random(2000),
         "signed": chance.integers(-3, 4, 101).astype(float),
+        "tied": np.full(1500, 30.0),
         "pair": np.array([-5.0, 1e6]),
         "single": np.array([0.0]),
     }
     rows = itertools.chain(*[[(name, value) for value in values] for name, values in groups.items()])
-    found = grouped_quantiles(small_table(spark, rows, "name string, value double"), ["name"], QUARTILES).collect()
+    values = small_table(spark, rows, "name string, value double")
+    found = grouped_quantiles(values, ["name"], QUARTILES, broadcast_bytes).collect()
     assert len(found) == len(groups)
     for name, *quantiles in found:
         assert quantiles == pytest.approx(np.quantile(groups[name], list(QUARTILES.values())), rel=1e-15)
@@ -90,3 +93,16 @@ def test_salted_lookup_spreads_a_hot_key_over_the_tasks(spark):
     rows = spark.range(8000).withColumn("key", F.lit(1).cast("bigint") + F.col("id") % 2)
     joined = lookup(rows, spark.range(100).toDF("key").hint("merge"), "key", limit=0)
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
+
+
+def test_salted_lookup_spreads_hot_rows_that_are_equal_in_every_column(spark):
+    rows = spark.range(80_000, numPartitions=32).select(F.lit(1).cast("bigint").alias("key"))
+    joined = lookup(rows, spark.range(100).toDF("key").hint("merge"), "key", limit=0)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 80_000 and max(sizes) <= 25_000
+
+
+def test_a_row_key_spreads_a_hot_key_that_arrives_in_one_partition(spark):
+    rows = spark.range(80_000, numPartitions=1).withColumn("key", F.lit(1).cast("bigint"))
+    joined = lookup(rows, spark.range(100).toDF("key").hint("merge"), "key", limit=0, row_key=["id"])
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 25_000

@@ -5,8 +5,10 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from holdfast.bank import schema_of
+from holdfast.operators.joins import lookup
 from holdfast.plans import ingest, streams, streams_sql
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.storage.workspace import Workspace
@@ -62,13 +64,25 @@ def test_a_bad_line_delivered_twice_is_quarantined_once(spark, awkward_dir, tmp_
     assert_same_rows(sink.quarantine.read().toArrow(), in_one_batch.toArrow())
 
 
-def test_a_horizon_drops_copies_and_rows_that_fall_behind_it(spark, tmp_path):
+def test_copies_are_dropped_and_late_first_deliveries_are_kept(spark, tmp_path):
     deliveries = [[(1, 1), (2, 20)], [(2, 20), (3, 19)], [(1, 1), (4, 2), (5, 21)]]
     for number, delivery in enumerate(deliveries):
         rows = [{"review_id": key, "received_at": datetime(2024, 1, day)} for key, day in delivery]
         write_rows(tmp_path / "feed" / f"{number}.parquet", "risk_reviews", rows)
         feed = read_feed(spark, str(tmp_path / "feed"), schema_of("risk_reviews"))
-        firsts = first_deliveries(feed, "review_id", horizon=("received_at", "5 days"))
+        firsts = first_deliveries(feed, "review_id")
         sink = AppendedRows(firsts, Workspace(spark, str(tmp_path / "out")), "reviews")
         catch_up(spark, sink.writer)
-    assert column(sink.read(), "review_id", "review_id") == [1, 2, 3, 5]
+    assert column(sink.read(), "review_id", "review_id") == [1, 2, 3, 4, 5]
+
+
+def test_a_stream_joined_to_a_large_table_spreads_its_hot_key(spark, tmp_path, many_slices):
+    rows = [{"review_id": number, "customer_id": 7} for number in range(4000)]
+    write_rows(tmp_path / "feed" / "0.parquet", "risk_reviews", rows)
+    feed = read_feed(spark, str(tmp_path / "feed"), schema_of("risk_reviews"))
+    table = spark.range(100).selectExpr("id AS customer_id", "-id AS found").hint("merge")
+    joined = lookup(feed, table, "customer_id", limit=0).withColumn("task", F.spark_partition_id())
+    sink = AppendedRows(joined, Workspace(spark, str(tmp_path / "out")), "reviews")
+    catch_up(spark, sink.writer)
+    assert column(sink.read(), "found", "review_id") == [-7] * 4000
+    assert sink.read().groupBy("task").count().agg(F.max("count")).first()[0] < 1500
