@@ -80,10 +80,11 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that each whole text is toxic. A null or empty text gets that of a text without terms."""
-        shared = share(SparkSession.active(), self)
+        shared = share(SparkSession.active(), (self.terms, self.machine))
 
         def probabilities(texts: pa.Array) -> np.ndarray:
-            return shared.value.machine.probabilities(shared.value.terms.features(texts))
+            terms, machine = shared.value
+            return machine.probabilities(terms.features(texts))
 
         return map_texts(text, probabilities, pa.float64())
 
