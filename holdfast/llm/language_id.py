@@ -9,7 +9,6 @@ import math
 from collections import defaultdict
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -24,19 +23,22 @@ UNDETERMINED = "und"
 SAMPLE_DOCS = 256
 EXCERPT_CHARS = 1024
 DICTIONARY_BYTES = 96 * 2**10
-MIN_MARGIN = 0.02
+MIN_MARGIN = 0.03
 MAX_LANGUAGES = 500
 
 # A long text soon becomes its own best dictionary, so it is compressed in pieces that know nothing of each other.
 _PIECE_BYTES = 4096
-_QUICK_LEVEL, _THOROUGH_LEVEL = 3, 19
-# Below this lead in bytes or in share, the quick compressor's verdict is checked by the thorough one.
-_CLEAR_BYTES, _CLEAR_MARGIN = 24, 0.05
+# zstandard stores a piece as it is unless compressing pays, which would make all dictionaries tie on short texts.
+_PADDING = bytes(64)
+# The margin at which the score reaches 1 - 1/e. Prose in a learned language leads by about 0.2.
+_SCORE_SCALE = 0.05
 _PREDICTION = pa.struct({"lang": pa.string(), "margin": pa.float64(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
+    """The dictionary of each language, the most common language first."""
+
     dictionaries: dict[str, bytes]
 
     @classmethod
@@ -58,13 +60,14 @@ class LanguageIdentifier:
         excerpts = _sample_excerpts(labelled, counts, sample_docs).toArrow().sort_by("turn")
         for lang, excerpt in zip(excerpts["lang"].to_pylist(), _normalised(excerpts["excerpt"].combine_chunks())):
             samples[lang].append(excerpt)
-        return cls({lang: b"".join(samples[lang])[:dictionary_bytes] for lang in sorted(samples)})
+        languages = sorted(samples, key=lambda lang: (-counts[lang], lang))
+        return cls({lang: b"".join(samples[lang])[:dictionary_bytes] for lang in languages})
 
     def predict(self, text: Column | str, min_margin: float = MIN_MARGIN) -> Column:
         """A struct for each whole text: ``lang``, ``margin``, ``score`` and ``rejected``.
 
-        ``lang`` compresses the text best; ties go to the first by name. ``margin`` is the share of bytes that it
-        saves against the runner-up, which may be compression without a dictionary. ``score`` maps the margin to a
+        ``lang`` compresses the text best; ties go to the more common language. ``margin`` is the share of bytes that
+        it saves against the runner-up, which may be compression without a dictionary. ``score`` maps the margin to a
         confidence from 0 to 1, and the text is ``rejected`` if the margin is below ``min_margin``.
 
         A text that is null or has no letter is 'und' and rejected. If no language was learned, other texts are 'und'
@@ -74,15 +77,13 @@ class LanguageIdentifier:
 
         def identify(texts: pa.Array) -> list[dict]:
             languages = list(shared.value)
-            quick, thorough = (_Contest([*shared.value.values(), b""], n) for n in (_QUICK_LEVEL, _THOROUGH_LEVEL))
+            compressors = [_compressor(content) for content in [*shared.value.values(), b""]]
 
             def verdict(content: bytes, has_letter: bool) -> dict:
                 if not has_letter or not languages:
                     return {"lang": UNDETERMINED, "margin": 0.0, "score": 0.0, "rejected": not has_letter}
-                winner, lead, margin = quick.decide(content)
-                if lead < _CLEAR_BYTES or margin < _CLEAR_MARGIN:
-                    winner, lead, margin = thorough.decide(content)
-                score = -math.expm1(-margin / _CLEAR_MARGIN)
+                winner, margin = _contest(content, compressors)
+                score = -math.expm1(-margin / _SCORE_SCALE)
                 return {"lang": languages[winner], "margin": margin, "score": score, "rejected": margin < min_margin}
 
             return list(map(verdict, _normalised(texts), pc.match_substring_regex(texts, r"\pL").to_pylist()))
@@ -90,43 +91,40 @@ class LanguageIdentifier:
         return map_texts(text, identify, _PREDICTION)
 
 
-class _Contest:
-    """One compressor for each dictionary. The last only sets a mark for the others to beat."""
-
-    def __init__(self, dictionaries: list[bytes], level: int) -> None:
-        self._dictionaries, self._level = dictionaries, level
-        self._compressors: list[zstandard.ZstdCompressor] = []
-
-    def decide(self, content: bytes) -> tuple[int, int, float]:
-        """The best dictionary, and its lead over the next: in bytes, and as a share of the runner-up's size."""
-        if not self._compressors:
-            self._compressors = [self._compressor(dictionary) for dictionary in self._dictionaries]
-        pieces = [content[start : start + _PIECE_BYTES] for start in range(0, len(content), _PIECE_BYTES)]
-        sizes = [sum(len(compressor.compress(piece)) for piece in pieces) for compressor in self._compressors]
-        winner = int(np.argmin(sizes[:-1]))
-        smallest = sizes.pop(winner)
-        lead = max(0, min(sizes) - smallest)
-        return winner, lead, lead / min(sizes)
-
-    def _compressor(self, content: bytes) -> zstandard.ZstdCompressor:
-        # All contestants get the same settings, and frames without optional headers.
-        settings = zstandard.ZstdCompressionParameters.from_level(
-            self._level,
-            source_size=_PIECE_BYTES,
-            dict_size=max(map(len, self._dictionaries)),
-            format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-            write_content_size=False,
-        )
-        if not content:
-            return zstandard.ZstdCompressor(compression_params=settings)
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(compression_params=settings)
-        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that takes every match of four bytes. The optimal parsers pass over them in short texts."""
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY,
+        min_match=4,
+        search_log=3,
+        hash_log=17,
+        chain_log=16,
+        window_log=(len(dictionary) + 2 * _PIECE_BYTES).bit_length(),
+        write_content_size=False,
+    )
+    if not dictionary:
+        return zstandard.ZstdCompressor(compression_params=settings)
+    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
+
+
+def _contest(content: bytes, compressors: list[zstandard.ZstdCompressor]) -> tuple[int, float]:
+    """The best compressor and its margin. The last one cannot win; it sets a mark for the others to beat."""
+    pieces = [content[start : start + _PIECE_BYTES] + _PADDING for start in range(0, len(content), _PIECE_BYTES)]
+    sizes = [
+        sum(len(compressor.compress(piece)) for piece in pieces) - len(pieces) * len(compressor.compress(_PADDING))
+        for compressor in compressors
+    ]
+    winner = sizes.index(min(sizes[:-1]))
+    smallest = sizes.pop(winner)
+    return winner, min(max(1 - smallest / max(min(sizes), 1), 0.0), 1.0)
 
 
 def _normalised(texts: pa.Array) -> list[bytes]:
-    """Lower-case words between single spaces. Case, digits and punctuation say little about the language."""
-    return [b" ".join([b"", *text.translate(LETTER_BYTES).split(), b""]) for text in encoded(pc.utf8_lower(texts))]
+    """Each text's distinct lower-case words. Case, digits, punctuation and repeats say little about the language."""
+    words = (text.translate(LETTER_BYTES).split() for text in encoded(pc.utf8_lower(texts)))
+    return [b" ".join([b"", *dict.fromkeys(own), b""]) for own in words]
 
 
 def _sample_excerpts(labelled: DataFrame, counts: dict[str, int], sample_docs: int) -> DataFrame:

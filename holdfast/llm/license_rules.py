@@ -64,9 +64,9 @@ _WORDINGS = (
     ("hpnd", "fee", "this software and its documentation for any purpose and without fee is hereby granted"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
-    ("bsd", "redistributions", "redistributions (?:of source code must retain|in binary form must reproduce) the above"),
+    ("bsd", "redistributions", "redistributions (?:of source code must retain|in binary form must reproduce)"),
     ("bsd-3-clause", "endorse", f"neither the names? of {_gap(16)}may be used to endorse or promote products"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display"),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
     ("bsd-3-clause-clear", "patent", "no express or implied licen[sc]es to any party s patent rights are granted"),
     ("apache-2.0", "apache", f"licensed under the apache {LICENSE} {V}2 0"),
     ("apache-2.0", "apache", "licensed to the apache software foundation (?:asf )?under one or more contributor"),
@@ -87,7 +87,7 @@ _WORDINGS = (
     ("cc0-1.0", "dedicated", "dedicated all copyright and related and neighbou?ring rights"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("zlib", "altered", "altered source versions must be plainly marked as such"),
-    ("bsl-1.0", "organization", "granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsl-1.0", "organization", "to any person or organization obtaining a copy of the software"),
     ("ncsa", "deal", "to deal with the software without restriction"),
     ("ofl", "font", "free of charge to any person obtaining a copy of the font software"),
     ("json", "evil", "the software shall be used for good not evil"),
@@ -98,13 +98,13 @@ _WORDINGS = (
     ("unicode", "unicode", "to any person obtaining a copy of the unicode data files"),
     ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
     ("fsful", "unlimited", "the free software foundation gives unlimited permission to copy"),
-    ("artistic-1.0-perl", "perl", "under the same terms as (?:the )?perl (?:5 )?(?:programming language system )?itself"),
+    ("artistic-1.0-perl", "perl", f"under the same terms as (?:the )?perl {_gap(4)}itself"),
     ("ruby", "ruby", f"under the same (?:terms|{LICENSE}) as ruby"),
     ("lppl", "lppl", "this work has the lppl maintenance status"),
     ("commons-clause", "sell", f"the {LICENSE} does not grant to you the right to sell the software"),
     ("elastic-2.0", "hosted", "you may not provide the software to third parties as a hosted or managed service"),
     ("ogl-uk", "sector", "contains public sector information licen[sc]ed under"),
-    ("proprietary", "copying", "unauthori[sz]ed copying of this (?:file|software) via any medium is strictly prohibited"),
+    ("proprietary", "copying", f"unauthori[sz]ed copying of this {_gap(6)}is strictly prohibited"),
     ("proprietary", "reproduced", "no part of this (?:publication|book|work|document|website) may be reproduced"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
 )
@@ -302,7 +302,7 @@ _HINTS = (
     ("research-only", "only", "for (?:academic|research|educational) (?:use|purposes) only"),
     ("personal-use-only", "personal", "for (?:your )?personal use only"),
     ("no-redistribution", "redistribute redistributed", "do not redistribute|(?:may|must) not be redistributed"),
-    ("no-ai-training", "train training", "not be used (?:to train|for training) (?:ai|machine learning|language models)"),
+    ("no-ai-training", "train training", "not be used (?:to train|for training) (?:ai|machine learning|llms?)"),
     ("dual-license", "dual", f"dual {LICENSE}d?"),
     ("see-license-file", "see", f"see (?:the )?(?:accompanying )?(?:file )?(?:{LICENSE}|copying) (?:file|txt|md|for)"),
 )
@@ -317,7 +317,12 @@ _GNU_LICENSES = (
 
 # The Creative Commons licenses: each combination of terms, how the terms are written out, and the versions.
 _CC_COMBINATIONS = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
-_CC_TERMS = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:s|atives|ative works)"}
+_CC_TERMS = {
+    "by": "attribution",
+    "nc": "non ?commercial",
+    "sa": "share ?alike",
+    "nd": "no ?deriv(?:s|atives|ative works)",
+}
 _CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 
