@@ -67,8 +67,8 @@ class LanguageIdentifier:
         """A struct for each whole text: ``lang``, ``margin``, ``score`` and ``rejected``.
 
         ``lang`` compresses the text best; ties go to the more common language. ``margin`` is the share of bytes that
-        it saves against the runner-up, which may be compression without a dictionary. ``score`` maps the margin to a
-        confidence from 0 to 1, and the text is ``rejected`` if the margin is below ``min_margin``.
+        it saves against the runner-up; a lone language runs against compression without a dictionary. ``score`` maps
+        the margin to a confidence from 0 to 1, and the text is ``rejected`` if the margin is below ``min_margin``.
 
         A text that is null or has no letter is 'und' and rejected. If no language was learned, other texts are 'und'
         too, but there is no ground to reject them.
@@ -77,12 +77,12 @@ class LanguageIdentifier:
 
         def identify(texts: pa.Array) -> list[dict]:
             languages = list(shared.value)
-            compressors = [_compressor(content) for content in [*shared.value.values(), b""]]
+            compressors = [_compressor(content) for content in [*shared.value.values(), b""][: max(len(languages), 2)]]
 
             def verdict(content: bytes, has_letter: bool) -> dict:
                 if not has_letter or not languages:
                     return {"lang": UNDETERMINED, "margin": 0.0, "score": 0.0, "rejected": not has_letter}
-                winner, margin = _contest(content, compressors)
+                winner, margin = _contest(content, compressors, len(languages))
                 score = -math.expm1(-margin / _SCORE_SCALE)
                 return {"lang": languages[winner], "margin": margin, "score": score, "rejected": margin < min_margin}
 
@@ -109,14 +109,14 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
-def _contest(content: bytes, compressors: list[zstandard.ZstdCompressor]) -> tuple[int, float]:
-    """The best compressor and its margin. The last one cannot win; it sets a mark for the others to beat."""
+def _contest(content: bytes, compressors: list[zstandard.ZstdCompressor], languages: int) -> tuple[int, float]:
+    """The best of the first ``languages`` compressors, and its margin over the best of all others."""
     pieces = [content[start : start + _PIECE_BYTES] + _PADDING for start in range(0, len(content), _PIECE_BYTES)]
     sizes = [
         sum(len(compressor.compress(piece)) for piece in pieces) - len(pieces) * len(compressor.compress(_PADDING))
         for compressor in compressors
     ]
-    winner = sizes.index(min(sizes[:-1]))
+    winner = sizes.index(min(sizes[:languages]))
     smallest = sizes.pop(winner)
     return winner, min(max(1 - smallest / max(min(sizes), 1), 0.0), 1.0)
 
