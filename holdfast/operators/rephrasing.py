@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import map_of
@@ -14,10 +14,10 @@ TYPOGRAPHY = {"‘": "'", "’": "'", "“": '"', "”": '"', "–": "-", "—":
 
 CURRENCIES = {"$": "dollars", "€": "euros", "£": "pounds"}
 
-# Irregular contractions, chat spellings and wordy or formal phrases, with their plain wording.
+# Irregular contractions, chat spellings and wordy or formal phrases, with their plain wording. A phrase is listed only
+# if the swap is right wherever it stands: "purchase" is "buy" as a verb but not as a noun, and so it stays.
 PLAIN_WORDING = {
     "can't": "cannot",
-    "can not": "cannot",
     "won't": "will not",
     "shan't": "shall not",
     "let's": "let us",
@@ -32,29 +32,24 @@ PLAIN_WORDING = {
     "ive": "i have",
     "theyre": "they are",
     "youre": "you are",
-    "thats": "that is",
-    "theres": "there is",
-    "whats": "what is",
     "pls": "please",
     "thx": "thanks",
-    "thank you": "thanks",
     "asap": "quickly",
     "as soon as possible": "quickly",
-    "at once": "immediately",
     "right away": "immediately",
     "in order to": "to",
     "prior to": "before",
     "with regard to": "about",
-    "regarding": "about",
     "assistance": "help",
     "terminate": "close",
-    "purchase": "buy",
     "e-mail": "email",
     "costly": "expensive",
+    "a costly": "an expensive",
     "pricey": "expensive",
+    "a pricey": "an expensive",
     "courteous": "polite",
     "impolite": "rude",
-    "confusing": "unclear",
+    "an impolite": "a rude",
     "speedy": "quick",
     "tired of": "unhappy with",
     "fed up with": "unhappy with",
@@ -62,8 +57,35 @@ PLAIN_WORDING = {
 
 _START, _END = rf"(?<![{LETTERS}\p{{N}}])", rf"(?![{LETTERS}\p{{N}}])"
 _ENDINGS = {"n't": " not", "'ve": " have", "'ll": " will", "'re": " are", "'m": " am", "'d": " would", "'s": " is"}
-# After any other word, 's is more likely a possessive.
-_ENDING = rf"(?<=[{LETTERS}])(?:n't|'(?:ve|ll|re|m|d))|'s(?<=\b(?:it|he|she|that|there|here|what|who)'s)"
+# After any other word, 's is more likely a possessive. "Ain't" stays unless its subject tells what it stands for.
+_ENDING = rf"(?<=[{LETTERS}])(?:n't(?<!\bain't)|'(?:ve|ll|re|m|d))|'s(?<=\b(?:it|he|she|that|there|here|what|who)'s)"
+
+# Past participles that differ from their verb's base form, and words that may stand between one and its auxiliary.
+_IRREGULAR_PARTICIPLES = (
+    "been|begun|bought|broken|brought|caught|chosen|done|felt|forgotten|found|frozen|given|gone|got|gotten|had|heard|"
+    "held|kept|known|left|lent|lost|made|meant|met|paid|said|seen|sent|shown|sold|spent|spoken|stolen|taken|thought|"
+    "told|understood|withdrawn|won|written"
+)
+_PARTICIPLE = f"(?:{_IRREGULAR_PARTICIPLES}|agreed|used|[a-z]{{2,}}[a-df-z]ed)"
+_ADVERBS = "(?:(?:not|never|ever|already|always|also|just|now|still|all|[a-z]+ly) ){0,3}"
+# "It's closed" may be passive. "It's been" and "it's closed my account" cannot be.
+_PERFECT = (
+    "(?:been|got|gotten|had|become|come|happened|arrived|"
+    f"{_PARTICIPLE} (?:me|us|you|him|her|them|my|our|your|their|an?|the|[0-9]+|hours|days|weeks|months|ages))"
+)
+_SINGULAR = "(it|he|she|that|this|there|here|what|who)"
+_NEGATED = "(do|does|did|is|are|was|were|have|has|had|could|would|should)n't"
+# Contractions whose full form depends on the words around them. Each rule removes one apostrophe.
+_IN_CONTEXT = {
+    rf"\b{_SINGULAR}'s(?= {_ADVERBS}{_PERFECT}{_END})": "$1 has",
+    rf"'d(?<=[{LETTERS}]'d)(?= {_ADVERBS}(?:better|{_PARTICIPLE}){_END})": " had",
+    rf"\b(i|you|we|they) ain't(?= {_ADVERBS}(?:{_IRREGULAR_PARTICIPLES}){_END})": "$1 have not",
+    rf"\b{_SINGULAR} ain't(?= {_ADVERBS}{_PERFECT}{_END})": "$1 has not",
+    rf"\bi ain't{_END}": "i am not",
+    rf"\b(you|we|they|these|those) ain't{_END}": "$1 are not",
+    rf"\b{_SINGULAR} ain't{_END}": "$1 is not",
+    rf"(^|[.,;:!?] |\b(?:why|so|but|and|or) ){_NEGATED} (i|you|he|she|it|we|they|there)(?![{LETTERS}'])": "$1$2 $3 not",
+}
 _AMOUNT = r"([0-9]++(?:\.[0-9]++)?+)"
 _NOTATION = {
     rf"(?:https?://|www\.)[^{WHITE_SPACE}]*[^{WHITE_SPACE}.,;:!?)'\"]": "link",
@@ -72,6 +94,7 @@ _NOTATION = {
     r"&(?:amp;)?": " and ",
     r"([!?])[!?]++": "$1",
     f"{WHITE_SPACE}++": " ",
+    r"\b(that|there|what)s\b": "$1's",
 }
 
 
@@ -89,8 +112,24 @@ def in_plain_words(rows: DataFrame, key: str, text: str, wording: Mapping[str, s
     phrases = "|".join(map(re.escape, sorted(wording, key=len, reverse=True))) or "(?!)"
     pattern = f"(?:{_START}(?:{phrases})|{_ENDING}){_END}"
     replacements = map_of({**_ENDINGS, **wording}, "string", "string")
-    cut = rows.select(key, F.trim(plain).alias("plain")).select(
-        key, F.split("plain", pattern).alias("between"), matches(F.col("plain"), pattern).alias("found")
+    resolved = rows.select(key, F.trim(plain).alias("plain")).withColumn("full", _resolved(F.col("plain")))
+    cut = resolved.select(
+        key,
+        (_apostrophes("plain") - _apostrophes("full")).alias("resolved"),
+        F.split("full", pattern).alias("between"),
+        matches(F.col("full"), pattern).alias("found"),
     )
     rephrased = interleave("between", F.transform("found", lambda phrase: replacements[phrase]))
-    return cut.select(key, rephrased.alias("rephrased"), F.zeroifnull(F.array_size("found")).alias("reworded_count"))
+    reworded = F.zeroifnull(F.col("resolved") + F.array_size("found"))
+    return cut.select(key, rephrased.alias("rephrased"), reworded.alias("reworded_count"))
+
+
+def _resolved(plain: Column) -> Column:
+    full = plain
+    for pattern, replacement in _IN_CONTEXT.items():
+        full = F.regexp_replace(full, pattern, replacement)
+    return F.when(plain.contains("'"), full).otherwise(plain)
+
+
+def _apostrophes(text: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("'")))

@@ -32,7 +32,19 @@ REPHRASINGS = [
     ("You shouldn't've; my partner's card isnt ok", "you should not have; my partner's card is not ok", 3),
     ("Paid €1,204.50 &amp; $3 on the 4th?!!", "paid 1204.50 euros and 3 dollars on the 4th?", 0),
     ("See ref-42 (https://x.example/a?b=1&c=2).", "see ref-42 (link).", 0),
-    ("Reply as soon\nas possible, thank you", "reply quickly, thanks", 2),
+    ("Reply as soon\nas possible, thx", "reply quickly, thanks", 2),
+    ("It's been slow, thats been so, and it's closed", "it has been slow, that has been so, and it is closed", 3),
+    ("It's already charged me twice", "it has already charged me twice", 1),
+    ("I'd been waiting", "i had been waiting", 1),
+    ("We'd never asked; I'd need it; you'd better go", "we had never asked; i would need it; you had better go", 3),
+    ("It ain't right", "it is not right", 1),
+    ("I ain't happy, we ain't got it, fees ain't low", "i am not happy, we have not got it, fees ain't low", 2),
+    ("Why didn't you call? This isn't it", "why did you not call? this is not it", 2),
+    ("My purchase was declined", "my purchase was declined", 0),
+    ("I want to thank you for it", "i want to thank you for it", 0),
+    ("This is confusing me", "this is confusing me", 0),
+    ("Two fees at once", "two fees at once", 0),
+    ("A costly card and an impolite clerk", "an expensive card and a rude clerk", 2),
     ("scant, repurchase, 'd' and 口座", "scant, repurchase, 'd' and 口座", 0),
     ("won't " * 2000, " ".join(["will not"] * 2000), 2000),
 ]
@@ -49,7 +61,7 @@ def test_rephrasing_keeps_every_message_and_leaves_no_contraction_or_url(spark,
     before = column(read_table(spark, usual_dir, "customer_feedback"), "body", "feedback_id")
     after = column(feedback.rephrase_text(spark, usual_dir), "rephrased", "feedback_id")
     assert [body is None for body in after] == [body is None for body in before]
-    leftovers = re.compile(r"n't|'ll|’|https?:|[A-Z\t\n\xa0]|  ")
+    leftovers = re.compile(r"\b(is|would) been\b|\ba expensive|n't|'ll|’|https?:|[A-Z\t\n\xa0]|  ")
     assert not [body for body in after if body and leftovers.search(body)]
 
 
