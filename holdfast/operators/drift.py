@@ -1,8 +1,9 @@
 """How far new rows have moved from the rows that a model was trained on."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.binning import tile_limits, tile_of
@@ -18,21 +19,36 @@ def population_stability(
 ) -> DataFrame:
     """The population stability index of each measure, for each ``period`` of the ``unseen`` rows.
 
-    Both tables are counted in the exact tiles of the ``known`` values, plus one for missing values. The index sums
-    (new share - old share) * ln(new share / old share). Half a row is added to each tile, so that none is empty.
+    Both tables are counted in the exact tiles of the ``known`` values. Missing values, those below and above the
+    known range, and a value so common that it ends several tiles each get a cell of their own, so that a fall shows
+    as clearly as a rise. The index sums (new share - old share) * ln(new share / old share) over the cells in which
+    either table has rows. Half a row is added to each count, so that no share is 0.
     """
-    tile = tile_of(tile_limits(known, measures, tiles))
-
-    def shares(rows: DataFrame, by: list[str], name: str) -> DataFrame:
-        counts = melt(rows, measures, keep=by).groupBy(*by, "position", tile.alias("tile")).count()
-        total = F.sum("count") + _PSEUDO_COUNT * (tiles + 1)
-        sizes = [F.sum(F.when(F.col("tile") == number, F.col("count")).otherwise(0)) for number in range(tiles + 1)]
-        smoothed = F.array(*[(size + _PSEUDO_COUNT) / total for size in sizes])
-        return counts.groupBy(*by, "position").agg(F.sum("count").alias("row_count"), smoothed.alias(name))
-
-    both = shares(unseen, [period], "new").join(shares(known, [], "old").drop("row_count"), "position")
-    terms = F.zip_with("new", "old", lambda new, old: (new - old) * F.log(new / old))
-    index = F.col("stability_index")
+    limits = [_cell_limits(own) for own in tile_limits(known, measures, tiles, with_extremes=True)]
+    cells = range(max(map(len, limits), default=0) + 2)
+
+    def counted(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+        counts = melt(rows, measures, keep=by).groupBy(*by, "position", tile_of(limits).alias("cell")).count()
+        sizes = F.expr(f"array({', '.join(f'sum(if(cell = {cell}, count, 0))' for cell in cells)})")
+        return counts.groupBy(*by, "position").agg(F.sum("count").alias(f"{name}_total"), sizes.alias(name))
+
+    def term(new_count: Column, old_count: Column) -> Column:
+        new, old = (
+            (count + _PSEUDO_COUNT) / (F.col(total) + _PSEUDO_COUNT * (tiles + 1))
+            for count, total in ((new_count, "new_total"), (old_count, "old_total"))
+        )
+        return F.when(new_count + old_count > 0, (new - old) * F.log(new / old)).otherwise(0.0)
+
+    both = counted(unseen, [period], "new").join(counted(known, [], "old"), "position")
+    terms = F.zip_with("new", "old", term)
+    summed = both.withColumn("stability_index", F.aggregate(terms, F.lit(0.0), lambda total, part: total + part))
+    index, row_count = F.col("stability_index"), F.col("new_total").alias("row_count")
     verdict = F.when(index < STABLE_BELOW, "stable").when(index < SHIFTED_FROM, "watch").otherwise("shifted")
-    summed = both.withColumn("stability_index", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
-    return summed.select(period, name_at(measures).alias("measure"), "row_count", index, verdict.alias("verdict"))
+    return summed.select(period, name_at(measures).alias("measure"), row_count, index, verdict.alias("verdict"))
+
+
+def _cell_limits(limits: list[float]) -> list[float]:
+    """The values above which a new cell begins, from a measure's minimum, tile limits and maximum."""
+    inner = limits[1:-1]
+    openers = limits[:1] + [limit for limit in inner if inner.count(limit) > 1]
+    return sorted({*limits[1:], *[math.nextafter(value, -math.inf) for value in openers]})

@@ -18,25 +18,28 @@ VALIDATE_UNSEEN_ROWS = f"{stacked(_CATEGORY_CHECKS, CATEGORIES)} UNION ALL {stac
 
 FEATURE_DRIFT = f"""
     WITH known AS (
-        SELECT measure, v, 1 + least(10 * count(v) OVER (w ORDER BY v) // nullif(count(v) OVER w, 0), 9) AS next_tile
-        FROM {melted(LABELLED)} WINDOW w AS (PARTITION BY measure)),
-    cells AS (
-        SELECT NULL AS received_month, measure, v FROM known
-        UNION ALL SELECT date_trunc('month', received_at)::DATE, measure, v FROM {melted(REQUESTS)}),
-    tiled AS (
-        SELECT received_month, cells.measure, if(cells.v IS NULL, 0, coalesce(next_tile, 1)) AS own_tile
-        FROM cells ASOF LEFT JOIN (SELECT DISTINCT * FROM known) below
-        ON cells.measure = below.measure AND cells.v > below.v),
+        SELECT measure, sorted[1] AS low, sorted[-1] AS high,
+               [sorted[(tile * len(sorted) - 1) // 10 + 1] FOR tile IN range(1, 10)] AS limits
+        FROM (SELECT measure, list(v ORDER BY v) FILTER (v IS NOT NULL) AS sorted FROM {melted(LABELLED)} GROUP BY 1)),
+    counts AS (
+        SELECT received_month, measure, count(*) AS n,
+               CASE WHEN v IS NULL THEN 'missing' WHEN v < low THEN 'below' WHEN v > high THEN 'above'
+                    ELSE concat(len([l FOR l IN limits IF l < v]), len([l FOR l IN limits IF l = v]) > 1) END AS cell
+        FROM (SELECT NULL AS received_month, measure, v FROM {melted(LABELLED)}
+              UNION ALL SELECT date_trunc('month', received_at)::DATE, measure, v FROM {melted(REQUESTS)})
+        JOIN known USING (measure) GROUP BY ALL),
+    months AS (SELECT DISTINCT received_month AS month, measure FROM counts WHERE received_month IS NOT NULL),
     shares AS (
-        SELECT received_month, measure, tile, count(*) AS row_count,
-               (count(*) FILTER (tile = own_tile) + 0.5) / (count(*) + 5.5) AS share
-        FROM (SELECT *, unnest(range(11)) AS tile FROM tiled) GROUP BY ALL)
-    SELECT new.received_month, measure, new.row_count,
-           sum((new.share - old.share) * ln(new.share / old.share)) AS stability_index,
+        SELECT month, measure, sum(new) OVER w AS row_count,
+               (new + 0.5) / (sum(new) OVER w + 5.5) AS new_share, (old + 0.5) / (sum(old) OVER w + 5.5) AS old_share
+        FROM (SELECT month, measure, cell, sum(if(received_month IS NULL, 0, n)) AS new, sum(n) - new AS old
+              FROM months JOIN counts USING (measure) WHERE coalesce(received_month, month) = month GROUP BY 1, 2, 3)
+        WINDOW w AS (PARTITION BY month, measure))
+    SELECT month AS received_month, measure, row_count::BIGINT AS row_count,
+           sum((new_share - old_share) * ln(new_share / old_share)) AS stability_index,
            CASE WHEN stability_index < 0.1 THEN 'stable' WHEN stability_index < 0.25 THEN 'watch' ELSE 'shifted' END
                AS verdict
-    FROM shares new JOIN shares old USING (measure, tile)
-    WHERE old.received_month IS NULL AND new.received_month IS NOT NULL GROUP BY 1, 2, 3"""
+    FROM shares GROUP BY 1, 2, 3"""
 
 LATEST_REQUESTS = f"""
     SELECT customer_id, request_id, requested_at FROM {REQUESTS}
