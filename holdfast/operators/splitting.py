@@ -27,6 +27,11 @@ def draw(key: str, seed: int | str) -> Column:
     return F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), 1, _DRAW_DIGITS)
 
 
+def draw_number(key: str, seed: int | str) -> Column:
+    """The ``draw`` as a number below 2^32."""
+    return F.conv(draw(key, seed), 16, 10).cast("bigint")
+
+
 def check_strata(name: str | None, values: Sized) -> None:
     if len(values) > MAX_STRATA:
         raise ValueError(f"{name} is not a class label: it has more than {MAX_STRATA} values")
@@ -116,13 +121,13 @@ def exact_split(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed:
     """Add ``subset``: 'test' for exactly ceil(n * test_share) rows, 'train' for the rest, however rows are stored."""
     order = RandomOrder(rows, key, seed)
     test_rows = math.ceil(order.sizes[None] * Fraction(str(test_share)))
-    return rows.withColumn("subset", F.when(order.first({None: test_rows}), TEST).otherwise(TRAIN))
+    return _with_new_column(rows, "subset", F.when(order.first({None: test_rows}), TEST).otherwise(TRAIN))
 
 
 def stable_split(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``subset`` from each row's own draw: the share is approximate, but no row ever changes sides."""
-    is_test = F.conv(draw(key, seed), 16, 10).cast("bigint") < test_share * 16**_DRAW_DIGITS
-    return rows.withColumn("subset", F.when(is_test, TEST).otherwise(TRAIN))
+    is_test = draw_number(key, seed) < test_share * 16**_DRAW_DIGITS
+    return _with_new_column(rows, "subset", F.when(is_test, TEST).otherwise(TRAIN))
 
 
 def subsets(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -139,4 +144,10 @@ def stratified_folds(rows: DataFrame, key: str, label: str, folds: int = FOLDS,
         fold_sizes = [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds)]
         ends[stratum] = list(itertools.accumulate(fold_sizes[:-1]))
         dealt += size
-    return rows.withColumn("fold", order.section(ends) + 1)
+    return _with_new_column(rows, "fold", order.section(ends) + 1)
+
+
+def _with_new_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    if name in map(str.lower, rows.columns):
+        raise ValueError(f"the rows already have a column {name}; rename it first")
+    return rows.withColumn(name, value)

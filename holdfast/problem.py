@@ -9,6 +9,9 @@ from pyspark.sql.types import NumericType, StringType
 SEED = 42
 CLASSES = (0, 1)
 
+# The columns that splitting, cross-validation and MLlib add to a table. Spark compares names without case.
+WORKING_COLUMNS = frozenset({"subset", "fold", "features", "rawprediction", "probability", "prediction"})
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -23,6 +26,8 @@ class Problem:
         leaked = {self.key, self.label} & set(self.features)
         if leaked:
             raise ValueError(f"the key and the label cannot be features: {sorted(leaked)}")
+        if clashes := [name for name in self.columns if name.lower() in WORKING_COLUMNS]:
+            raise ValueError(f"rename these columns, which a study would overwrite: {clashes}")
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, label: str) -> "Problem":

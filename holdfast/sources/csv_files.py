@@ -1,32 +1,40 @@
 """CSV files on any file system that Spark can read."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.csv import value_sql
+from holdfast.functions.csv import is_missing_sql, value_sql
 from holdfast.functions.literals import quoted
 from holdfast.operators.ordering import number_rows
+from holdfast.problem import WORKING_COLUMNS
 from holdfast.sources.csv_export import infer_types
 
+_FILE_ORDER = ("_path", "_split", "_place")
 
-def _in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 0, by the path of their file and then their place in it."""
-    order = {
-        "_path": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_place": F.monotonically_increasing_id(),
-    }
-    numbered, _ = number_rows(scan.withColumns(order), list(order), name)
-    return numbered.drop(*order)
+
+def column_name(heading: str) -> str:
+    """A heading as a column name: underscores for all but letters and digits, and one after a working column's name."""
+    name = re.sub(r"\W", "_", heading)
+    return f"{name}_" if name.lower() in WORKING_COLUMNS or not name else name
+
+
+def column_names(headings: Iterable[str]) -> list[str]:
+    """The ``column_name`` of each heading, with further underscores where that is taken already."""
+    names: dict[str, str] = {}
+    for name in map(column_name, headings):
+        while name.lower() in names:
+            name += "_"
+        names[name.lower()] = name
+    return list(names.values())
 
 
 def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFrame:
     """The files at ``path`` as a table of lines for ``CsvExport``. File names must sort in delivery order."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_name"), F.col("value").alias("line"))
-    return _in_file_order(lines, "index").select((F.col("index") + first_line_id).alias("line_id"), "file_name", "line")
+    lines = _placed(spark.read.text(path).select(F.col("_metadata.file_name"), F.col("value").alias("line")))
+    return _numbered(lines, "index").select((F.col("index") + first_line_id).alias("line_id"), "file_name", "line")
 
 
 def read_csv(
@@ -35,24 +43,57 @@ def read_csv(
     separator: str = ",",
     types: Mapping[str, str] | None = None,
     row_id: str | None = None,
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
-    """Read headed CSV files that come without a schema.
+    """Read headed CSV files that come without a schema. The columns get their ``column_names``.
 
-    Every column not named in ``types`` gets the narrowest of bigint, double and string that fits all its values. Every
-    usual spelling of a missing value becomes null, and a record of the wrong length fails the read. In column names,
-    anything but letters and digits becomes an underscore. ``row_id`` adds a column that numbers the records.
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    Every column not named in ``types`` gets the narrowest of bigint, double and string that fits all its values, at
+    the price of one scan. Every usual spelling of a missing value becomes null. A record of the wrong length, or text
+    in a column declared as a number, fails the read. ``row_id`` adds a column that numbers the records.
+
+    A file with line breaks inside quotes must be read by a single task. By default a quick scan finds such files, and
+    all others are split among the tasks. ``multiline`` spares that scan by declaring all files to be such, or none.
     """
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
-    texts = reader.csv(path, sep=separator, multiLine=multiline)
-    names = [re.sub(r"\W", "_", name) for name in texts.columns]
-    fields = texts.toDF(*names).select(F.posexplode(F.array(*names)).alias("position", "text"))
-    inferred = dict(infer_types(fields, names).select("column_name", "inferred_type").collect())
-    chosen = {**inferred, **(types or {})}
-    if textual := [name for name in names if inferred[name] == "string" != chosen[name]]:
-        raise ValueError(f"{path} has text where numbers are expected: {', '.join(textual)}")
-
-    numbering = [row_id] if row_id else []
-    records = (_in_file_order(texts, row_id) if row_id else texts).toDF(*names, *numbering)
-    return records.select(*numbering, *[F.expr(value_sql(quoted(name), chosen[name])).alias(name) for name in names])
+    texts = _scan(spark, path, separator, multiline)
+    names, declared = texts.columns[: -len(_FILE_ORDER)], dict(types or {})
+    inferred = {}
+    if undeclared := [name for name in names if name not in declared]:
+        fields = texts.select(F.posexplode(F.array(*undeclared)).alias("position", "text"))
+        inferred = dict(infer_types(fields, undeclared).select("column_name", "inferred_type").collect())
+
+    def typed(name: str) -> Column:
+        value = F.expr(value_sql(quoted(name), (declared | inferred)[name]))
+        if name in inferred:
+            return value
+        complaint = F.raise_error(f"{path} has text where numbers are expected: {name}")
+        return F.coalesce(value, F.when(~F.expr(is_missing_sql(quoted(name))), complaint))
+
+    records = _numbered(texts, row_id) if row_id else texts
+    return records.select(*filter(None, [row_id]), *[typed(name).alias(name) for name in names])
+
+
+def _scan(spark: SparkSession, path: str, separator: str, multiline: bool | None) -> DataFrame:
+    """Every record's fields as text, followed by the columns of ``_FILE_ORDER``."""
+
+    def read(whole_files: bool, chosen: Column = F.lit(True)) -> DataFrame:
+        reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+        texts = reader.csv(path, sep=separator, multiLine=whole_files)
+        return _placed(texts.where(chosen)).toDF(*column_names(texts.columns), *_FILE_ORDER)
+
+    if multiline is not None:
+        return read(multiline)
+    # A line that ends inside quotes has an odd number of them.
+    file, quotes = F.col("_metadata.file_path"), F.expr("octet_length(value) - octet_length(replace(value, '\"'))")
+    spanning = [name for (name,) in spark.read.text(path).where(quotes % 2 == 1).select(file).distinct().collect()]
+    return read(True, file.isin(spanning)).union(read(False, ~file.isin(spanning))) if spanning else read(False)
+
+
+def _placed(scan: DataFrame) -> DataFrame:
+    places = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    return scan.withColumns(dict(zip(_FILE_ORDER, places)))
+
+
+def _numbered(placed: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan from 0, by the path of their file and then their place in it."""
+    numbered, _ = number_rows(placed, _FILE_ORDER, name)
+    return numbered.drop(*_FILE_ORDER)

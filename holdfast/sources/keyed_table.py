@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from holdfast.operators.dedupe import latest_per_key
-from holdfast.storage.workspace import Workspace
-
-_CHANGES = "-changes"
+from holdfast.storage.workspace import CHANGES, Workspace
 
 
 @dataclass(frozen=True)
@@ -37,7 +35,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows``: each replaces the stored row of its key, whole, unless that one is more recent."""
-        self.workspace.publish(self.name, latest_per_key(rows, self.key, self.recency).write.parquet, _CHANGES)
+        self.workspace.publish(self.name, latest_per_key(rows, self.key, self.recency).write.parquet, CHANGES)
         if len(self.live_paths()) > self.compact_after:
             self.compact()
 
@@ -47,9 +45,4 @@ class KeyedTable:
 
     def live_paths(self) -> list[str]:
         """The folders that readers use. All older ones may be expired."""
-        paths = []
-        for path in self.workspace.versions(self.name):
-            paths.append(path)
-            if not path.endswith(_CHANGES):
-                break
-        return paths
+        return self.workspace.live_versions(self.name)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from holdfast.storage.scratch import scratch_path
 
+CHANGES = "-changes"
+
 _LOG = logging.getLogger(__name__)
 _VERSION = re.compile(r"v(\d{8})(-\w+)?")
 
@@ -59,6 +61,25 @@ class Workspace:
             return path
         raise FileNotFoundError(f"{self.path(name)} has no complete version")
 
+    def live_versions(self, name: str) -> list[str]:
+        """The last full version of ``name``, preceded by the versions with the suffix ``CHANGES`` that followed it."""
+        paths = []
+        for path in self.versions(name):
+            paths.append(path)
+            if not path.endswith(CHANGES):
+                break
+        return paths
+
+    def outputs(self) -> Iterator[tuple[str, str, str]]:
+        """Every stored version as its output's name, its state and its path. All but 'current' ones may be expired."""
+        for name in self.entries():
+            begun = [self.path(f"{name}/{version[0]}") for version in reversed(self._begun_versions(name))]
+            states = dict.fromkeys(self.versions(name), "superseded")
+            states |= dict.fromkeys(self.live_versions(name), "current")
+            yield from ((name, states.get(path, "unfinished"), path) for path in begun)
+            if not begun:
+                yield from ((f"{name}/{inner}", state, path) for inner, state, path in self.folder(name).outputs())
+
     def once(self, stage: str, action: Callable[[], object]) -> None:
         """Run ``action`` unless an earlier run finished it. It is marked finished only after it has returned."""
         if self.exists(f"_finished/{stage}"):
@@ -69,7 +90,8 @@ class Workspace:
 
     def bind_to(self, source: DataFrame, *settings: object) -> None:
         """Tie the workspace to the files of ``source`` and to ``settings``, so that a restart cannot mix two runs."""
-        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", F.lit(repr(settings)))
+        traits = [f"_metadata.file_{trait}" for trait in ("path", "size", "modification_time")]
+        file = F.xxhash64(*traits, F.lit(repr(settings)))
         files = source.select(file.alias("file")).distinct()
         (fingerprint,) = files.agg(F.hex(F.zeroifnull(F.bit_xor("file")))).first()
         if self.folder("_input").entries() not in ([], [fingerprint]):

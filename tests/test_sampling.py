@@ -107,3 +107,10 @@ def test_jobs_touch_training_customers_only_and_write_balanced_tables(spark, awk
         assert balanced.columns == list(CUSTOMER_TYPES)
         assert Counter(row.customer_id for row in balanced.collect()) == Counter(marks)
         assert balanced.agg(F.avg("churn")).first()[0] == 0.5
+
+
+def test_splits_and_folds_do_not_replace_a_column_of_their_name(spark):
+    rows = spark.range(10).selectExpr("id", "id % 2 AS label", "id AS Fold", "id AS subset")
+    for divide in (exact_split, stable_split, lambda rows, key: stratified_folds(rows, key, "label")):
+        with pytest.raises(ValueError, match="already have a column"):
+            divide(rows, "id")

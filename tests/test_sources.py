@@ -1,5 +1,6 @@
 """CSV files, the export's quarantine, workspaces and upserts. The CSV text here is made up for the tests."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from holdfast.bank import read_table
 from holdfast.functions.tables import small_table
 from holdfast.plans import ingest
 from holdfast.sources.csv_export import REJECTIONS
-from holdfast.sources.csv_files import read_csv, read_lines
+from holdfast.sources.csv_files import column_names, read_csv, read_lines
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.storage.scratch import shared_folder
 from holdfast.storage.workspace import Workspace
@@ -25,19 +26,42 @@ def test_a_csv_file_gets_names_types_and_nulls(spark, tmp_path):
     assert rows.dtypes == [("id", "bigint"), ("a", "bigint"), ("rate_b", "double"), ("c", "string"), ("d", "string")]
     assert sorted(rows.collect()) == [(0, 1, None, 'x "q", y', "7"), (1, 2, 3.5, None, "seven")]
     assert dict(read_csv(spark, str(tmp_path), types={"a": "string"}).dtypes)["a"] == "string"
-    with pytest.raises(ValueError, match="numbers are expected: d"):
-        read_csv(spark, str(tmp_path), types={"d": "double"})
+    with pytest.raises(PySparkException, match="numbers are expected: d"):
+        read_csv(spark, str(tmp_path), types={"d": "double"}).collect()
 
 
-def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path, many_slices):
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_large_file_is_split_among_tasks_while_another_keeps_its_quoted_line_break(spark, tmp_path, small_splits):
+    (tmp_path / "large.csv").write_text("id,note\n" + "".join(f'{key},"a, ""b"""\n' for key in range(1000)))
+    assert read_csv(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 5
+
+    (tmp_path / "wrapped.csv").write_text('id,note\n1000,"first\nsecond"\n1001,last\n')
+    rows = read_csv(spark, str(tmp_path), row_id="row")
+    assert column(rows, "note", "row") == ['a, "b"'] * 1000 + ["first\nsecond", "last"]
+    assert read_csv(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_declared_types_are_not_inferred(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("a,b\n1,x\nNA,\n")
+    monkeypatch.delattr("holdfast.sources.csv_files.infer_types")
+    assert read_csv(spark, str(tmp_path), types={"a": "double", "b": "string"}).collect() == [(1.0, "x"), (None, None)]
+
+
+def test_headings_become_distinct_names_that_no_study_overwrites():
+    assert column_names(["a.b", "A b", "Fold", "", "subset"]) == ["a_b", "A_b_", "Fold_", "_", "subset_"]
+
+
+def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path, many_slices, small_splits):
     lines = [f"line {number}" if number % 50 else "" for number in range(1, 3000)]
     (tmp_path / "2.csv").write_text("\n".join(lines[99:]) + "\n")
     (tmp_path / "1.csv").write_text("\r\n".join(lines[:99]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        read = read_lines(spark, str(tmp_path)).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    read = read_lines(spark, str(tmp_path)).collect()
     assert sorted((row.line_id, row.line) for row in read) == list(enumerate(lines, start=1))
 
 
@@ -100,6 +124,16 @@ def test_a_workspace_refuses_other_input(spark, small_dir, usual_dir, tmp_path):
         workspace.bind_to(read_table(spark, small_dir, "bank_csv"), "another label")
 
 
+def test_a_workspace_refuses_input_that_changed_without_changing_size(spark, tmp_path):
+    source, workspace = tmp_path / "labels.csv", Workspace(spark, str(tmp_path / "out"))
+    source.write_text("y\n0\n1\n")
+    os.utime(source, (0, 1000))
+    workspace.bind_to(spark.read.text(str(source)))
+    source.write_text("y\n1\n0\n")
+    with pytest.raises(ValueError, match="other input"):
+        workspace.bind_to(spark.read.text(str(source)))
+
+
 def test_a_write_replaces_a_table_only_if_it_succeeds_and_deletes_nothing(spark, tmp_path):
     workspace, foreign = Workspace(spark, str(tmp_path)), tmp_path / "numbers" / "notes.txt"
     with pytest.raises(FileNotFoundError):
