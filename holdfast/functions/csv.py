@@ -5,6 +5,8 @@ every line can use neither, so these expressions state the format with built-in
 repeated for every field are SQL text, which reaches the JVM in one call.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +14,7 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+'
-_RECORD = rf"\A(?:{_FIELD})?+(?:,(?:{_FIELD})?+)*+\z"
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
@@ -22,10 +23,13 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, separator: str = ",") -> Column:
     """The unquoted fields of a line; null if its quoting is broken. Lines without quotes take a faster route."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}|),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(fields, _unquote))
+    mark = re.escape(separator)
+    field = f'{_QUOTED}|[^{mark}"][^{mark}]*+'
+    record = rf"\A(?:{field})?+(?:{mark}(?:{field})?+)*+\z"
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}|){mark}"))
+    return F.when(~line.contains('"'), F.split(line, mark)).when(line.rlike(record), F.transform(fields, _unquote))
 
 
 def _unquote(field: Column) -> Column:

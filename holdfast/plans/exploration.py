@@ -104,12 +104,12 @@ def pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the Gaussian kernel density of each measure for each churn class: a pair plot's diagonal."""
-    return density.density_curves(spread(read_customers(spark, data_dir)), MEASURES, "churn")
+    return density.density_curves(spread(CHURN.labelled(read_customers(spark, data_dir))), MEASURES, "churn")
 
 
 def class_density_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the density curves from finely binned values, within 1% of each curve's highest point."""
-    return density.estimated_density_curves(read_customers(spark, data_dir), MEASURES, "churn")
+    return density.estimated_density_curves(CHURN.labelled(read_customers(spark, data_dir)), MEASURES, "churn")
 
 
 def branch_profile(spark: SparkSession, data_dir: str) -> DataFrame:

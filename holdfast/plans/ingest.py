@@ -8,11 +8,19 @@ from holdfast.operators.dedupe import latest_per_key
 from holdfast.operators.profile import write_profile
 from holdfast.operators.reshape import spread
 from holdfast.problem import CLASSES
-from holdfast.sources.csv_export import CsvExport, infer_columns
+from holdfast.sources.csv_export import CsvExport, infer_columns, split_records
 from holdfast.sources.csv_files import read_lines
+from holdfast.sources.csv_profile import profile_lines
 from holdfast.storage.workspace import Workspace
 
-__all__ = ["load_bank_csv", "validate_bank_csv", "infer_csv_schema", "load_and_profile", "wrangle_bank_csv"]
+__all__ = [
+    "load_bank_csv",
+    "validate_bank_csv",
+    "infer_csv_schema",
+    "load_and_profile",
+    "profile_any_csv",
+    "wrangle_bank_csv",
+]
 
 EXPORT = CsvExport(CUSTOMER_TYPES, key="customer_id")
 
@@ -71,7 +79,7 @@ def validate_bank_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the export's column names and types from all its records. One stray word makes a column text."""
-    return infer_columns(export_lines(spark, data_dir), EXPORT.is_header(F.col("line")))
+    return infer_columns(*split_records(export_lines(spark, data_dir), EXPORT.is_header(F.col("line"))))
 
 
 def load_and_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,6 +92,17 @@ def load_and_profile(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_profile(records, CHURN, "line_id", workspace.folder("profile"))
 
 
+def profile_any_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, class_column: str | None = None
+) -> DataFrame:
+    """Profile the export as if its columns were unknown: types, missing and distinct values, and statistics.
+
+    Writes what ``profile_lines`` names, with the pair plot split by ``class_column`` if one is given.
+    """
+    is_header = EXPORT.is_header(F.col("line"))
+    return profile_lines(export_lines(spark, data_dir), is_header, Workspace(spark, output_dir), class_column)
+
+
 def wrangle_bank_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make the export ready for analysis: one row per customer, typed, trimmed and free of stand-in values.
 

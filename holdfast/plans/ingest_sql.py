@@ -74,6 +74,26 @@ INFER_CSV_SCHEMA = f"""
            missing_count, integer_count, decimal_count, text_count
     FROM counts"""
 
+PROFILE_ANY_CSV = f"""
+    WITH layout AS MATERIALIZED ({INFER_CSV_SCHEMA}),
+    cells AS (
+        SELECT column_position, CASE WHEN inferred_type != 'string' THEN {_typed("field", "double")} END AS v,
+               CASE WHEN inferred_type = 'string' THEN field END AS text,
+               CASE WHEN inferred_type = 'bigint' THEN {_typed("field", "bigint")} END AS whole
+        FROM (SELECT generate_subscripts(fields, 1) AS column_position, unnest(fields) AS field FROM {_FIELDS}
+              WHERE NOT is_header AND NOT is_blank AND len(fields) = (SELECT count(*) FROM layout))
+        JOIN layout USING (column_position) WHERE field IS NOT NULL),
+    figures AS (
+        SELECT column_position, count(DISTINCT (v + 0.0, text, whole)) AS distinct_count, {SUMMARY}
+        FROM cells GROUP BY 1),
+    leaders AS (
+        SELECT column_position, text AS top_value, count(*) AS top_count FROM cells WHERE text IS NOT NULL GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY column_position ORDER BY top_count DESC, text) = 1)
+    SELECT layout.column_position, column_name, inferred_type, missing_count,
+           integer_count + decimal_count + text_count AS value_count, coalesce(distinct_count, 0) AS distinct_count,
+           mean, std, min_value, q1, median, q3, max_value, top_value, top_count
+    FROM layout LEFT JOIN figures USING (column_position) LEFT JOIN leaders USING (column_position)"""
+
 _CELLS = stacked(
     f"""SELECT '@' AS column_name, @ IS NULL AS is_missing,
                CASE WHEN '@' IN {tuple(_NUMBERS)} THEN try_cast(@ AS DOUBLE) END AS v FROM records""",

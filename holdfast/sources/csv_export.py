@@ -115,16 +115,18 @@ class CsvExport:
         return per_file.withColumnRenamed("first_file", "file_name")
 
 
-def infer_columns(lines: DataFrame, is_header: Column) -> DataFrame:
-    """Name the columns after the earliest header, and type them from every record that has as many fields."""
+def split_records(lines: DataFrame, is_header: Column, separator: str = ",") -> tuple[list[str], DataFrame]:
+    """The names in the earliest header, and all other filled lines with their ``fields``: null unless as many."""
     line = F.col("line")
-    header = lines.where(is_header).orderBy("line_id").limit(1).select(split_fields(line)).first()
+    header = lines.where(is_header).orderBy("line_id").limit(1).select(split_fields(line, separator)).first()
     names = (header and header[0]) or []
-    records = (
-        lines.where(~is_header & ~is_blank(line))
-        .select(F.explode(F.array(split_fields(line))).alias("fields"))
-        .where(F.array_size("fields") == len(names))
-    )
+    filled = lines.where(~is_header & ~is_blank(line))
+    split = filled.withColumn("fields", F.explode(F.array(split_fields(line, separator))))
+    return names, split.withColumn("fields", F.when(F.array_size("fields") == len(names), F.col("fields")))
+
+
+def infer_columns(names: list[str], records: DataFrame) -> DataFrame:
+    """``infer_types`` for the result of ``split_records``."""
     return infer_types(records.select(F.posexplode("fields").alias("position", "text")), names)
 
 
