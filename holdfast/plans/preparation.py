@@ -1,7 +1,10 @@
 """Jobs that fill, cap, encode and scale customer columns. Null, NaN and infinite measures all count as missing."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.bank import CATEGORIES, MEASURES, read_customers, read_requests
 from holdfast.functions.tables import small_table
@@ -9,8 +12,10 @@ from holdfast.ml.encoding import LabelEncoder
 from holdfast.ml.imputation import MeanImputer, MedianImputer, ModeImputer
 from holdfast.ml.outliers import Fences
 from holdfast.ml.scaling import QuartileScaler, RangeScaler, Standardiser
-from holdfast.operators.splitting import subsets
+from holdfast.ml.target_encoding import TargetEncoding
+from holdfast.operators.splitting import FOLDS, TRAIN, draw_number, subsets
 from holdfast.plans.sampling import split_customers, training_customers
+from holdfast.problem import SEED
 from holdfast.session import concurrently
 from holdfast.storage.workspace import Workspace
 
@@ -21,6 +26,7 @@ __all__ = [
     "cap_outliers",
     "label_encode",
     "one_hot_encode",
+    "target_encode",
     "scale_fit",
     "scale_apply",
     "scale_min_max",
@@ -83,6 +89,21 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoder.indicators(read_requests(spark, data_dir, CATEGORIES), "request_id")
 
 
+def target_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace employer and branch with their smoothed churn rates, without any customer's label reaching their own.
+
+    A training customer's rates come from the two other folds, and a test customer's from all training customers.
+    Saves the counts and rates as ``encoding``, which ``TargetEncoding.load`` reads to encode unseen rows.
+    """
+    fold = F.when(F.col("subset") == TRAIN, draw_number("customer_id", SEED) % FOLDS + 1).cast("int").alias("fold")
+    customers = split_customers(spark, data_dir).select("customer_id", "subset", fold, "churn", "employer", "branch_id")
+    train, _ = subsets(customers)
+    encoding = TargetEncoding.fit(train, ["employer", "branch_id"], "churn", FOLDS)
+    Workspace(spark, output_dir).publish("encoding", partial(encoding.save, spark))
+    encoded = encoding.transform(customers, "customer_id", own_fold=F.col("fold"))
+    return encoded.drop(*encoding.tables).withColumnRenamed("branch_id_rate", "branch_rate")
+
+
 def scale_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn each measure's mean and population standard deviation from the training customers.
 

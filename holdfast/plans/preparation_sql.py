@@ -67,3 +67,20 @@ SCALE_ROBUST = f"""
     SELECT customer_id, {WIDENED}
     FROM (SELECT * REPLACE ((v - median) / if(q1 = q3, 1, q3 - q1) AS v) FROM {_WITH_STATISTICS})
     GROUP BY customer_id"""
+
+
+def _smoothed_rate(name: str) -> str:
+    def basis(value: str, *by: str) -> str:
+        """The sum over the training rows of a group, less those of the row's own fold."""
+        total = f"sum(if(fold IS NULL, 0, {value})) OVER (PARTITION BY {', '.join(['true', *by])}"
+        return f"({total}) - {total}, fold))"
+
+    return f"({basis('churn', name)} + 10 * {basis('churn')} / nullif({basis('1')}, 0)) / ({basis('1', name)} + 10)"
+
+
+TARGET_ENCODE = f"""
+    SELECT customer_id, subset, fold, churn,
+           {_smoothed_rate("employer")} AS employer_rate, {_smoothed_rate("branch_id")} AS branch_rate
+    FROM (SELECT *, ('0x' || left(md5('42:' || customer_id), 8))::BIGINT AS draw,
+                 CASE WHEN subset = 'train' THEN (draw % 3 + 1)::INT END AS fold
+          FROM {SPLIT})"""

@@ -3,8 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
 
-from holdfast.bank import MEASURES
+from holdfast.bank import MEASURES, read_customers
 from holdfast.functions.tables import small_table
 from holdfast.ml.components import Components
 from holdfast.ml.encoding import LabelEncoder
@@ -13,8 +14,10 @@ from holdfast.ml.outliers import Fences
 from holdfast.ml.persistence import save_pipeline
 from holdfast.ml.scaling import FillingStandardiser, QuartileScaler, RangeScaler, Standardiser
 from holdfast.ml.skew import SkewReducer
+from holdfast.ml.target_encoding import TargetEncoding
 from holdfast.plans import features, preparation, sampling
 from holdfast.problem import Problem
+from holdfast.storage.workspace import Workspace
 from tests.support import assert_same_rows, column, stored, write_tables
 
 
@@ -94,3 +97,14 @@ def test_scale_fit_writes_standardised_training_rows(spark, small_dir, tmp_path)
     salaries = stored(spark, tmp_path, "standardised").toPandas().salary
     assert len(salaries) == sampling.training_customers(spark, small_dir).count()
     assert (salaries.mean(), salaries.std(ddof=0)) == pytest.approx((0, 1))
+
+
+def test_a_saved_target_encoding_treats_unseen_rows_like_test_customers(spark, small_dir, tmp_path):
+    encoded = preparation.target_encode(spark, small_dir, str(tmp_path))
+    encoding = TargetEncoding.load(spark, Workspace(spark, str(tmp_path)).current("encoding"))
+    test = encoded.where("subset = 'test'")
+    unseen = read_customers(spark, small_dir).join(test, "customer_id", "left_semi")
+    again = encoding.transform(unseen.withColumn("branch_id", F.lit(-1).cast("bigint")), "customer_id")
+    assert column(again, "employer_rate", "customer_id") == column(test, "employer_rate", "customer_id")
+    (prior,) = encoded.where("subset = 'train'").agg(F.avg("churn")).first()
+    assert column(again, "branch_id_rate", "customer_id") == pytest.approx([prior] * test.count())
