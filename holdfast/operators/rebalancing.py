@@ -1,14 +1,20 @@
-"""Three ways to make the classes of a training table count equally."""
+"""Four ways to make the classes of a training table count equally."""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import map_of
-from holdfast.operators.splitting import MAX_STRATA, RandomOrder, check_strata
+from holdfast.operators.joins import lookup
+from holdfast.operators.neighbours import nearest_neighbours
+from holdfast.operators.ordering import number_rows
+from holdfast.operators.splitting import MAX_STRATA, RandomOrder, check_strata, draw
 from holdfast.problem import SEED
 from holdfast.session import shuffle_partitions
+from holdfast.storage.scratch import materialize
+
+NEIGHBOURS = 5
 
 
 class Resampled(NamedTuple):
@@ -49,6 +55,42 @@ def oversample(rows: DataFrame, key: str, label: str, seed: int = SEED, block: i
     return Resampled(marked, pieces.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"))
 
 
+def synthesize(
+    rows: DataFrame, key: str, label: str, features: str, neighbours: int = NEIGHBOURS, seed: int = SEED
+) -> DataFrame:
+    """The new rows that make the smaller of two classes as large as the other (SMOTE; Chawla et al., 2002).
+
+    Each has a ``synthetic_id`` from 1 and lies a random ``fraction`` of the way from the ``features`` array of its
+    ``source_id`` to that of its ``neighbour_id``, one of the source's nearest in its class. All rows of the class
+    serve as source equally often, or once more. There are no new rows unless that class has at least two.
+    """
+    sizes = sorted(rows.groupBy(label).count().select("count", label).take(3))
+    if len(sizes) > 2:
+        raise ValueError(f"{label} has more than two classes")
+    (smaller, minority), (larger, _) = sizes if len(sizes) == 2 else [(0, None)] * 2
+    wanted = larger - smaller if smaller > 1 else 0
+
+    members = rows.where(F.col(label) == minority)
+    drawn = members.select(key, features, label, draw(key, f"synthesize-{seed}")).toDF("key", "vector", "label", "draw")
+    points, _ = number_rows(drawn, ["draw", "key"], "turn")
+    sources = materialize(points.join(nearest_neighbours(points, neighbours, seed=seed), "key"))
+    targets = points.select(F.col("key").alias("neighbour_id"), F.col("vector").alias("target"))
+
+    def chance(purpose: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(f"{purpose}-{seed}"), "id"), F.lit(2**52)) / 2**52
+
+    turns = rows.sparkSession.range(wanted).withColumn("turn", F.col("id") % max(smaller, 1))
+    neighbour = F.get("neighbours", (chance("neighbour") * F.size("neighbours")).cast("int"))
+    started = lookup(turns, sources, "turn", "inner", row_key=["id"]).withColumn("neighbour_id", neighbour)
+    paired = lookup(started, targets, "neighbour_id", "inner", row_key=["id"]).withColumn("fraction", chance("way"))
+    return paired.select(
+        (F.col("id") + 1).alias("synthetic_id"),
+        F.col("label").alias(label),
+        *[F.col("key").alias("source_id"), "neighbour_id", "fraction"],
+        F.zip_with("vector", "target", lambda start, end: start + F.col("fraction") * (end - start)).alias(features),
+    )
+
+
 def _in_blocks(marked: DataFrame, block: int) -> DataFrame:
     """Cut the copies of very rare rows into blocks and spread these, so that no single task writes a whole class."""
     copies = F.col("copies")

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.bank import CHURN, read_customers
+from holdfast.bank import CHURN, MEASURES, read_customers
+from holdfast.ml.scaling import ZeroingStandardiser
 from holdfast.operators import rebalancing
 from holdfast.operators.reshape import spread
 from holdfast.operators.splitting import exact_split, stable_split, stratified_folds, subsets
@@ -18,6 +20,7 @@ __all__ = [
     "class_weights",
     "undersample_majority",
     "oversample_minority",
+    "synthesize_minority",
 ]
 
 
@@ -68,3 +71,18 @@ def oversample_minority(spark: SparkSession, data_dir: str, output_dir: str | No
     marked, balanced = rebalancing.oversample(training_customers(spark, data_dir), "customer_id", "churn")
     Workspace(spark, output_dir).write("balanced", balanced)
     return marked.select("customer_id", "churn", "copies")
+
+
+def synthesize_minority(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill up the smaller class with new rows, each between a training customer and one of its five nearest.
+
+    ``features`` are the ten standardised measures. Writes ``balanced``: all training customers and the new rows, which
+    ``is_synthetic`` marks.
+    """
+    train = materialize(spread(training_customers(spark, data_dir).select("customer_id", "churn", *MEASURES)))
+    standard = ZeroingStandardiser(MEASURES).fit(train).transform(train)
+    customers = standard.select("customer_id", "churn", F.array(*MEASURES).alias("features"))
+    synthetic = rebalancing.synthesize(customers, "customer_id", "churn", "features")
+    both = customers.unionByName(synthetic, allowMissingColumns=True)
+    balanced = Workspace(spark, output_dir).write("balanced", both.withColumn("is_synthetic", F.isnull("customer_id")))
+    return balanced.where("is_synthetic").select(synthetic.columns)
