@@ -1,17 +1,38 @@
-"""The command line: list the jobs, run one, import a CSV delivery, or study and score any CSV file."""
+"""The command line: list the jobs, run one, import a CSV delivery, or profile, study and score any CSV file."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from holdfast.catalog import JOB_MODULES, JOBS
+from holdfast.ml.settings import StudySettings
 from holdfast.ml.study import score_csv, study_csv
 from holdfast.plans.ingest import import_delivery
 from holdfast.session import build_session
+from holdfast.sources.csv_profile import profile_csv
 from holdfast.storage.workspace import Workspace
 
 
+def _limit(text: str) -> int | None:
+    return None if text == "none" else int(text)
+
+
+def _add_study_settings(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("study settings", argument_default=argparse.SUPPRESS)
+    group.add_argument("--test-share", type=float, help="share of the labelled rows to hold out (0.2)")
+    group.add_argument("--seed", type=int, help="seed of the split, the folds and the forests (42)")
+    group.add_argument("--folds", type=int, help="folds of the cross-validation (3)")
+    group.add_argument("--trees", type=int, help="trees of the baseline forest (100)")
+    group.add_argument("--max-depth", type=_limit, help="depth of the baseline forest (none)")
+    group.add_argument("--grid-trees", type=int, nargs="+", help="forest sizes to search (50 100 200)")
+    group.add_argument("--grid-depths", type=_limit, nargs="+", help="depths to search (none 10 20 30)")
+    group.add_argument("--max-bins", type=int, help="split points that a tree tries for each feature (32)")
+    group.add_argument("--max-rows", type=_limit, help="most rows that a forest learns from, or none (100000)")
+    group.add_argument("--tasks", type=int, help="tasks that share a fit; by default it follows from the rows")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description="Customer churn analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
@@ -24,11 +45,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", dest="output_dir", help="folder for the jobs that store tables or models")
     run.add_argument("--model", dest="model_dir", help="saved model, for the jobs that score with one")
     run.add_argument("--result", help="new folder for the returned rows, which are otherwise shown")
+    _add_study_settings(run)
+
+    outputs = commands.add_parser("outputs", help="show where the current and the superseded outputs of a job lie")
+    outputs.add_argument("output", help="the folder that was given as --output")
 
     delivery = commands.add_parser("import-csv", help="append delivered CSV files to the table bank_csv")
     delivery.add_argument("files", help="a file, a folder or a glob")
     delivery.add_argument("--data", required=True, help="folder that holds the tables")
 
+    profile = commands.add_parser("profile", help="profile any headed CSV file, without a label or training")
+    profile.add_argument("files", help="a file, a folder or a glob")
+    profile.add_argument("--output", required=True, help="folder for the tables")
+    profile.add_argument("--by", help="a class column by which the pair plot is split")
+    profile.add_argument("--separator", default=",")
+
     study = commands.add_parser("study", help="run the whole study on any headed CSV file with a label")
     study.add_argument("files", help="a file, a folder or a glob")
     study.add_argument("--output", required=True, help="folder for the tables and the model")
@@ -37,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--key", help="a unique column; by default the records are numbered")
     study.add_argument("--ignore", nargs="*", default=[], help="columns that are no features")
     study.add_argument("--separator", default=",")
+    _add_study_settings(study)
 
     score = commands.add_parser("score", help="score any headed CSV file with a saved model")
     score.add_argument("files", help="a file, a folder or a glob")
@@ -53,11 +85,19 @@ def _list_jobs() -> None:
             print(f"  {name:<27}{inspect.getdoc(JOBS[name]).splitlines()[0]}")
 
 
-def _job_folders(parser: argparse.ArgumentParser, options: argparse.Namespace) -> dict[str, str]:
-    """The folders given for a job. One that the job would ignore is an error."""
-    given = {name: folder for name in ("output_dir", "model_dir") if (folder := getattr(options, name))}
+def _chosen_settings(options: argparse.Namespace) -> dict[str, StudySettings]:
+    """The argument ``settings``, if any study setting was given."""
+    given = {field.name: getattr(options, field.name) for field in fields(StudySettings) if field.name in options}
+    values = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
+    return {"settings": StudySettings(**values)} if values else {}
+
+
+def _job_arguments(parser: argparse.ArgumentParser, options: argparse.Namespace) -> dict[str, object]:
+    """The folders and settings given for a job. Anything that the job would ignore is an error."""
+    folders = {name: folder for name in ("output_dir", "model_dir") if (folder := getattr(options, name))}
+    given = folders | _chosen_settings(options)
     for name in given.keys() - inspect.signature(JOBS[options.job]).parameters:
-        parser.error(f"{options.job} takes no --{name.removesuffix('_dir')}")
+        parser.error(f"{options.job} takes no {name.removesuffix('_dir')}")
     return given
 
 
@@ -67,21 +107,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         _list_jobs()
         return
-    folders = _job_folders(parser, options) if options.command == "run" else {}
+    job_arguments = _job_arguments(parser, options) if options.command == "run" else {}
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     spark = build_session(options.master)
     if options.command == "run":
-        result = JOBS[options.job](spark, options.data, **folders)
+        result = JOBS[options.job](spark, options.data, **job_arguments)
         if options.result:
             result.write.parquet(options.result)
         else:
             result.show()
     elif options.command == "import-csv":
         import_delivery(spark, options.files, options.data)
+    elif options.command == "outputs":
+        for output in Workspace(spark, options.output).outputs():
+            print(*output, sep="\t")
+    elif options.command == "profile":
+        profile = profile_csv(options.files, Workspace(spark, options.output), options.by, options.separator)
+        profile.orderBy("column_position").show(profile.count())
     elif options.command == "score":
         score_csv(options.files, options.model, Workspace(spark, options.output), options.separator).show()
     else:
         roles = {name: getattr(options, name) for name in ("label", "positive", "key", "ignore", "separator")}
-        study_csv(options.files, Workspace(spark, options.output), **roles).show()
+        study_csv(options.files, Workspace(spark, options.output), **roles, **_chosen_settings(options)).show()

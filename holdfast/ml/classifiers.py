@@ -1,10 +1,12 @@
 """Settings of the three MLlib classifiers.
 
-Each ``fit`` takes examples: rows with a ``features`` vector, a 0/1 ``label`` and, optionally, a ``weight``.
+Each ``fit`` takes examples: rows with a ``key``, a ``features`` vector, a ``label`` and, optionally, a ``weight``.
+Labels are 0 or 1; a forest also takes any number of classes, numbered from 0.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
 
@@ -19,17 +21,32 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.problem import CLASSES, SEED
+from holdfast.operators.splitting import RandomOrder
+from holdfast.problem import SEED
 from holdfast.session import concurrently
+from holdfast.storage.scratch import materialize
 
 DEEPEST = 30
+MAX_BINS = 32
+MAX_FOREST_ROWS = 100_000
 TREES_PER_BATCH = 50
+MAX_EXAMPLES_PER_TASK = 1_000_000
 
 
 class Classifier(Protocol):
     def fit(self, examples: DataFrame) -> Model: ...
 
 
+def laid_out(examples: DataFrame, size: int, tasks: int | None = None) -> DataFrame:
+    """Store ``size`` examples in ``tasks`` partitions, placed and ordered by their key alone.
+
+    Seeded MLlib fits depend on that layout, so the same rows then give the same model from any files and on any
+    cluster. A pass costs rows / tasks to scan plus tasks to merge, so the default is near the root of the rows.
+    """
+    tasks = tasks or max(2, math.ceil(math.sqrt(size) / 40), math.ceil(size / MAX_EXAMPLES_PER_TASK))
+    return materialize(examples.repartition(tasks, "key").sortWithinPartitions("key"))
+
+
 def _weighting(examples: DataFrame) -> dict[str, str]:
     return {"weightCol": "weight"} if "weight" in examples.columns else {}
 
@@ -49,43 +66,61 @@ class _ForestClassifier(RandomForestClassifier):
 class Forest:
     """A random forest on bootstrap samples, with Gini splits among floor(sqrt(features)) random features.
 
-    ``max_depth=None`` grows as deep as MLlib can. Such trees would grow with the table until no machine could hold
-    them, so a leaf must carry at least ``1 / max_leaves`` of its tree's rows. That bounds the model that is sent to
-    the executors at ``2 * trees * max_leaves`` nodes, and changes nothing for up to ``max_leaves`` rows.
+    ``max_depth=None`` grows as deep as MLlib can, and nothing else stops a tree. Such trees grow with the rows that
+    they learn from, by about one node for every four noisy rows, and the model must fit in every executor. So the
+    forest is fitted on at most ``max_rows`` examples, drawn by a seeded hash of their keys. None takes all.
     """
 
     trees: int = 100
     max_depth: int | None = None
-    max_leaves: int = 4096
-    max_bins: int = 32
+    max_bins: int = MAX_BINS
+    max_rows: int | None = MAX_FOREST_ROWS
     seed: int = SEED
 
     @property
     def depth(self) -> int:
         return DEEPEST if self.max_depth is None else self.max_depth
 
+    @property
+    def batches(self) -> tuple["Forest", ...]:
+        """The small forests whose union this one is. A larger forest with the same settings begins with them."""
+        # MLlib adds the partition number to the seed, so the seeds of two batches must lie far apart.
+        seeds = {first: self.seed + first * 2**32 for first in range(0, self.trees, TREES_PER_BATCH)}
+        return tuple(
+            replace(self, trees=min(TREES_PER_BATCH, self.trees - first), max_depth=self.depth, seed=seed)
+            for first, seed in seeds.items()
+        )
+
     def fit(self, examples: DataFrame) -> RandomForestClassificationModel:
-        """Grow the trees in concurrent batches and unite them in one ordinary MLlib model.
+        """Grow the batches and unite them in one ordinary MLlib model."""
+        return _unite(examples.sparkSession, self.fit_batches(examples, self.batches))
+
+    def fit_batches(self, examples: DataFrame, batches: Iterable["Forest"]) -> list[RandomForestClassificationModel]:
+        """Grow batches side by side on this forest's sample of the examples.
 
         MLlib serialises all unfinished trees between two levels, while the executors wait. Batches fill each other's
-        pauses. They also make a smaller forest the exact beginning of a larger one with the same seed.
+        pauses.
         """
-        starts = range(0, self.trees, TREES_PER_BATCH)
-        batches = concurrently(examples.sparkSession, [partial(self._grow, examples, start) for start in starts])
-        return _unite(examples.sparkSession, batches)
+        sample = self.sample(examples)
+        return concurrently(examples.sparkSession, [partial(batch._grow, sample) for batch in batches])
 
-    def _grow(self, examples: DataFrame, first_tree: int) -> RandomForestClassificationModel:
+    def sample(self, examples: DataFrame) -> DataFrame:
+        """The examples that the trees learn from."""
+        if self.max_rows is None or examples.count() <= self.max_rows:
+            return examples
+        is_drawn = RandomOrder(examples, "key", f"forest-{self.seed}").first({None: self.max_rows})
+        return laid_out(examples.where(is_drawn), self.max_rows)
+
+    def _grow(self, examples: DataFrame) -> RandomForestClassificationModel:
         feature_count = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
         return _ForestClassifier(
-            numTrees=min(TREES_PER_BATCH, self.trees - first_tree),
+            numTrees=self.trees,
             maxDepth=self.depth,
             maxBins=self.max_bins,
             featureSubsetStrategy=str(math.isqrt(feature_count)),
-            minWeightFractionPerNode=1 / self.max_leaves,
             # In deep trees, remembering each row's node is cheaper than finding it again from the root.
             cacheNodeIds=self.depth > 10,
-            # MLlib adds the partition number to the seed, so the seeds of two batches must lie far apart.
-            seed=self.seed + first_tree * 2**32,
+            seed=self.seed,
             **_weighting(examples),
         ).fit(examples)
 
@@ -96,7 +131,7 @@ def _unite(spark: SparkSession, forests: list[RandomForestClassificationModel])
     first, models = forests[0], spark._jvm.org.apache.spark.ml.classification
     trees = [tree for forest in forests for tree in forest._java_obj.trees()]
     array = first._new_java_array(trees, models.DecisionTreeClassificationModel)
-    united = models.RandomForestClassificationModel(first.uid, array, first.numFeatures, len(CLASSES))
+    united = models.RandomForestClassificationModel(first.uid, array, first.numFeatures, first.numClasses)
     united.set(united.numTrees(), len(trees))
     return first._copyValues(_ForestModel(united), {first.numTrees: len(trees)})
 

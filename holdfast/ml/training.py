@@ -1,6 +1,5 @@
 """From raw labelled rows to a model that scores raw rows."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,18 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from holdfast.ml.classifiers import Classifier
+from holdfast.ml.classifiers import Classifier, laid_out
 from holdfast.ml.column_stage import ColumnEstimator
 from holdfast.ml.encoding import LabelEncoder
 from holdfast.ml.persistence import save_pipeline
 from holdfast.ml.scaling import FillingStandardiser
 from holdfast.operators.metrics import DECISION_THRESHOLD, score_quality
 from holdfast.problem import CLASSES, Problem
-from holdfast.storage.scratch import materialize
-
-MAX_EXAMPLES_PER_TASK = 1_000_000
-# Declaring both classes spares MLlib a scan for them, and keeps a table with one class trainable.
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
 
 
 def fit_preparation(
@@ -75,13 +69,22 @@ class TrainedModel:
         if faults:
             raise ValueError(f"cannot score these rows: {'; '.join(faults)}")
 
-    def score(self, rows: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
-        """The ``keep`` columns, the probability of class 1 as ``name``, and a 0/1 ``prediction``. No row is dropped."""
+    def transform(self, rows: DataFrame, keep: Sequence[str], output: Column) -> DataFrame:
+        """The ``keep`` columns of raw rows, and an expression over what the classifier makes of them."""
         self.check(rows)
         prepared = self.preparation.transform(rows.select(F.struct(*keep).alias("_kept"), *self.feature_types))
-        scored = self.classifier.transform(prepared).select("_kept.*", positive_probability().alias(name))
+        return self.classifier.transform(prepared).select("_kept.*", output)
+
+    def score(self, rows: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
+        """The ``keep`` columns, the probability of class 1 as ``name``, and a 0/1 ``prediction``. No row is dropped."""
+        scored = self.transform(rows, keep, positive_probability().alias(name))
         return scored.withColumn("prediction", decide(F.col(name)))
 
+    def accuracy(self, rows: DataFrame, label: str) -> float | None:
+        """The share of the labelled ``rows`` that are predicted right; None without rows."""
+        scored = self.score(rows, [label], "_score")
+        return scored.agg(F.avg((F.col("prediction") == F.col(label)).cast("int"))).first()[0]
+
     def save(self, path: str) -> None:
         save_pipeline(PipelineModel([*self.preparation.stages, self.classifier]), path)
 
@@ -94,25 +97,33 @@ class TrainedModel:
 class TrainingSet:
     """Labelled rows, prepared once for any number of fits.
 
-    Seeded MLlib fits depend on how rows are partitioned and ordered. The examples are therefore laid out by their key
-    and their number alone, so that the same rows give the same model from any files and on any cluster.
+    The label numbers ``classes`` classes from 0. ``tasks`` sets how many tasks share each pass of a fit, and a caller
+    that knows the number of rows gives it as ``size``.
     """
 
-    def __init__(self, rows: DataFrame, problem: Problem, scaler: type[ColumnEstimator] = FillingStandardiser) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        problem: Problem,
+        scaler: type[ColumnEstimator] = FillingStandardiser,
+        classes: int = len(CLASSES),
+        tasks: int | None = None,
+        size: int | None = None,
+    ) -> None:
         self.problem = problem
-        self.size = rows.count()
+        self.size = rows.count() if size is None else size
         if not self.size:
             raise ValueError("there are no labelled rows to train on")
+        # Declaring the classes spares MLlib a scan for them, and keeps a table with one class trainable.
+        self._label_metadata = {"ml_attr": {"type": "nominal", "num_vals": max(classes, len(CLASSES))}}
         self.preparation = fit_preparation(rows, problem, scaler)
-        # A pass costs rows / tasks to scan plus tasks to merge, which is least near the square root of the rows.
-        tasks = max(2, math.ceil(math.sqrt(self.size) / 40), math.ceil(self.size / MAX_EXAMPLES_PER_TASK))
-        self.examples = materialize(self.examples_of(rows).repartition(tasks, "key").sortWithinPartitions("key"))
+        self.examples = laid_out(self.examples_of(rows), self.size, tasks)
 
     def examples_of(self, rows: DataFrame) -> DataFrame:
         """Labelled rows as ``key``, ``label`` and ``features``, prepared with what the training rows taught."""
         return self.preparation.transform(rows.select(*self.problem.columns)).select(
             F.col(self.problem.key).alias("key"),
-            F.col(self.problem.label).cast("int").alias("label", metadata=_LABEL_METADATA),
+            F.col(self.problem.label).cast("int").alias("label", metadata=self._label_metadata),
             "features",
         )
 

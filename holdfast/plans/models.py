@@ -17,7 +17,8 @@ from holdfast.ml.classifiers import BoostedTrees, Classifier, Forest, Logistic
 from holdfast.ml.explanation import dependence_curves, impurity_ranking, path_contributions, permutation_ranking
 from holdfast.ml.guided_search import guided_search
 from holdfast.ml.scaling import ZeroingStandardiser
-from holdfast.ml.search import CrossValidation, best_of, grid
+from holdfast.ml.search import CrossValidation, best_of
+from holdfast.ml.selection import LOGISTIC_GRID
 from holdfast.ml.training import TrainingSet, quality_of
 from holdfast.operators import rebalancing
 from holdfast.operators.metrics import SCORES, cumulative_gains
@@ -25,6 +26,7 @@ from holdfast.operators.splitting import subsets
 from holdfast.plans.sampling import stored_split, training_customers
 from holdfast.problem import CLASSES
 from holdfast.session import concurrently
+from holdfast.storage.workspace import Workspace
 
 __all__ = [
     "forest_predict",
@@ -42,10 +44,10 @@ __all__ = [
     "explain_predictions",
 ]
 
-# Two more levels would take more than twice as long, for less than 0.01 of ROC area.
-COMPACT_FOREST = Forest(max_depth=6)
+# Two more levels would take more than twice as long, for less than 0.01 of ROC area. The depth bounds the model, so
+# it learns from all rows.
+COMPACT_FOREST = Forest(max_depth=6, max_rows=None)
 RIVALS = {"forest": COMPACT_FOREST, "logistic": Logistic(), "boosted": BoostedTrees()}
-LOGISTIC_GRID = grid(Logistic(), penalty=[0.05, 0.005, 0.0005, 0.00005])
 BOOSTING_SPACE = {"rounds": [4, 6, 8, 10], "max_depth": [2, 3, 4, 5], "learning_rate": [0.1, 0.2, 0.3, 0.45, 0.6, 0.8]}
 
 _TEST_WORDING = {"row_count": "test_rows", "positives": "test_churners"}
@@ -62,6 +64,15 @@ def _predict_held_out(spark: SparkSession, data_dir: str, classifier: Classifier
     return training.fit(classifier).score(test, ["customer_id", "churn"], CHURN.probability)
 
 
+def _with_tested_winner(
+    trials: DataFrame, winner: Classifier, train: DataFrame, test: DataFrame, output_dir: str | None
+) -> DataFrame:
+    """Refit a search's winner on all training rows, save it as ``model``, and add its ``test_accuracy`` to its row."""
+    model = TrainingSet(train, CHURN).fit(winner)
+    Workspace(train.sparkSession, output_dir).publish("model", model.save)
+    return trials.withColumn("test_accuracy", F.when(F.col("is_best"), model.accuracy(test, CHURN.label)))
+
+
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest of 100 trees and give each test customer a churn probability."""
     return _predict_held_out(spark, data_dir, COMPACT_FOREST)
@@ -124,13 +135,14 @@ def compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.withColumnsRenamed(_TEST_WORDING).select("method", *_TEST_COUNTS, *SCORES)
 
 
-def bayesian_search(spark: SparkSession, data_dir: str, trials: int = 7) -> DataFrame:
+def bayesian_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = 7) -> DataFrame:
     """Tune the boosted trees by choosing each next cross-validated candidate from the scores so far.
 
     One row per trial, in order. The first three are random; each later one shows the accuracy and the improvement
-    that were expected when it was chosen. Test customers play no role.
+    that were expected when it was chosen. The winner is refitted, tested and saved as ``model``.
     """
-    folds = CrossValidation(training_customers(spark, data_dir), CHURN)
+    train, test = subsets(stored_split(spark, data_dir, CHURN.features))
+    folds = CrossValidation(train, CHURN)
     steps = guided_search(folds.trials, BoostedTrees(), BOOSTING_SPACE, trials)
     best = best_of([step.trial for step in steps])
     settings = attrgetter(*BOOSTING_SPACE)
@@ -142,16 +154,22 @@ def bayesian_search(spark: SparkSession, data_dir: str, trials: int = 7) -> Data
         "trial int, rounds int, max_depth int, learning_rate double, predicted_accuracy double, "
         "expected_improvement double, mean_accuracy double, is_best boolean"
     )
-    return small_table(spark, rows, schema).withColumn("train_rows", F.lit(folds.size).cast("bigint"))
+    table = small_table(spark, rows, schema).withColumn("train_rows", F.lit(folds.size).cast("bigint"))
+    return _with_tested_winner(table, best.classifier, train, test, output_dir)
 
 
-def tune_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the logistic model from a strong penalty to a weak one. Ties go to the stronger penalty."""
-    trials = CrossValidation(training_customers(spark, data_dir), CHURN).trials(LOGISTIC_GRID)
+def tune_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cross-validate the logistic model from a strong penalty to a weak one. Ties go to the stronger penalty.
+
+    The winner is refitted, tested and saved as ``model``.
+    """
+    train, test = subsets(stored_split(spark, data_dir, CHURN.features))
+    trials = CrossValidation(train, CHURN).trials(LOGISTIC_GRID)
     best = best_of(trials)
     rows = [(trial.classifier.penalty, *trial.accuracies, trial.mean_accuracy, trial is best) for trial in trials]
     schema = "penalty double, accuracy_1 double, accuracy_2 double, accuracy_3 double, mean_accuracy double"
-    return small_table(spark, rows, f"{schema}, is_best boolean")
+    table = small_table(spark, rows, f"{schema}, is_best boolean")
+    return _with_tested_winner(table, best.classifier, train, test, output_dir)
 
 
 def campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Creating a Spark session and sharing it between concurrent actions."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,3 +45,14 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def on_demand(action: Callable[[], T]) -> Callable[[], T]:
+    """A function that runs ``action`` when it is first called, and gives that result to all callers and threads."""
+    remembered, lock = cache(action), threading.Lock()
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result

@@ -4,6 +4,8 @@ import pytest
 
 from holdfast import cli
 from holdfast.catalog import JOBS
+from holdfast.ml.training import TrainedModel
+from holdfast.storage.workspace import Workspace
 from tests.support import stored
 
 
@@ -23,22 +25,63 @@ def test_a_job_stores_its_tables_and_its_result(spark, small_dir, tmp_path):
     assert not stored(spark, tmp_path, "standardised").isEmpty()
 
 
-def test_a_model_is_refused_by_jobs_that_would_ignore_it(small_dir):
+@pytest.mark.parametrize("option", [["--model", "anywhere"], ["--seed", "1"]])
+def test_options_are_refused_by_jobs_that_would_ignore_them(small_dir, option):
     with pytest.raises(SystemExit):
-        cli.main(["run", "null_counts", "--data", small_dir, "--model", "anywhere"])
+        cli.main(["run", "null_counts", "--data", small_dir, *option])
+
+
+def test_outputs_are_listed_with_their_state(spark, tmp_path, capsys):
+    workspace = Workspace(spark, str(tmp_path))
+    for name in ("records", "records", "profile/summary"):
+        workspace.write(name, spark.range(1))
+    (tmp_path / "records" / "v00000003").mkdir()
+    cli.main(["outputs", str(tmp_path)])
+    assert capsys.readouterr().out.replace(str(tmp_path), "").splitlines() == [
+        "profile/summary\tcurrent\t/profile/summary/v00000001",
+        "records\tunfinished\t/records/v00000003",
+        "records\tcurrent\t/records/v00000002",
+        "records\tsuperseded\t/records/v00000001",
+    ]
+
+
+def test_any_csv_file_can_be_profiled_by_a_class_with_many_values(spark, tmp_path):
+    records = [f'{i:03d};{i / 2};"kind;{i % 3}";NA' for i in range(30)]
+    (tmp_path / "any.csv").write_text("\n".join(["", "value;value;kind;empty", *records, "7;-0;b;", '1;2;"broken;']))
+    cli.main(["profile", str(tmp_path / "any.csv"), "--output", str(tmp_path), "--by", "kind", "--separator", ";"])
+
+    profile = stored(spark, tmp_path, "column_profile").orderBy("column_position")
+    assert profile.select("column_name", "inferred_type", "distinct_count", "median", "top_value").collect() == [
+        ("value", "bigint", 30, 14, None),
+        ("value", "double", 30, 7, None),
+        ("kind", "string", 4, None, "kind;0"),
+        ("empty", "double", 0, None, None),
+    ]
+    assert [row.value for row in stored(spark, tmp_path, "preview").orderBy("line_id").collect()] == [0, 1, 2, 3, 4]
+    assert [row.line for row in stored(spark, tmp_path, "quarantine").collect()] == ['1;2;"broken;']
+    by_class = dict(stored(spark, tmp_path, "pair_counts").groupBy("class_label").sum("row_count").collect())
+    assert by_class == {"kind;0": 10, "kind;1": 10, "kind;2": 10, "b": 1}
+    assert stored(spark, tmp_path, "densities").count() == 2 * 3 * 200
 
 
 @pytest.mark.slow
-def test_any_labelled_csv_file_can_be_studied_and_its_model_applied(spark, tmp_path):
+def test_any_csv_file_can_be_studied_with_chosen_settings_even_if_its_deciding_feature_is_named_fold(spark, tmp_path):
     records = [f'{"FM"[i % 2]};{i if i % 9 else "NA"};note {i};{"yes" if i > 90 else "no"}' for i in range(150)]
     source, output = tmp_path / "clients.csv", tmp_path / "out"
-    source.write_text("\n".join(["Gender;idle.days;remark;y", *records, "F;1;unlabelled;"]))
-    roles = ["--label", "y", "--positive", "yes", "--ignore", "remark", "--separator", ";"]
-    cli.main(["study", str(source), "--output", str(output), *roles])
+    source.write_text("\n".join(["Gender;fold;remark.text;y", *records, "F;1;unlabelled;"]))
+    roles = ["--label", "y", "--positive", "yes", "--ignore", "remark.text", "--separator", ";"]
+    settings = "--test-share 0.3 --seed 7 --folds 2 --trees 9 --grid-trees 5 20 --grid-depths none 3 --max-bins 64"
+    cli.main(["study", str(source), "--output", str(output), *roles, *settings.split()])
+
+    scores = stored(spark, output, "search_scores").orderBy("candidate")
+    assert scores.select("max_depth", "trees").collect() == [(None, 5), (None, 20), (3, 5), (3, 20)]
+    assert [name for name in scores.columns if name.startswith("accuracy")] == ["accuracy_1", "accuracy_2"]
+    saved = TrainedModel.load(Workspace(spark, str(output)).current("model")).classifier
+    assert (saved.getMaxBins(), saved.getSeed()) == (64, 7)
 
     summary = stored(spark, output, "summary").collect()
-    assert [(row.train_rows, row.test_rows, row.roc_auc > 0.9) for row in summary] == [(120, 30, True)] * 2
+    assert [(row.train_rows, row.test_rows, row.roc_auc > 0.9) for row in summary] == [(105, 45, True)] * 2
 
-    (tmp_path / "new.csv").write_text("name,Gender,idle.days\nactive,,3\nidle,,140\n")
+    (tmp_path / "new.csv").write_text("name,Gender,fold\nactive,,3\nidle,,140\n")
     cli.main(["score", str(tmp_path / "new.csv"), "--model", str(output / "model"), "--output", str(output)])
     assert dict(stored(spark, output, "scores").select("name", "prediction").collect()) == {"active": 0, "idle": 1}

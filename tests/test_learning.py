@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from holdfast.functions.tables import small_table
@@ -14,13 +13,14 @@ from holdfast.ml.classifiers import TREES_PER_BATCH, BoostedTrees, Forest, Logis
 from holdfast.ml.experiment import verified_scores
 from holdfast.ml.explanation import dependence_curves, path_contributions, permutation_ranking
 from holdfast.ml.guided_search import guided_search
-from holdfast.ml.search import FOREST_GRID, CrossValidation, Trial, best_of, sample
-from holdfast.ml.training import TrainedModel, TrainingSet, positive_probability
-from holdfast.ml.tree_paths import TreePaths
+from holdfast.ml.search import CrossValidation, Trial, best_of, grid, sample
+from holdfast.ml.settings import DEFAULTS
+from holdfast.ml.training import TrainedModel, TrainingSet
 from holdfast.operators.metrics import cumulative_gains
 from holdfast.problem import Problem
 from tests.support import column
 
+FOREST_GRID = DEFAULTS.candidates
 PROBLEM = Problem("id", "left", categories=("plan",), measures=("idle", "noise", "flat"))
 SCHEMA = "id bigint, left int, plan string, idle double, noise double, flat int"
 
@@ -60,8 +60,26 @@ def test_the_same_rows_give_the_same_model_however_they_are_stored(rows, model):
     assert probabilities(again, rows) == probabilities(model, rows)
 
 
-def test_the_leaf_limit_bounds_the_model(training):
-    assert Forest(trees=3, max_leaves=8).fit(training.examples).totalNumNodes < 2 * 3 * 8
+@pytest.mark.slow
+def test_an_unlimited_tree_is_grown_in_full(spark):
+    measures = [F.xxhash64("id", F.lit(name)).cast("double").alias(name) for name in "abcdefghi"]
+    noise = spark.range(40_000).select("id", F.pmod(F.hash("id"), F.lit(2)).alias("left"), *measures)
+    forest = TrainingSet(noise, Problem.of(noise, "id", "left")).fit(Forest(trees=1)).classifier
+    assert (forest.totalNumNodes + 1) // 2 > 4096
+    assert forest.getMinWeightFractionPerNode() == 0
+
+
+def test_a_forest_learns_from_a_repeatable_sample_of_at_most_its_rows(rows, training):
+    bounded = Forest(trees=3, max_rows=100)
+    drawn = column(bounded.sample(training.examples), "key", "key")
+    assert len(drawn) == 100 and drawn == column(bounded.sample(training.examples.repartition(5)), "key", "key")
+    assert Forest(max_rows=600).sample(training.examples) is training.examples
+    assert len(probabilities(training.fit(bounded), rows)) == training.size == 600
+
+
+def test_the_caller_can_choose_the_number_of_tasks(rows):
+    examples = TrainingSet(rows, PROBLEM, tasks=5).examples
+    assert examples.select(F.spark_partition_id()).distinct().count() == 5
 
 
 def test_gaps_score_like_the_mean_and_new_categories_like_null(spark, rows, model):
@@ -93,6 +111,12 @@ def test_a_huge_vocabulary_and_an_overflowing_measure_do_not_stop_a_model(rows,
     assert (scores.prediction == scores.left).mean() > 0.85
 
 
+@pytest.mark.parametrize("name", ["fold", "Subset", "prediction"])
+def test_a_feature_that_a_study_would_overwrite_is_refused(name):
+    with pytest.raises(ValueError, match=f"overwrite.*{name}"):
+        Problem("id", "left", categories=(), measures=("idle", name))
+
+
 def test_training_needs_rows(rows):
     with pytest.raises(ValueError, match="no labelled rows"):
         TrainingSet(rows.limit(0), PROBLEM)
@@ -106,32 +130,12 @@ def test_a_saved_model_scores_raw_rows_and_a_different_one_is_caught(rows, train
         verified_scores(loaded, training.fit(Logistic()), rows, ["id"], "p").collect()
 
 
-def test_a_large_forest_holds_the_smaller_and_shallower_ones(spark, training, model):
-    def by_mllib(forest):
-        return column(forest.transform(training.examples).withColumn("p", positive_probability()), "p", "key")
-
-    paths = TreePaths(spark, model.classifier)
-    trimmed = training.examples.withColumn("p", paths.trimmed_probabilities([(60, 5), (50, 5), (60, 0)]))
-    whole, smaller, roots = np.array(column(trimmed, "p", "key")).T
-    np.testing.assert_allclose(whole, by_mllib(model.classifier), atol=1e-12)
-    np.testing.assert_allclose(smaller, by_mllib(Forest(trees=50, max_depth=5).fit(training.examples)), atol=1e-12)
-    np.testing.assert_allclose(roots, paths.base_probability)
-
-    deep, stumps = (
-        RandomForestClassifier(numTrees=3, maxDepth=depth, featureSubsetStrategy="all", seed=1).fit(training.examples)
-        for depth in (6, 1)
-    )
-    cut = training.examples.withColumn("p", TreePaths(spark, deep).trimmed_probabilities([(3, 1)])[0])
-    np.testing.assert_allclose(column(cut, "p", "key"), by_mllib(stumps), atol=1e-12)
-
-
-def test_shared_forests_score_as_separately_fitted_ones(rows):
-    folds = CrossValidation(rows, PROBLEM)
-    candidates = [Forest(trees=50, max_depth=4), Forest(trees=55, max_depth=4), Forest(trees=50, max_depth=2)]
-    shared, separate = folds.forest_trials(candidates), folds.trials(candidates)
+def test_forests_that_share_batches_score_exactly_as_separately_fitted_ones(rows):
+    folds = CrossValidation(rows, PROBLEM, folds=2)
+    deep = grid(Forest(trees=3), max_depth=[None, 30, 8])
+    candidates = [*grid(Forest(), max_depth=[2, 4], trees=[50, 55]), *deep, Forest(trees=4, max_depth=2, max_bins=4)]
     assert folds.size == 600
-    assert shared[:2] == separate[:2]
-    assert shared[2].accuracies == pytest.approx(separate[2].accuracies, abs=0.02)
+    assert folds.forest_trials(candidates) == folds.trials(candidates)
 
 
 def test_the_grid_is_ordered_and_ties_go_to_the_first():

@@ -4,8 +4,12 @@ import numpy as np
 import pytest
 
 from holdfast.bank import CHURN, MEASURES
+from holdfast.ml.training import TrainedModel
+from holdfast.operators.splitting import subsets
 from holdfast.plans import models
+from holdfast.plans.sampling import split_customers
 from holdfast.plans.shared_sql import SPLIT
+from holdfast.storage.workspace import Workspace
 from tests.support import ask_duckdb, roc_auc, write_tables
 
 pytestmark = pytest.mark.slow
@@ -82,12 +86,17 @@ def test_bayesian_search_tries_new_candidates_and_marks_the_best(spark, small_di
     assert list(table.expected_improvement.notna()) == [False, False, False, True]
     assert list(table.index[table.is_best]) == [table.mean_accuracy.idxmax()]
     assert table.mean_accuracy.max() > 1 - subset(small_dir, "train").churn.mean()
+    assert table.test_accuracy.notna().equals(table.is_best)
+    assert table.test_accuracy.max() > 1 - subset(small_dir, "test").churn.mean()
 
 
-def test_the_strongest_penalty_is_too_strong(spark, usual_dir):
-    table = models.tune_logistic_regression(spark, usual_dir).toPandas()
+def test_the_best_penalty_is_not_the_strongest_and_its_model_is_saved(spark, usual_dir, tmp_path):
+    table = models.tune_logistic_regression(spark, usual_dir, str(tmp_path)).toPandas()
     np.testing.assert_allclose(table.mean_accuracy, table.filter(like="accuracy_").mean(axis=1))
     assert table[table.is_best].penalty.item() < table.penalty.max()
+    saved = TrainedModel.load(Workspace(spark, str(tmp_path)).current("model"))
+    _, test = subsets(split_customers(spark, usual_dir))
+    assert saved.accuracy(test, "churn") == table[table.is_best].test_accuracy.item()
 
 
 def test_impurity_points_to_inactivity_and_complaints(spark, usual_dir):

@@ -3,10 +3,15 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 
 from holdfast.bank import CHURN, read_requests
+from holdfast.functions.tables import small_table
+from holdfast.ml.multiclass import NamedClassModel, study_classes
+from holdfast.ml.settings import StudySettings
 from holdfast.ml.training import TrainedModel
 from holdfast.plans import scoring, scoring_sql, streams, study, study_sql
+from holdfast.problem import Problem
 from holdfast.storage.workspace import Workspace
 from tests.support import ask_duckdb, assert_same_rows, write_rows
 
@@ -44,11 +49,12 @@ def test_the_forest_report_is_consistent_and_beats_the_majority(spark, usual_dir
     assert Workspace(spark, str(tmp_path)).read("predictions").count() == len(test)
 
 
-def test_the_grid_search_saves_its_winner(spark, small_dir, tmp_path):
-    table = study.tune_and_save_forest(spark, small_dir, str(tmp_path)).toPandas()
+def test_the_grid_search_beats_the_majority_and_saves_its_winner(spark, usual_dir, tmp_path):
+    table = study.tune_and_save_forest(spark, usual_dir, str(tmp_path)).toPandas()
+    assert (table.mean_accuracy > 1 - labels(usual_dir, "train").mean()).all()
     assert list(table.trees) == [50, 100, 200] * 4
     assert list(table.max_depth.fillna(0)) == [0] * 3 + [10] * 3 + [20] * 3 + [30] * 3
-    assert set(table.train_rows) == {len(labels(small_dir, "train"))}
+    assert set(table.train_rows) == {len(labels(usual_dir, "train"))}
     np.testing.assert_allclose(table.mean_accuracy, table.filter(like="accuracy_").mean(axis=1))
     assert list(table.index[table.is_best]) == [table.mean_accuracy.idxmax()]
 
@@ -58,8 +64,9 @@ def test_the_grid_search_saves_its_winner(spark, small_dir, tmp_path):
     assert (saved.getNumTrees, saved.getMaxDepth()) == (best.trees, best.max_depth or 30)
 
 
-def test_the_random_search_tests_only_its_winner(spark, small_dir):
-    table = study.random_search(spark, small_dir).toPandas()
+def test_the_random_search_beats_the_majority_and_tests_only_its_winner(spark, usual_dir):
+    table = study.random_search(spark, usual_dir).toPandas()
+    assert (table.mean_accuracy > 1 - labels(usual_dir, "train").mean()).all()
     assert list(table.candidate) == [1, 2, 3, 4]
     assert len(table.drop_duplicates(["max_depth", "trees"])) == 4
     assert list(table.index[table.test_accuracy.notna()]) == list(table.index[table.is_best])
@@ -82,6 +89,53 @@ def test_the_study_is_good_and_a_restart_redoes_only_unfinished_stages(spark, us
     assert redone == {"model", "tuned/predictions", "tuned/confusion_matrix", "tuned/report", "summary"}
 
 
+def test_three_models_are_tuned_and_the_best_by_its_folds_is_saved(spark, usual_dir, tmp_path):
+    settings = StudySettings(folds=2, trees=10, max_depth=2, grid_trees=(10, 20), grid_depths=(4,))
+    table = study.select_and_save_best_model(spark, usual_dir, str(tmp_path), settings).toPandas()
+    workspace, test = Workspace(spark, str(tmp_path)), labels(usual_dir, "test")
+    assert len(table) == 6 and (table.roc_auc >= 0.8).all()
+    assert set(zip(table.test_rows, table.test_churners)) == {(len(test), test.sum())}
+    wrong = table.false_positives + table.test_churners - table.true_positives
+    np.testing.assert_allclose(table.accuracy, 1 - wrong / table.test_rows)
+
+    means = workspace.read("fold_scores").toPandas().groupby(["model", "settings"]).accuracy.mean()
+    assert means.groupby("model").size().to_dict() == {"boosted": 4, "forest": 3, "logistic": 4}
+    np.testing.assert_allclose(table.cv_accuracy, means[list(zip(table.model, table.settings))])
+    tuned = table[table.stage == "tuned"].set_index("model").cv_accuracy
+    np.testing.assert_allclose(tuned, means.groupby("model").max()[tuned.index])
+
+    (final,) = table[table.is_final].itertuples()
+    assert (final.stage, final.cv_accuracy) == ("tuned", tuned.max())
+    raw = workspace.read("split").where("subset = 'test'")
+    assert TrainedModel.load(workspace.current("model")).accuracy(raw, "churn") == pytest.approx(final.accuracy)
+    assert len(list(tmp_path.glob("*/*/confusion_matrix"))) == len(list(tmp_path.glob("*/*/report"))) == 6
+
+
+def test_segments_are_predicted_well_and_the_saved_model_names_them(spark, usual_dir, tmp_path):
+    table = study.run_multiclass_study(spark, usual_dir, str(tmp_path)).toPandas()
+    probabilities = table.pivot(index="customer_id", columns="class_label", values="probability")
+    np.testing.assert_allclose(probabilities.sum(axis=1), 1)
+    chosen = table[table.is_predicted].set_index("customer_id").sort_index()
+    assert list(chosen.class_label) == list(probabilities.idxmax(axis=1))
+    largest_share = chosen.actual_label.value_counts(normalize=True).max()
+    assert (chosen.class_label == chosen.actual_label).mean() > largest_share + 0.05
+
+    workspace = Workspace(spark, str(tmp_path))
+    raw = workspace.read("split").where("subset = 'test'").drop("segment")
+    named = PipelineModel.load(workspace.current("model")).transform(raw).select("customer_id", "predicted_label")
+    assert dict(named.collect()) == chosen.class_label.to_dict()
+    assert NamedClassModel.load(workspace.current("model")).classes == list(probabilities.columns)
+    assert set(workspace.read("profile/densities").toPandas().segment) == set(probabilities.columns)
+
+
+def test_a_single_training_class_gets_all_the_probability_even_for_an_unseen_label(spark, tmp_path):
+    rows = small_table(spark, [(1, "one", 1.0), (2, "other", 2.0), (3, None, 3.0)], "id int, kind string, size double")
+    problem, workspace = Problem("id", "kind", (), ("size",)), Workspace(spark, str(tmp_path))
+    (row,) = study_classes(rows, problem, workspace, StudySettings(trees=20)).collect()
+    assert {row.class_label, row.actual_label} == {"one", "other"}
+    assert (row.probability, row.is_predicted) == (1, True)
+
+
 def test_the_loaded_model_scores_every_request_sensibly(spark, usual_dir):
     requests = read_requests(spark, usual_dir, ["days_inactive"])
     scores = scoring.load_and_score(spark, usual_dir).join(requests, "request_id", "full").toPandas()
