@@ -90,7 +90,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell
     return salted_join(prints, classes, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
-def _routes(count: int, max_distance: int, cell_rows: int) -> list[int]:
+def routes(count: int, max_distance: int, cell_rows: int = CELL_ROWS) -> list[int]:
     """Bit masks of the byte positions that route ``count`` fingerprints into lists of ``cell_rows`` or fewer."""
     depth = min(max(1, math.ceil(math.log(max(count, 1) / cell_rows, 256))), _BYTES - max_distance)
     choices = itertools.combinations(range(max_distance + depth), depth)
@@ -104,9 +104,9 @@ def _byte_mask(position: int) -> int:
 def _links(distinct: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
     """Links that connect exactly what the close pairs of fingerprints connect, without listing every such pair."""
     count = distinct.count()
-    routes = array_of(_routes(count, max_distance, cell_rows), "bigint")
+    masks = array_of(routes(count, max_distance, cell_rows), "bigint")
     cell = F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("route"))), F.lit(count // cell_rows + 1))
-    postings = distinct.withColumn("route", F.explode(routes)).withColumn("cell", cell)
+    postings = distinct.withColumn("route", F.explode(masks)).withColumn("cell", cell)
 
     sizes = postings.groupBy("route", "cell").agg(F.ceil(F.count("*") / (2 * cell_rows)).alias("slices"))
     crowded = materialize(sizes.where(F.col("slices") > 1))
