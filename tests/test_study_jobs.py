@@ -90,7 +90,7 @@ def test_the_study_is_good_and_a_restart_redoes_only_unfinished_stages(spark, us
 
 
 def test_three_models_are_tuned_and_the_best_by_its_folds_is_saved(spark, usual_dir, tmp_path):
-    settings = StudySettings(folds=2, trees=10, max_depth=2, grid_trees=(10, 20), grid_depths=(4,))
+    settings = StudySettings(folds=2, trees=20, max_depth=4, grid_trees=(10, 20), grid_depths=(6,))
     table = study.select_and_save_best_model(spark, usual_dir, str(tmp_path), settings).toPandas()
     workspace, test = Workspace(spark, str(tmp_path)), labels(usual_dir, "test")
     assert len(table) == 6 and (table.roc_auc >= 0.8).all()
