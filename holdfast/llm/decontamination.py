@@ -45,7 +45,8 @@ def with_benchmark_overlap(
     and repeated items count once. A null document has no words. An empty benchmark hits nothing.
 
     An automaton holds about ``automaton_bytes`` of patterns at most, and takes some 50 times that in memory. A larger
-    benchmark is cut into several, each of which costs one more scan of the documents; the result is the same.
+    benchmark is cut into several, each of which costs one more scan of the documents. The same words are then hit,
+    though one stretch may come as several spans.
     """
     spark = docs.sparkSession
     items = benchmark.select(readable(F.col("item_id").cast("string")), F.explode(F.array(*map(readable, fields))))

@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import array_of
 from holdfast.llm.factorization import FEATURES, FactorizationMachine, MachineSettings, SparseRows, fit_machine
 from holdfast.llm.tasks import map_texts, readable, share, struct_array
-from holdfast.llm.training import sigmoid
+from holdfast.llm.training import bounded_sample, sigmoid
 from holdfast.llm.words import Pieces, byte_view, hashes, split, tally
-from holdfast.operators.reshape import spread
 
 THRESHOLD = 0.5
-TRAINING_ROWS = 30_000
+MAX_TRAINING_ROWS = 30_000
 BUCKETS = 2**17
 SETTINGS = MachineSettings(shard_rows=4096)
 MAX_LABELLERS = 12
@@ -143,14 +142,14 @@ class QualityClassifier:
         cls,
         docs: DataFrame,
         labellers: Sequence[Labeller] = LABELLERS,
-        training_rows: int = TRAINING_ROWS,
+        max_rows: int = MAX_TRAINING_ROWS,
         settings: MachineSettings = SETTINGS,
     ) -> "QualityClassifier":
         """Estimate the labellers' accuracies on every ``text`` of ``docs``, then fit the scorer to posterior labels.
 
         Only the counts of the vote patterns are fetched, three to the power of the labellers at most. The scorer is
-        fitted on about ``training_rows`` texts or fewer, drawn by their hash; equal texts count once there. Blank
-        texts teach nothing, and without any others every score is one half.
+        fitted on at most ``max_rows`` texts, drawn by their hash; equal texts count once there. Blank texts teach
+        nothing, and without any others every score is one half.
         """
         if len(labellers) > MAX_LABELLERS:
             raise ValueError(f"at most {MAX_LABELLERS} labellers can be combined")
@@ -161,10 +160,9 @@ class QualityClassifier:
         counts = np.array([count for _, count in tallies], np.int64)
         label_model = LabelModel.fit(patterns, counts, labellers)
 
-        keyed = texts.withColumn("key", F.xxhash64("text"))
-        sample = keyed.where(F.abs(F.col("key") / 2.0**63) * int(counts.sum()) <= training_rows).distinct()
+        sample = bounded_sample(texts.withColumn("key", F.xxhash64("text")), int(counts.sum()), max_rows)
         features = map_texts("text", lambda chunk: _features(chunk).to_arrow(), FEATURES)
-        described = spread(sample).select("key", features.alias("features"), text_signals("text").alias("signals"))
+        described = sample.select("key", features.alias("features"), text_signals("text").alias("signals"))
         examples = described.withColumn("label", label_model.posterior(F.col("signals")))
         return cls(label_model, fit_machine(examples, BUCKETS, settings))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.factorization import FEATURES, FactorizationMachine, MachineSettings, SparseRows, fit_machine
 from holdfast.llm.tasks import chunks, map_texts, readable, share
+from holdfast.llm.training import bounded_sample
 from holdfast.llm.words import blanked, hashes, split, tally
 from holdfast.storage.scratch import materialize
 
@@ -105,7 +106,7 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _distinct_examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``key``, ``label`` and ``text``. Only the bounded sample of ids travels; the corpus is scanned in place."""
     known = labels.select("doc_id", F.col("toxic").cast("double").alias("label")).where(F.col("label").isin(0, 1))
-    sample = known.dropna().orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
+    sample = bounded_sample(known.withColumn("key", F.xxhash64("doc_id")), known.count(), max_rows)
     labelled = docs.select("doc_id", readable("text").alias("text")).join(F.broadcast(sample), "doc_id")
     distinct = labelled.groupBy("text").agg(F.avg("label").alias("label"))
     return materialize(distinct.withColumn("key", F.xxhash64("text")))

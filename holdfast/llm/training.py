@@ -20,6 +20,17 @@ FAN_IN = 16
 _SUMS = "sums binary"
 
 
+def bounded_sample(rows: DataFrame, count: int, max_rows: int) -> DataFrame:
+    """Of about ``count`` rows, the distinct ones with the ``max_rows`` smallest values of the hash column ``key``.
+
+    A filter first thins the rows to little more than the sample, so the table itself is never shuffled or sorted.
+    """
+    fraction = (max_rows + 5 * math.sqrt(max_rows)) / max(count, 1)
+    thinned = materialize(rows.where(F.col("key") / 2.0**64 + 0.5 <= fraction).distinct())
+    (last,) = thinned.select("key").orderBy("key").limit(max_rows).agg(F.max("key")).first()
+    return thinned.where(F.col("key") <= F.lit(last))
+
+
 def deal(examples: DataFrame, shards: int) -> DataFrame:
     """One partition for each shard, filled and ordered by the hash column ``key``."""
     return examples.repartitionById(shards, F.pmod("key", F.lit(shards)).cast("int")).sortWithinPartitions("key")

@@ -11,7 +11,7 @@ from holdfast.functions.tables import small_table
 from holdfast.llm import toxicity
 from holdfast.llm.factorization import FactorizationMachine, SparseRows
 from holdfast.llm.quality import LABELLERS, LabelModel, QualityClassifier, text_signals
-from holdfast.llm.training import FAN_IN, averaged_pass, deal
+from holdfast.llm.training import FAN_IN, averaged_pass, bounded_sample, deal
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, applied, prose, texts_table
 
 
@@ -44,6 +44,12 @@ def test_averaging_along_the_tree_weighs_every_example_once(spark):
     assert averaged_pass(dealt, FAN_IN + 3, np.ones(2), take_mean) == pytest.approx([1 + 3283.5] * 2)
 
 
+@pytest.mark.parametrize("count", [0, 30, 5000])
+def test_a_sample_holds_the_smallest_hashes_up_to_its_bound(spark, count):
+    rows = spark.range(count).withColumn("key", F.xxhash64("id"))
+    assert bounded_sample(rows, count, max_rows=100).orderBy("key").collect() == rows.orderBy("key").take(100)
+
+
 def test_factors_learn_which_insult_targets_which_group_where_weights_alone_cannot(spark):
     chance = random.Random(1)
     cases = [(chance.randint(0, 1), chance.randint(0, 1)) for _ in range(1000)]
@@ -103,7 +109,7 @@ def test_the_scorer_tells_new_junk_from_new_prose(spark):
     def corpus(good: int, bad: int) -> list[str]:
         return [prose(chance, 90) for _ in range(good)] + [spoil(prose(chance, 90)) for spoil in spoilers * bad]
 
-    model = QualityClassifier.fit(texts_table(spark, [*corpus(500, 30), *ODD_TEXTS]), training_rows=400)
+    model = QualityClassifier.fit(texts_table(spark, [*corpus(500, 30), *ODD_TEXTS]), max_rows=400)
     scores = applied(spark, model.score("text"), [prose(chance, 20_000), *corpus(19, 4), None, " "])
     assert min(scores[:20]) > 0.5 > max(scores[20:])
     assert scores[-2:] == [0, 0]
