@@ -98,14 +98,13 @@ def fit_machine(examples: DataFrame, width: int, settings: MachineSettings) -> F
 
     Without examples every probability is one half.
     """
-    examples = materialize(examples.select("key", F.col("label").cast("double"), "features"))
-    count, positives = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
+    shards = max(1, math.ceil(examples.count() / settings.shard_rows))
+    dealt = materialize(deal(examples.select("key", F.col("label").cast("double"), "features"), shards))
+    count, positives = dealt.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     table = np.zeros((width, 1 + settings.rank))
     table[:, 1:] = np.random.default_rng(settings.seed).normal(0, _INITIAL_SPREAD * bool(count), (width, settings.rank))
     parameters = np.append(math.log((positives + 1) / (count - positives + 1)), table)
 
-    shards = max(1, math.ceil(count / settings.shard_rows))
-    dealt = materialize(deal(examples, shards))
     for number in range(settings.passes):
         parameters = averaged_pass(dealt, shards, parameters, partial(_improve, settings, number))
     return FactorizationMachine(parameters, settings.rank)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.tasks import share
+from holdfast.storage.scratch import materialize
 
 FAN_IN = 16
 
@@ -57,7 +58,7 @@ def averaged_pass(
     while shards > FAN_IN:
         shards = math.ceil(shards / FAN_IN)
         numbered = sums.withColumn("parent", F.spark_partition_id() % shards)
-        sums = numbered.repartitionById(shards, "parent").mapInArrow(add, _SUMS)
+        sums = numbered.repartitionById(shards, "parent").sortWithinPartitions("sums").mapInArrow(add, _SUMS)
     total = _total(sums.toArrow().to_batches(), size)
     shared.unpersist()
     return (total[:-1] / total[-1]).astype(parameters.dtype) if total[-1] else parameters
