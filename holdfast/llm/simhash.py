@@ -6,12 +6,14 @@ lists fingerprints by position and byte. A pair is tallied once for every list t
 
 To spread the index over tasks, note that such a pair shares t of the first d + t positions. Each fingerprint is
 therefore sent along every *route*, a choice of t such positions, to the cell that its bytes there name. t rises with
-the corpus, so that cells stay small. A cell that near copies still overfill is cut into slices, and every two slices
-meet in a task of their own.
+the corpus, so that cells stay small. Where similar documents overfill a cell many times, its route is lengthened by one
+more position, up to all 8 - d. A cell that is still too full is cut into slices, and every two slices meet in a task of
+their own.
 """
 
 import itertools
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import array_of
+from holdfast.functions.literals import array_of, map_of
 from holdfast.llm.components import LINKS, connected_components, stars
 from holdfast.llm.tasks import map_texts, ranges
 from holdfast.llm.words import encoded
@@ -32,6 +34,8 @@ HASH_SEED = 42
 CELL_ROWS = 512
 
 _BYTES = 8
+# Up to so many slices copy a fingerprint less often than a longer route might.
+_FEW_SLICES = 4
 _HASHES_AT_ONCE = 2**15
 
 
@@ -97,33 +101,52 @@ def routes(count: int, max_distance: int, cell_rows: int = CELL_ROWS) -> list[in
     return [sum(map(_byte_mask, positions)) for positions in choices]
 
 
+def _longer_routes(route: int, max_distance: int) -> list[int]:
+    """The route with each position that can be the next one shared by a close pair; none if it has all 8 - d."""
+    used = [position for position in range(_BYTES) if route & _byte_mask(position)]
+    last = max_distance + len(used)
+    return [route | _byte_mask(position) for position in range(used[-1] + 1, last + 1)] if last < _BYTES else []
+
+
 def _byte_mask(position: int) -> int:
     return int.from_bytes((0xFF << 8 * position).to_bytes(_BYTES), signed=True)
 
 
 def _links(distinct: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
     """Links that connect exactly what the close pairs of fingerprints connect, without listing every such pair."""
-    count = distinct.count()
-    masks = array_of(routes(count, max_distance, cell_rows), "bigint")
-    cell = F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("route"))), F.lit(count // cell_rows + 1))
-    postings = distinct.withColumn("route", F.explode(masks)).withColumn("cell", cell)
-
-    sizes = postings.groupBy("route", "cell").agg(F.ceil(F.count("*") / (2 * cell_rows)).alias("slices"))
-    crowded = materialize(sizes.where(F.col("slices") > 1))
-    slices = F.coalesce("slices", F.lit(1))
-    sliced = lookup(postings, crowded, ["route", "cell"], row_key=["fingerprint"]).select(
-        *postings.columns,
-        F.pmod(F.xxhash64("fingerprint"), slices).alias("slice"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("partner"),
-    )
-    tiled = sliced.withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
+    count = max(distinct.count(), 1)
+    masks = routes(count, max_distance, cell_rows)
+    postings, settled = distinct.withColumn("route", F.explode(array_of(masks, "bigint"))), []
+    while count:
+        key = F.col("fingerprint").bitwiseAND(F.col("route"))
+        placed = postings.withColumn("cell", F.pmod(F.xxhash64(key), F.lit(count // cell_rows + 1)))
+        sizes = placed.groupBy("route", "cell").agg(F.ceil(F.count("*") / (2 * cell_rows)).alias("slices"))
+        crowded = materialize(sizes.where(F.col("slices") > 1))
+        marked = lookup(placed, crowded, ["route", "cell"], row_key=["fingerprint"]).fillna(1, "slices")
+
+        longer = {mask: _longer_routes(mask, max_distance) for mask in masks}
+        masks = list(itertools.chain(*longer.values()))
+        moves_on = (F.col("slices") > _FEW_SLICES) & bool(masks)
+        settled.append(marked.where(~moves_on))
+        by_route = crowded.where(moves_on).groupBy("route").sum("slices").collect()
+        if count := 2 * cell_rows * max([slices for _, slices in by_route], default=0):
+            onward = F.explode(map_of(longer, "bigint", "array<bigint>")[F.col("route")])
+            postings = materialize(marked.where(moves_on).select("fingerprint", onward.alias("route")))
+    return reduce(DataFrame.union, [_links_in_cells(part, max_distance) for part in settled])
+
+
+def _links_in_cells(postings: DataFrame, max_distance: int) -> DataFrame:
+    """Search each cell, or each two of its ``slices``, in a task of bounded size."""
+    own = F.pmod(F.xxhash64("fingerprint"), "slices")
+    paired = postings.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    tile = ["route", "cell", F.least(own, "partner").alias("low"), F.greatest(own, "partner").alias("high")]
 
     def link_tile(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         fingerprints = members["fingerprint"].to_numpy()
         one, other = close_pairs(fingerprints, key[0].as_py(), max_distance)
         return pa.table(list(stars(fingerprints[one], fingerprints[other])), ["node", "root"])
 
-    return tiled.drop("slice", "partner").groupBy("route", "cell", "low", "high").applyInArrow(link_tile, LINKS)
+    return paired.select(*tile, "fingerprint").groupBy("route", "cell", "low", "high").applyInArrow(link_tile, LINKS)
 
 
 def close_pairs(fingerprints: np.ndarray, route: int, max_distance: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from holdfast.functions.tables import small_table
 from holdfast.llm.components import connected_components
 from holdfast.llm.simhash import close_pairs, fingerprint, group_fingerprints, routes, without_near_duplicates
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, applied, prose
+from tests.support import column
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -32,8 +33,8 @@ def smallest_reachable(count: int, links) -> list[int]:
 
 
 def clustered_fingerprints(chance: random.Random, count: int) -> np.ndarray:
-    """Chains of small changes, and a third that differ only within two bytes."""
-    prints = [chance.getrandbits(16) << 48 | 0xABCDEF for _ in range(count // 3)]
+    """Chains of small changes, and a third that differ only within three bytes."""
+    prints = [chance.getrandbits(18) << 46 | 0xABCDEF for _ in range(count // 3)]
     while len(prints) < count:
         flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 5)))
         prints.append(chance.getrandbits(64) if chance.random() < 0.2 else prints[-1] ^ flips)
@@ -58,10 +59,11 @@ def test_the_routes_of_any_corpus_size_together_find_every_close_pair(corpus_siz
     assert found == all_close_pairs(prints, distance)
 
 
-def test_groups_are_exact_when_crowded_cells_are_cut_into_slices(spark):
+@pytest.mark.parametrize("cell_rows", [30, 6], ids=["sliced", "lengthened and sliced"])
+def test_groups_are_exact_when_cells_are_crowded(spark, cell_rows):
     prints = clustered_fingerprints(random.Random(1), 450)
     table = small_table(spark, enumerate(prints.tolist()), "doc_id bigint, fingerprint bigint")
-    found = [row.component_id for row in group_fingerprints(table, cell_rows=20).orderBy("doc_id").collect()]
+    found = column(group_fingerprints(table, cell_rows=cell_rows), "component_id", "doc_id")
     assert found == smallest_reachable(len(prints), all_close_pairs(prints, 3))
 
 
