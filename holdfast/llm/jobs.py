@@ -148,6 +148,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        nearest_embeddings,
+        toxicity_scores,
+        benchmark_overlap,
+        document_languages,
+        language_model_scores,
+        source_mix,
+        license_findings,
+        near_duplicates,
+        secret_findings,
+        quality_scores,
+    )
+}
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 

@@ -5,6 +5,7 @@ import re
 import pandas as pd
 import pytest
 
+from holdfast.llm import __main__ as command_line
 from holdfast.llm import jobs, jobs_sql
 from tests.llm.corpus import ask_duckdb
 from tests.losses import lose_executor_state, repeated_losses
@@ -17,17 +18,7 @@ STATED = {
     jobs.source_mix: jobs_sql.SOURCE_SIZES,
     jobs.secret_findings: jobs_sql.SECRET_COUNTS,
 }
-PER_DOCUMENT = [
-    jobs.toxicity_scores,
-    jobs.benchmark_overlap,
-    jobs.document_languages,
-    jobs.language_model_scores,
-    jobs.source_mix,
-    jobs.license_findings,
-    jobs.near_duplicates,
-    jobs.secret_findings,
-    jobs.quality_scores,
-]
+PER_DOCUMENT = [job for job in jobs.JOBS.values() if job is not jobs.nearest_embeddings]
 
 
 def with_truth(result, data_dir: str, table: str) -> pd.DataFrame:
@@ -42,7 +33,7 @@ def test_job_matches_its_sql(spark, request, job, tables):
     assert_same_rows(job(spark, data_dir).select(expected.column_names).toArrow(), expected)
 
 
-@pytest.mark.parametrize("job", [jobs.nearest_embeddings, *PER_DOCUMENT])
+@pytest.mark.parametrize("job", jobs.JOBS.values())
 def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
@@ -74,6 +65,12 @@ def test_quality_agrees_with_labels_that_it_never_saw(spark, usual_dir):
     assert (labelled.predicted == labelled.quality).groupby(labelled.quality).mean().min() > 0.95
 
 
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["license_findings", "--data", small_dir, "--result", str(tmp_path / "found")])
+    assert len(pd.read_parquet(tmp_path / "found")) == len(pd.read_parquet(f"{small_dir}/documents.parquet"))
+
+
 def test_the_secret_scan_runs_no_python(spark, small_dir):
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", plan_of(jobs.secret_findings(spark, small_dir)))
 
