@@ -61,8 +61,8 @@ def find_secrets(
     """The secrets of a whole text: structs of ``kind``, ``start`` and ``end`` in code points, and ``start_byte``.
 
     Ends are exclusive. An assignment's span is the assigned value. Spans of one kind do not overlap, and those of
-    different kinds may; a 'random' span is left out where a pattern finds the same characters. The order is by start,
-    then as in ``KINDS``. A null or empty text has an empty array.
+    different kinds may: an assigned value that is also 'random' is hardly a placeholder. The order is by start, then
+    as in ``KINDS``. A null or empty text has an empty array.
     """
     token = f"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{{min_token_chars},}})"
 
@@ -72,15 +72,7 @@ def find_secrets(
         by_kind = (assigned, _matches(content, _ACCESS_KEY), _matches(content, _HEX), random)
         return F.sort_array(F.concat(*[_as_spans(found, rank) for rank, found in enumerate(by_kind)]))
 
-    def without_repeats(spans: Column) -> Column:
-        def is_new(span: Column, index: Column) -> Column:
-            others = [F.get(spans, index - back) for back in range(1, len(KINDS))]
-            covered = F.greatest(*[other["end"] for other in others], F.lit(0)) >= span["end"]
-            return (span["kind"] != "random") | ~covered
-
-        return F.transform(F.filter(spans, is_new), lambda span: span.dropFields("rank"))
-
-    return _let(_let(readable(text), search), without_repeats)
+    return F.transform(_let(readable(text), search), lambda span: span.dropFields("rank"))
 
 
 def redact_secrets(text: Column | str, spans: Column | None = None, placeholder: str = PLACEHOLDER) -> Column:

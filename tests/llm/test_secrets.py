@@ -81,7 +81,8 @@ def test_unmarked_keys_of_every_encoding_are_found_and_longer_ones_more_surely(s
     chance = random.Random(length)
     keys = ["".join(chance.choices(alphabet, k=length)) for alphabet in ALPHABETS.values() for _ in range(40)]
     found = applied(spark, find_secrets("text"), [f"é, {key}." for key in keys])
-    assert np.mean([[(span.start, span.end) for span in own] == [(3, 3 + length)] for own in found]) >= recall
+    by_battery = [[(span.start, span.end) for span in own if span.kind == "random"] for own in found]
+    assert by_battery.count([(3, 3 + length)]) >= recall * len(keys)
 
 
 def test_ordinary_tokens_are_left_alone_and_raise_the_bar_for_a_doubtful_one(spark):
