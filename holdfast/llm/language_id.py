@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import map_of
+from holdfast.llm.model_store import load_fields, save_fields
 from holdfast.llm.tasks import map_texts, readable, share
 from holdfast.llm.words import LETTER_BYTES, encoded
 
@@ -90,6 +91,14 @@ class LanguageIdentifier:
 
         return map_texts(text, identify, _PREDICTION)
 
+    def save(self, path: str) -> None:
+        save_fields(path, languages=list(self.dictionaries), dictionaries=list(self.dictionaries.values()))
+
+    @classmethod
+    def load(cls, path: str) -> "LanguageIdentifier":
+        saved = load_fields(path)
+        return cls(dict(zip(saved["languages"], saved["dictionaries"])))
+
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     """A compressor that takes every match of four bytes. The optimal parsers pass over them in short texts."""

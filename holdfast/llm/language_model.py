@@ -15,10 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.log_bilinear import Network, Shape
+from holdfast.llm.model_store import load_fields, save_fields
 from holdfast.llm.tasks import CHUNK_BYTES, chunks, list_array, map_texts, readable, share, struct_array
 from holdfast.llm.training import AdaGrad, averaged_pass, deal
 from holdfast.llm.words import Pieces, byte_view, split
@@ -38,7 +39,8 @@ class Settings:
     """The model's size and its training.
 
     The counts of ``head_tokens`` frequent tokens are broadcast, and the others are joined. Training is one pass over
-    all tokens, made in ``stages`` one after the other, each in parallel shards of about ``shard_tokens``.
+    all tokens, made in ``stages`` one after the other, each in parallel shards of about ``shard_tokens``. Shards grow
+    beyond that where a stage would otherwise have more than ``max_shards``.
     """
 
     own_symbols: int = 1536
@@ -48,6 +50,7 @@ class Settings:
     head_tokens: int = 2**19
     stages: int = 4
     shard_tokens: int = 500_000
+    max_shards: int = 50_000
     batch_tokens: int = 2048
     min_steps: int = 50
     noise_samples: int = 16
@@ -119,6 +122,27 @@ class LanguageModel:
             (log_counts + F.col("log_symbols")).alias("score"),
         )
 
+    def save(self, path: str) -> None:
+        self.counts.write.parquet(f"{path}/counts")
+        vocabulary = self.vocabulary
+        save_fields(
+            f"{path}/network",
+            totals=[self.train_tokens, self.distinct_tokens],
+            head=vocabulary.head.to_pylist(),
+            counts=vocabulary.counts,
+            own=vocabulary.own,
+            masses=vocabulary.masses,
+            shape=list(self.network.shape),
+            parameters=self.network.parameters,
+        )
+
+    @classmethod
+    def load(cls, path: str) -> "LanguageModel":
+        saved = load_fields(f"{path}/network")
+        vocabulary = Vocabulary(pa.array(saved["head"], pa.string()), saved["counts"], saved["own"], saved["masses"])
+        network = Network(Shape(*saved["shape"].tolist()), saved["parameters"])
+        return cls(SparkSession.active().read.parquet(f"{path}/counts"), *saved["totals"].tolist(), vocabulary, network)
+
 
 def _tokens(texts: pa.Array) -> Pieces:
     return split(pc.binary_join_element_wise(pc.ascii_lower(texts), END, " "))
@@ -177,7 +201,7 @@ def _train(docs: DataFrame, vocabulary: Vocabulary, train_tokens: int, settings:
     shape = Shape(len(vocabulary.masses), settings.context, settings.width)
     frequencies = vocabulary.masses / vocabulary.masses.sum()
     parameters = Network.untrained(shape, frequencies, settings.seed).parameters
-    shards = max(1, math.ceil(train_tokens / settings.stages / settings.shard_tokens))
+    shards = min(train_tokens // (settings.stages * settings.shard_tokens) + 1, settings.max_shards)
     for stage in range(settings.stages):
         own = examples.where(F.pmod(F.xxhash64("key"), F.lit(settings.stages)) == stage)
         improve = partial(_improve, shape, frequencies, settings, settings.rate / (1 + stage))

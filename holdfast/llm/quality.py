@@ -8,7 +8,7 @@ heuristics are silent.
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.literals import array_of
 from holdfast.llm.factorization import FEATURES, FactorizationMachine, MachineSettings, SparseRows, fit_machine
+from holdfast.llm.model_store import load_fields, save_fields
 from holdfast.llm.tasks import map_texts, readable, share, struct_array
 from holdfast.llm.training import bounded_sample, sigmoid
 from holdfast.llm.words import Pieces, byte_view, hashes, split, tally
@@ -164,7 +165,7 @@ class QualityClassifier:
         features = map_texts("text", lambda chunk: _features(chunk).to_arrow(), FEATURES)
         described = sample.select("key", features.alias("features"), text_signals("text").alias("signals"))
         examples = described.withColumn("label", label_model.posterior(F.col("signals")))
-        return cls(label_model, fit_machine(examples, BUCKETS, settings))
+        return cls(label_model, fit_machine(examples, BUCKETS, replace(settings, rank=0)))
 
     def score(self, text: Column | str) -> Column:
         """The probability that each whole text is good; 0 for a null or blank one."""
@@ -176,6 +177,22 @@ class QualityClassifier:
 
         return map_texts(text, probabilities, pa.float64())
 
+    def save(self, path: str) -> None:
+        save_fields(
+            path,
+            labellers=[labeller._asdict() for labeller in self.label_model.labellers],
+            good_share=self.label_model.good_share,
+            accuracies=self.label_model.accuracies.ravel(),
+            weights=self.scorer.parameters,
+        )
+
+    @classmethod
+    def load(cls, path: str) -> "QualityClassifier":
+        saved = load_fields(path)
+        labellers = tuple(Labeller(**labeller) for labeller in saved["labellers"])
+        label_model = LabelModel(labellers, saved["good_share"], saved["accuracies"].reshape(-1, 2))
+        return cls(label_model, FactorizationMachine(saved["weights"], rank=0))
+
 
 def _votes(signals: Column, labellers: Sequence[Labeller]) -> Column:
     return F.array(*[labeller.vote(signals) for labeller in labellers])

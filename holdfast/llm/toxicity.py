@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.factorization import FEATURES, FactorizationMachine, MachineSettings, SparseRows, fit_machine
+from holdfast.llm.model_store import load_fields, save_fields
 from holdfast.llm.tasks import chunks, map_texts, readable, share
 from holdfast.llm.training import bounded_sample
 from holdfast.llm.words import blanked, hashes, split, tally
@@ -89,6 +90,14 @@ class ToxicityModel:
 
         return map_texts(text, probabilities, pa.float64())
 
+    def save(self, path: str) -> None:
+        save_fields(path, **self.terms._asdict(), parameters=self.machine.parameters, rank=self.machine.rank)
+
+    @classmethod
+    def load(cls, path: str) -> "ToxicityModel":
+        saved = load_fields(path)
+        return cls(Terms(saved["hashes"], saved["cues"]), FactorizationMachine(saved["parameters"], saved["rank"]))
+
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every occurrence of a term as its text and its code, and the hash for each code."""

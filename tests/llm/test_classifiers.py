@@ -67,12 +67,13 @@ def test_factors_learn_which_insult_targets_which_group_where_weights_alone_cann
     assert held_out_accuracy(0) < 0.65
 
 
-def test_insults_count_at_the_end_of_a_long_text_and_copies_do_not_outvote_the_rest(spark):
+def test_insults_count_at_the_end_of_a_long_text_and_copies_do_not_outvote_the_rest(spark, tmp_path):
     chance = random.Random(2)
     texts = [prose(chance, 40) + " Blarghead, snorkface!" * (key % 5 == 0) for key in range(400)]
     texts += ["a blarghead"] * 300
     labels = small_table(spark, [(key, int(key < 400 and key % 5 == 0)) for key in range(700)], "doc_id int, toxic int")
-    model = toxicity.ToxicityModel.fit(texts_table(spark, texts), labels, max_rows=600)
+    toxicity.ToxicityModel.fit(texts_table(spark, texts), labels, max_rows=600).save(str(tmp_path / "model"))
+    model = toxicity.ToxicityModel.load(str(tmp_path / "model"))
     *clean, insulting = applied(spark, model.score("text"), [*ODD_TEXTS, LONG_TEXT, f"{LONG_TEXT} SNORKFACE,blarghead"])
     assert max(clean) < 0.3 and insulting > toxicity.THRESHOLD
 
@@ -97,7 +98,7 @@ def test_signals_of_a_short_text_by_hand(spark):
     assert found.asDict() == pytest.approx({name: count / 9 for name, count in shares.items()} | others)
 
 
-def test_the_scorer_tells_new_junk_from_new_prose(spark):
+def test_a_saved_scorer_tells_new_junk_from_new_prose(spark, tmp_path):
     chance = random.Random(4)
     # Deliberately corrupted texts.
     spoilers = [
@@ -109,7 +110,10 @@ def test_the_scorer_tells_new_junk_from_new_prose(spark):
     def corpus(good: int, bad: int) -> list[str]:
         return [prose(chance, 90) for _ in range(good)] + [spoil(prose(chance, 90)) for spoil in spoilers * bad]
 
-    model = QualityClassifier.fit(texts_table(spark, [*corpus(500, 30), *ODD_TEXTS]), max_rows=400)
+    QualityClassifier.fit(texts_table(spark, [*corpus(500, 30), *ODD_TEXTS]), max_rows=400).save(str(tmp_path / "m"))
+    model = QualityClassifier.load(str(tmp_path / "m"))
+    assert model.label_model.labellers == LABELLERS
+    assert model.label_model.good_share == pytest.approx(500 / 590, abs=0.02)
     scores = applied(spark, model.score("text"), [prose(chance, 20_000), *corpus(19, 4), None, " "])
     assert min(scores[:20]) > 0.5 > max(scores[20:])
     assert scores[-2:] == [0, 0]

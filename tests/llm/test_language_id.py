@@ -55,3 +55,16 @@ def test_dictionaries_are_bounded_and_do_not_depend_on_partitions(docs):
 def test_without_any_language_only_letterless_texts_are_rejected(spark, docs):
     found = applied(spark, LanguageIdentifier.fit(docs.where("lang IS NULL")).predict("text"), ["some words", "42"])
     assert [(own.lang, own.rejected) for own in found] == [("und", False), ("und", True)]
+
+
+def test_saving_keeps_the_dictionaries_and_their_order(identifier, tmp_path):
+    identifier.save(str(tmp_path / "model"))
+    loaded = LanguageIdentifier.load(str(tmp_path / "model"))
+    assert list(loaded.dictionaries.items()) == list(identifier.dictionaries.items())
+
+
+def test_a_lone_language_keeps_its_own_texts_and_rejects_others(spark, docs):
+    chance = random.Random(4)
+    texts = [*[prose(chance, words, "br") for words in (5, 30, 60, 400)], prose(chance, 60, "xq")]
+    found = applied(spark, LanguageIdentifier.fit(docs.where("lang = 'br'")).predict("text"), texts)
+    assert [(own.lang, own.rejected) for own in found] == [("br", False)] * 4 + [("br", True)]

@@ -12,6 +12,7 @@ from holdfast.llm import log_bilinear
 from holdfast.llm.language_model import LanguageModel, Settings
 from holdfast.llm.log_bilinear import Network, Shape
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, texts_table
+from tests.support import assert_same_rows
 
 SHAPE = Shape(symbols=7, context=3, width=4)
 SMALL = Settings(own_symbols=12, classes=8, head_tokens=25, stages=2, shard_tokens=4000)
@@ -100,3 +101,9 @@ def test_context_makes_new_text_likelier_than_frequencies_do_and_than_its_shuffl
     ordered, shuffled = sorted(model.score(both).collect())
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert ordered.score > ordered.base_score + 20 > shuffled.score + 20
+
+
+def test_a_saved_model_gives_the_same_scores(spark, model, training_texts, tmp_path):
+    model.save(str(tmp_path / "model"))
+    loaded, docs = LanguageModel.load(str(tmp_path / "model")), texts_table(spark, training_texts[-20:])
+    assert_same_rows(loaded.score(docs).toArrow(), model.score(docs).toArrow(), tolerance=1e-4)
