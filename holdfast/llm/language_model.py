@@ -6,11 +6,11 @@ one added, and one more count is left for unknown tokens. So probabilities add u
 is a table of any size, while the network stays small.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from holdfast.llm.log_bilinear import Network, Shape
 from holdfast.llm.model_store import load_fields, save_fields
 from holdfast.llm.tasks import CHUNK_BYTES, chunks, list_array, map_texts, readable, share, struct_array
 from holdfast.llm.training import AdaGrad, averaged_pass, deal
-from holdfast.llm.words import Pieces, byte_view, split
+from holdfast.llm.words import Pieces, byte_view, encoded, split
 from holdfast.operators.joins import salted_join
 from holdfast.storage.scratch import materialize
 
@@ -58,7 +58,8 @@ class Settings:
     seed: int = 42
 
 
-class Vocabulary(NamedTuple):
+@dataclass(frozen=True)
+class Vocabulary:
     """The ``head`` tokens by falling ``counts``; the first ``own`` are symbols. ``masses`` are the symbols' counts."""
 
     head: pa.Array
@@ -68,10 +69,14 @@ class Vocabulary(NamedTuple):
 
     def look_up(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each spelling's symbol, and its count if it is in the head, or else 0."""
-        ranks = pc.index_in(spellings, self.head).fill_null(len(self.head)).to_numpy()
+        ranks = np.fromiter(map(self._ranks.get, encoded(spellings), itertools.repeat(len(self.head))), np.int64)
         classes = self.own + _classes(spellings, len(self.masses) - self.own)
         return np.where(ranks < self.own, ranks, classes).astype(np.int16), np.append(self.counts, 0)[ranks]
 
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        return dict(zip(encoded(self.head), itertools.count()))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -226,9 +231,12 @@ def _improve(
         symbols = batch["symbols"].flatten().to_numpy().astype(np.int32)
         contexts = shape.contexts(symbols, pc.list_parent_indices(batch["symbols"]).to_numpy())
         steps = max(math.ceil(len(symbols) / (groups * _GROUP_TOKENS)), 0 if seen else settings.min_steps)
-        for chosen in np.resize(rng.permutation(len(symbols)), (steps, groups, _GROUP_TOKENS)):
-            noise = rng.choice(len(frequencies), (groups, settings.noise_samples), p=frequencies)
-            descent.step(network.contrastive_gradient(contexts[chosen.ravel()], symbols[chosen], noise, log_noise))
+        turns = np.resize(rng.permutation(len(symbols)), (steps, groups, _GROUP_TOKENS))
+        noise_counts = rng.multinomial(steps * groups * settings.noise_samples, frequencies)
+        noises = rng.permutation(np.repeat(np.arange(shape.symbols), noise_counts)).reshape(steps, groups, -1)
+        for chosen, noise in zip(turns, noises):
+            before = contexts.take(chosen.ravel(), axis=0)
+            descent.step(network.contrastive_gradient(before, symbols.take(chosen), noise, log_noise))
         seen += len(symbols)
     return seen
 

@@ -14,7 +14,7 @@ from holdfast.llm.training import sigmoid, sum_rows
 
 _INITIAL_SPREAD = 0.1
 _TOKENS_AT_ONCE = 2**15
-_CONTEXTS_AT_ONCE = 128
+_CONTEXTS_AT_ONCE = 48
 _REMEMBERED_CONTEXTS = 4_200_013
 
 
@@ -87,7 +87,7 @@ class Network:
         return np.concatenate([gradient.ravel() for gradient in gradients], dtype=self.parameters.dtype)
 
     def _embed(self, contexts: np.ndarray) -> np.ndarray:
-        return self.inputs.take(contexts, axis=0).reshape(len(contexts), -1)
+        return self.inputs.take(contexts, axis=0).reshape(-1, len(self.positions))
 
     def _predict(self, contexts: np.ndarray) -> np.ndarray:
         """The predicted embeddings, followed by a 1 that picks up the bias."""
@@ -107,16 +107,19 @@ class Network:
         slots = codes % len(known_codes)
         values, missing = known_values[slots], np.flatnonzero(known_codes[slots] != codes)
         new_codes, firsts, places = np.unique(codes[missing], return_index=True, return_inverse=True)
-
-        computed = np.empty(len(firsts), np.float32)
-        for start in range(0, len(firsts), _CONTEXTS_AT_ONCE):
-            part = slice(start, start + _CONTEXTS_AT_ONCE)
-            scores = self._predict(contexts[missing[firsts[part]]]) @ self.outputs.T
-            highest = scores.max(axis=1)
-            scores -= highest[:, None]
-            computed[part] = highest + np.log(np.exp(scores, out=scores).sum(axis=1))
-
+        computed = self._log_sums(self._predict(contexts[missing[firsts]]))
         values[missing] = computed[places]
         new_slots, winners = np.unique(new_codes % len(known_codes), return_index=True)
         known_codes[new_slots], known_values[new_slots] = new_codes[winners], computed[winners]
         return values
+
+    def _log_sums(self, predicted: np.ndarray) -> np.ndarray:
+        """The log of the summed exponentials of all symbols' scores, in blocks that stay in the processor's cache."""
+        sums, outputs = np.empty(len(predicted), np.float32), np.ascontiguousarray(self.outputs.T)
+        ones = np.ones(self.shape.symbols, predicted.dtype)
+        for start in range(0, len(predicted), _CONTEXTS_AT_ONCE):
+            scores = predicted[start : start + _CONTEXTS_AT_ONCE] @ outputs
+            highest = scores.max(axis=1)
+            scores -= highest[:, None]
+            sums[start : start + _CONTEXTS_AT_ONCE] = highest + np.log(np.exp(scores, out=scores) @ ones)
+        return sums
