@@ -68,7 +68,7 @@ class LanguageIdentifier:
         """A struct for each whole text: ``lang``, ``margin``, ``score`` and ``rejected``.
 
         ``lang`` compresses the text best; ties go to the more common language. ``margin`` is the share of bytes that
-        it saves against the runner-up; a lone language runs against compression without a dictionary. ``score`` maps
+        it saves against the runner-up; a lone language runs against its own dictionary read backwards. ``score`` maps
         the margin to a confidence from 0 to 1, and the text is ``rejected`` if the margin is below ``min_margin``.
 
         A text that is null or has no letter is 'und' and rejected. If no language was learned, other texts are 'und'
@@ -77,8 +77,10 @@ class LanguageIdentifier:
         shared = share(SparkSession.active(), self.dictionaries)
 
         def identify(texts: pa.Array) -> list[dict]:
-            languages = list(shared.value)
-            compressors = [_compressor(content) for content in [*shared.value.values(), b""][: max(len(languages), 2)]]
+            languages, dictionaries = list(shared.value), list(shared.value.values())
+            if len(languages) == 1:
+                dictionaries.append(dictionaries[0][::-1])
+            compressors = [*map(_compressor, dictionaries)]
 
             def verdict(content: bytes, has_letter: bool) -> dict:
                 if not has_letter or not languages:
@@ -111,8 +113,6 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
         window_log=(len(dictionary) + 2 * _PIECE_BYTES).bit_length(),
         write_content_size=False,
     )
-    if not dictionary:
-        return zstandard.ZstdCompressor(compression_params=settings)
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
