@@ -4,4 +4,4 @@ from holdfast.problem import Problem
 from holdfast.session import build_session
 
 __all__ = ["Problem", "build_session"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
