@@ -263,7 +263,8 @@ def _pieces(ledger: DataFrame, draws: DataFrame, block_words: int, seed: int) ->
     block_start = F.col("block") * block_words
     start = F.greatest("size_before", block_start)
     end = F.least(F.col("size_before") + F.col("size"), block_start + F.col("words"))
-    overlaps = touched.join(draws, ["source_index", "block"]).where(end > start)
+    # Spark would take the draws to be as few as the shard numbers that they come from, and broadcast them.
+    overlaps = touched.join(draws.hint("merge"), ["source_index", "block"]).where(end > start)
     return overlaps.select(
         *["shard", "slot", (start - block_start).alias("position"), "epoch", *_ROW, "size"],
         (start - F.col("size_before")).alias("first_word"),

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 
 from holdfast.functions.tables import small_table
 from holdfast.llm.mixing import Schedule, SourceMixer, capped_targets, hypergeometric_split, permute
+from tests.support import plan_of
 
 TARGETS = {"hot": 1500.4, "small": 900, None: 130, "blank": 50}
 
@@ -86,3 +88,7 @@ def test_the_mix_depends_on_the_seed_and_not_on_how_rows_are_stored(docs, mix, m
     assert list(mixer.sizes) == ["blank", "hot", "small", "unwanted", None]
     assert set(mixer.mix(TARGETS, 16, 25).pieces.collect()) == set(mix.pieces.collect())
     assert set(mixer.mix(TARGETS, 16, 25, seed=7).pieces.collect()) != set(mix.pieces.collect())
+
+
+def test_the_draws_are_not_broadcast_although_they_come_from_a_tiny_table(mix):
+    assert re.search(r"SortMergeJoin.*\nLeft keys \[2\]: \[source_index#\w+, block#", plan_of(mix.pieces.select("*")))
