@@ -118,6 +118,7 @@ class Mix:
     docs: DataFrame
     ledger: DataFrame
     pieces: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
         """For each input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
@@ -146,7 +147,10 @@ class Mix:
         split = joined.withColumn("words", F.explode(F.array(F.when(~F.array_min("pieces.whole"), padded))))
         cut = split.select("doc_id", "source", F.inline(F.transform("pieces", with_text)))
         ordered = cut.select(*place, "doc_id", "source", "first_word", "n_words", "text")
-        return ordered.repartition("shard").sortWithinPartitions(*place)
+        # Shards are equally large, so dealing them in turn fills the partitions more evenly than hashing would.
+        partitions = min(self.shards, shuffle_partitions(ordered.sparkSession))
+        dealt = ordered.repartitionById(partitions, (F.col("shard") % partitions).cast("int"))
+        return dealt.sortWithinPartitions(*place)
 
 
 @dataclass(frozen=True)
@@ -200,7 +204,8 @@ class SourceMixer:
         shards = spark.range(schedule.shards, numPartitions=min(schedule.shards, shuffle_partitions(spark)))
         sources = small_table(spark, rows, "source string, source_index long, source_size long, target double")
         ledger = lookup(_keyed(self.ledger, ["source"]), _keyed(sources, ["source"]).drop("source"), "key").drop("key")
-        return Mix(self.docs, ledger, _pieces(ledger, shards.mapInArrow(draw, _DRAWS), block_words, seed))
+        pieces = _pieces(ledger, shards.mapInArrow(draw, _DRAWS), block_words, seed)
+        return Mix(self.docs, ledger, pieces, schedule.shards)
 
 
 def hypergeometric_split(counts: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
