@@ -11,6 +11,9 @@ and a battery of tests asks whether its symbols could be independent, uniform dr
 The squared deviations add up to a token's *departure* from randomness. That of a key stays near its degrees of
 freedom, while that of ordinary text grows with its length. So each token gets a p-value for being ordinary at its own
 length, and the Benjamini-Hochberg procedure bounds the share of false discoveries among a document's tokens.
+
+A key often stands inside a path or behind a prefix, whose ordinary words would hide it. So each long run of letters and
+digits between a token's separators is tested as well, and reported unless the whole token is.
 """
 
 import math
@@ -46,6 +49,7 @@ ALPHABETS = {
     "base64": _BASE62 + "+/",
     "base64url": _BASE62 + "-_",
 }
+_SEPARATORS = "+/_-"
 _POOLS = ("[0-9]", "[A-Z]", "[aeiou]", "[^0-9A-Zaeiou]")
 # Numbers and words encode nothing: a token needs letters and digits, or a capital after a small letter.
 _MIXED = "[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]"
@@ -64,11 +68,10 @@ def find_secrets(
     different kinds may: an assigned value that is also 'random' is hardly a placeholder. The order is by start, then
     as in ``KINDS``. A null or empty text has an empty array.
     """
-    token = f"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{{min_token_chars},}})"
 
     def search(content: Column) -> Column:
         assigned = F.filter(_matches(content, _ASSIGNMENT), lambda found: F.length(found.value) >= _MIN_ASSIGNED_CHARS)
-        random = _discoveries(_matches(content, token), false_discovery_rate)
+        random = _let(_discoveries(_candidates(content, min_token_chars), false_discovery_rate), _outermost)
         by_kind = (assigned, _matches(content, _ACCESS_KEY), _matches(content, _HEX), random)
         return F.sort_array(F.concat(*[_as_spans(found, rank) for rank, found in enumerate(by_kind)]))
 
@@ -161,6 +164,32 @@ def _statistics(token: Column, alphabet: Column) -> Column:
     return _let(standardised, with_order_tests)
 
 
+def _candidates(text: Column, min_chars: int) -> Column:
+    """The long tokens as ``_matches``, each followed by the long parts into which separators cut it."""
+
+    def runs_of(symbols: str) -> str:
+        return f"(?<![{symbols}])([{symbols}]{{{min_chars},}})"
+
+    def with_parts(token: Column) -> Column:
+        def placed(part: Column) -> Column:
+            after = F.octet_length(token.value) - part["end"]
+            return part.withField("end", token["end"] - after).withField("end_byte", token.end_byte - after)
+
+        parts = F.filter(_matches(token.value, runs_of("A-Za-z0-9")), lambda part: part.value != token.value)
+        return F.concat(F.array(token), F.transform(parts, placed))
+
+    return F.flatten(F.transform(_matches(text, runs_of(f"A-Za-z0-9{_SEPARATORS}")), with_parts))
+
+
+def _outermost(candidates: Column) -> Column:
+    """Drop the candidates that lie inside an earlier one."""
+
+    def beyond(reach: Column) -> Column:
+        return F.filter(candidates, lambda found, index: found["end"] > F.zeroifnull(F.get(reach, index - 1)))
+
+    return _let(_running(candidates["end"], F.greatest), beyond)
+
+
 def _discoveries(tokens: Column, rate: float) -> Column:
     """The tokens that the Benjamini-Hochberg procedure declares not to be ordinary text."""
 

@@ -92,6 +92,23 @@ def test_ordinary_tokens_are_left_alone_and_raise_the_bar_for_a_doubtful_one(spa
     assert [*map(len, found)] == [0] * len(ORDINARY) + [1, 0, 1]
 
 
+def test_keys_inside_paths_are_redacted_without_the_words_around_them(spark):
+    key, other = "k3QZvtb8LwnA5xRJmc2PeoHY7sfuDG0i", "aNXq4ErBzdU6KjhWp9TfLm1oVc8GyS3e"
+    layouts = [
+        "é https://hooks.example/team-chat/incoming_hooks/{}?retry=1",
+        "😀 backups/nightly-copy/{}/restore_with/{}",
+        "settings_for_the_staging_area_of_the_measurement_service_{}",
+    ]
+    redacted = applied(spark, redact_secrets("text"), [layout.format(key, other) for layout in layouts])
+    assert redacted == [layout.format(PLACEHOLDER, PLACEHOLDER) for layout in layouts]
+
+
+def test_a_long_encoded_blob_is_one_span_and_not_also_its_parts(spark):
+    blob = "".join(random.Random(3).choices(ALPHABETS["base64"], k=200_000))
+    (found,) = applied(spark, find_secrets("text"), [f"é {blob}"])
+    assert [(span.kind, span.start, span.end) for span in found] == [("random", 2, 2 + len(blob))]
+
+
 def test_a_long_text_with_thousands_of_secrets_is_redacted_to_its_end(spark):
     lines = "".join(f"\né token={number:09d}" for number in range(20_000))
     (redacted,) = applied(spark, redact_secrets("text"), [LONG_TEXT + lines])
