@@ -74,7 +74,10 @@ def near_duplicate_groups(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row of each group, that with the smallest ``doc_id``, unchanged. Rows without an id all stay."""
+    """Keep one row of each group, that with the smallest ``doc_id``, unchanged. Rows without an id all stay.
+
+    Rows that share an id are taken as deliveries of one document: any one of them stays if that id leads a group.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     kept = docs.dropDuplicates(["doc_id"]).join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
