@@ -6,7 +6,9 @@ beyond a few possible members can reach the top k, and those are rescored exactl
 Evaluation Using Pre-Computed Impacts" (2006).
 
 The index is a table with one row for each shard of bounded size. Queries travel to the shards in bounded blocks, and
-only k hits per query and shard travel back.
+visit them in waves of growing size. Each takes along its k-th best hit so far as a *bar*: a shard may stop once it has
+proved which vectors can pass it, and returns only those. So the hits that are shuffled grow with the number of waves,
+the logarithm of the index, and not with the number of shards.
 """
 
 import math
@@ -26,6 +28,7 @@ from holdfast.storage.scratch import materialize
 SHARD_ROWS = 8192
 BLOCK_ROWS = 4096
 IMPACT_LEVELS = 64
+WAVE_GROWTH = 8
 
 _HITS = "query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
@@ -59,6 +62,16 @@ class Shard(NamedTuple):
         return cls(ids, vectors.ravel(), terms[order][starts], lows, highs, sizes, rows[order])
 
 
+class Bar(NamedTuple):
+    """The worst hit that is still of use. By default every hit is."""
+
+    score: int = _LONG.min
+    vec_id: int = _LONG.max
+
+    def admits(self, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return (scores > self.score) | (scores == self.score) & (ids <= self.vec_id)
+
+
 class ShardSearcher:
     """Answers queries from one shard."""
 
@@ -69,15 +82,17 @@ class ShardSearcher:
         self._term_counts = np.count_nonzero(self.vectors, axis=1)
         self._largest = np.abs(self.vectors, dtype=float).max(axis=0)
 
-    def top(self, query: np.ndarray, k: int, excluded: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best ``k`` vectors but ``excluded``, and how many postings had to be read."""
-        members, read = self._possible_members(query, k + (excluded is not None))
-        members = members[self.shard.ids[members] != excluded]
-        scores = self._exact_scores(members, query)
-        best = np.argsort(~scores, kind="stable")[:k]
-        return self.shard.ids[members[best]], scores[best], read
-
-    def _possible_members(self, query: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+    def top(
+        self, query: np.ndarray, k: int, excluded: int | None = None, bar: Bar = Bar()
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of the best ``k`` vectors but ``excluded`` that ``bar`` admits, and the postings read."""
+        members, read = self._possible_members(query, k + (excluded is not None), bar.score)
+        ids, scores = self.shard.ids[members], self._exact_scores(members, query)
+        useful = np.flatnonzero((ids != excluded) & bar.admits(scores, ids))
+        best = useful[np.argsort(~scores[useful], kind="stable")[:k]]
+        return ids[best], scores[best], read
+
+    def _possible_members(self, query: np.ndarray, k: int, threshold: int) -> tuple[np.ndarray, int]:
         shard, count = self.shard, len(self.shard.ids)
         if count <= k:
             return np.arange(count), 0
@@ -100,7 +115,7 @@ class ShardSearcher:
             best_left = np.zeros(len(query))
             np.maximum.at(best_left, shard.terms[rest], gains[rest])
             bounds = ceilings + np.minimum(best_left.sum(), unseen * best_left.max(initial=0))
-            threshold = self._exact_scores(np.argpartition(ceilings, -k)[-k:], query).min()
+            threshold = self._exact_scores(np.argpartition(ceilings, -k)[-k:], query).min().clip(threshold)
             members = np.flatnonzero(np.maximum(bounds, _LONG.min) >= threshold)
             if len(members) <= k + _RESCORED_SHARE * count:
                 break
@@ -152,16 +167,22 @@ class ImpactIndex:
             columns = zip(*_answers(stored, block, k, exclude_own), [np.empty(0, np.int64)] * 3)
             return pa.table([np.concatenate(parts) for parts in columns], ["query_id", "vec_id", "score"])
 
-        def each_of(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
         (last_shard,) = self.shards.agg(F.zeroifnull(F.max("shard"))).first()
         blocks, block_count = _dealt(queries, block_rows, "block")
-        stored = self.shards.withColumn("block", each_of(block_count)).groupBy("shard", "block")
-        asked = blocks.withColumn("shard", each_of(last_shard + 1)).groupBy("shard", "block")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        hits = stored.cogroup(asked).applyInArrow(answer, _HITS)
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+        def hits_in(wave: range, barred: DataFrame) -> DataFrame:
+            shards = self.shards.where(F.col("shard").between(wave[0], wave[-1]))
+            stored = shards.withColumn("block", _each_of(range(block_count))).groupBy("shard", "block")
+            asked = barred.withColumn("shard", _each_of(wave)).groupBy("shard", "block")
+            return stored.cogroup(asked).applyInArrow(answer, _HITS)
+
+        first, *later = _waves(last_shard + 1)
+        best = _ranked(hits_in(first, blocks.withColumn("bar", F.lit(None).cast("array<long>"))), k)
+        for wave in later:
+            best = materialize(best)
+            bars = best.where(F.col("rank") == k).select("query_id", F.array("score", "vec_id")).toDF("vec_id", "bar")
+            best = _ranked(best.drop("rank").unionByName(hits_in(wave, blocks.join(bars, "vec_id", "left"))), k)
+        return best
 
 
 def fixed_point(embedding: Column | str, scale: int) -> Column:
@@ -169,6 +190,23 @@ def fixed_point(embedding: Column | str, scale: int) -> Column:
     return F.transform(embedding, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
 
 
+def _waves(shards: int) -> Iterator[range]:
+    """Runs of shard numbers, each of which multiplies the shards searched so far by ``WAVE_GROWTH``."""
+    start, stop = 0, WAVE_GROWTH
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _dealt(vectors: DataFrame, rows_each: int, name: str) -> tuple[DataFrame, int]:
     """The usable vectors, hashed into groups of about ``rows_each`` as the column ``name``, and the groups' number."""
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
@@ -191,6 +229,7 @@ def _answers(stored: pa.Table, block: pa.Table, k: int, exclude_own: bool) -> It
         return
     searcher = ShardSearcher(Shard(*[stored[name][0].values.to_numpy() for name in Shard._fields]))
     width = searcher.vectors.shape[1]
-    for query_id, query in zip(block["vec_id"].to_pylist(), _matrix(block["vector"], width)[:, :width]):
-        ids, scores, _ = searcher.top(query, k, query_id if exclude_own else None)
+    queries = _matrix(block["vector"], width)[:, :width]
+    for query_id, query, bar in zip(block["vec_id"].to_pylist(), queries, block["bar"].to_pylist()):
+        ids, scores, _ = searcher.top(query, k, query_id if exclude_own else None, Bar(*bar or ()))
         yield [np.full(len(ids), query_id), ids, scores]

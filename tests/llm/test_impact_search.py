@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from holdfast.functions.tables import small_table
-from holdfast.llm.impact_search import ImpactIndex, Shard, ShardSearcher
+from holdfast.llm.impact_search import WAVE_GROWTH, Bar, ImpactIndex, Shard, ShardSearcher
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -38,6 +38,38 @@ def test_the_proof_spares_postings_without_losing_a_hit(power, share_read):
     assert np.mean(read) < share_read * np.count_nonzero(vectors)
 
 
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(st.data(), st.sampled_from([2, 1000, 2**40]), st.integers(1, 5))
+def test_a_bar_keeps_exactly_the_hits_that_rank_no_lower(data, largest, k):
+    vectors = data.draw(arrays(np.int64, (40, 4), elements=st.integers(-largest, largest)))
+    ranking = brute_force(vectors, vectors[0], data.draw(st.integers(1, 8)))
+    bar = Bar(score=ranking[-1][1], vec_id=ranking[-1][0])
+    ids, scores, _ = ShardSearcher(Shard.of(np.arange(len(vectors)), vectors)).top(vectors[0], k, bar=bar)
+    assert list(zip(ids, scores)) == ranking[:k]
+
+
+def test_a_bar_that_no_vector_can_pass_stops_the_search_early():
+    vectors = np.random.default_rng(3).integers(-100, 100, (4000, 48))
+    searcher = ShardSearcher(Shard.of(np.arange(len(vectors)), vectors))
+    _, scores, read = searcher.top(vectors[0], 10)
+    ids, _, read_with_bar = searcher.top(vectors[0], 10, bar=Bar(2 * scores[0]))
+    assert len(ids) == 0
+    assert read_with_bar < read / 2
+
+
+def test_bars_carried_over_three_waves_lose_no_hit_and_break_ties_by_id(spark):
+    vectors = np.random.default_rng(4).integers(-2, 3, (3 * WAVE_GROWTH**2, 3))
+    vectors[::3] = 2
+    table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
+    # The first wave holds fewer than 25 vectors, so only the last one is searched with a bar.
+    found = ImpactIndex.build(table, shard_rows=2).search(table.where("vec_id < 12"), 25, exclude_own=True)
+    assert sorted(found.collect()) == [
+        (query, rank, *hit)
+        for query in range(12)
+        for rank, hit in enumerate(brute_force(vectors, vectors[query], 25, query), start=1)
+    ]
+
+
 def test_a_stored_index_of_many_shards_answers_many_blocks_with_a_hot_vector(spark, tmp_path):
     vectors = np.random.default_rng(2).integers(-50, 50, (600, 8))
     vectors[::3] = 60
