@@ -29,7 +29,8 @@ from holdfast.storage.scratch import materialize
 DEEPEST = 30
 MAX_BINS = 32
 MAX_FOREST_ROWS = 100_000
-TREES_PER_BATCH = 50
+TREES_PER_BATCH = 25
+SMALL_TASK_EXAMPLES = 8000
 MAX_EXAMPLES_PER_TASK = 1_000_000
 
 
@@ -41,9 +42,11 @@ def laid_out(examples: DataFrame, size: int, tasks: int | None = None) -> DataFr
     """Store ``size`` examples in ``tasks`` partitions, placed and ordered by their key alone.
 
     Seeded MLlib fits depend on that layout, so the same rows then give the same model from any files and on any
-    cluster. A pass costs rows / tasks to scan plus tasks to merge, so the default is near the root of the rows.
+    cluster. A pass costs rows / tasks to scan plus tasks to merge, so the default is near the root of the rows. Every
+    task also unpacks all open nodes, which outweighs the scan of fewer than ``SMALL_TASK_EXAMPLES`` rows.
     """
-    tasks = tasks or max(2, math.ceil(math.sqrt(size) / 40), math.ceil(size / MAX_EXAMPLES_PER_TASK))
+    balanced = min(math.sqrt(size) / 40, size / SMALL_TASK_EXAMPLES)
+    tasks = tasks or math.ceil(max(2, balanced, size / MAX_EXAMPLES_PER_TASK))
     return materialize(examples.repartition(tasks, "key").sortWithinPartitions("key"))
 
 
