@@ -132,7 +132,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span["end"])), ",")
 
-    scanned = _documents(spark, data_dir).select("doc_id", find_secrets("text").alias("found"))
+    scanned = _documents(spark, data_dir).select("doc_id", find_secrets("text", whole_assignments=True).alias("found"))
     return scanned.select(
         "doc_id",
         *[_count(of_kinds(kind)).alias(f"n_{kind}") for kind in PATTERN_KINDS],

@@ -60,17 +60,25 @@ _ORDINARY_DEPARTURE_PER_CHAR = 0.8
 
 
 def find_secrets(
-    text: Column | str, min_token_chars: int = MIN_TOKEN_CHARS, false_discovery_rate: float = FALSE_DISCOVERY_RATE
+    text: Column | str,
+    min_token_chars: int = MIN_TOKEN_CHARS,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    whole_assignments: bool = False,
 ) -> Column:
     """The secrets of a whole text: structs of ``kind``, ``start`` and ``end`` in code points, and ``start_byte``.
 
-    Ends are exclusive. An assignment's span is the assigned value. Spans of one kind do not overlap, and those of
-    different kinds may: an assigned value that is also 'random' is hardly a placeholder. The order is by start, then
-    as in ``KINDS``. A null or empty text has an empty array.
+    Ends are exclusive. An assignment's span is the assigned value, which is the part to redact; with
+    ``whole_assignments`` it begins at the name. Spans of one kind do not overlap, and those of different kinds may: an
+    assigned value that is also 'random' is hardly a placeholder. The order is by start, then as in ``KINDS``. A null
+    or empty text has an empty array.
     """
 
+    def assigns_enough(found: Column) -> Column:
+        value = F.regexp_extract(found.value, _ASSIGNMENT, 1) if whole_assignments else found.value
+        return F.length(value) >= _MIN_ASSIGNED_CHARS
+
     def search(content: Column) -> Column:
-        assigned = F.filter(_matches(content, _ASSIGNMENT), lambda found: F.length(found.value) >= _MIN_ASSIGNED_CHARS)
+        assigned = F.filter(_matches(content, _ASSIGNMENT, group=0 if whole_assignments else 1), assigns_enough)
         random = _let(_discoveries(_candidates(content, min_token_chars), false_discovery_rate), _outermost)
         by_kind = (assigned, _matches(content, _ACCESS_KEY), _matches(content, _HEX), random)
         return F.sort_array(F.concat(*[_as_spans(found, rank) for rank, found in enumerate(by_kind)]))
@@ -202,15 +210,15 @@ def _discoveries(tokens: Column, rate: float) -> Column:
     return _let(F.filter(scored, lambda found: found.p_value.isNotNull()), select)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """The ``value``, ``end`` and ``end_byte`` of the ASCII group with which each match of ``pattern`` ends."""
+def _matches(text: Column, pattern: str, group: int = 1) -> Column:
+    """The ``value``, ``end`` and ``end_byte`` of the ASCII ``group`` with which each match of ``pattern`` ends."""
 
     def locate(matched: Column, gaps: Column) -> Column:
         def ends(measure: Callable[[Column], Column]) -> Column:
             steps = F.transform(matched, lambda match, index: measure(gaps[index]) + measure(match))
             return _running(steps, lambda one, other: one + other)
 
-        values = F.transform(matched, lambda match: F.regexp_extract(match, pattern, 1))
+        values = F.transform(matched, lambda match: F.regexp_extract(match, pattern, group))
         located = F.arrays_zip(values, ends(F.length), ends(F.octet_length))
         return located.cast("array<struct<value: string, end: int, end_byte: int>>")
 

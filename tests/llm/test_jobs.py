@@ -1,5 +1,6 @@
 """The jobs on whole tables: against SQL and held-out labels, and on odd, repeated and empty rows."""
 
+import hashlib
 import re
 
 import pandas as pd
@@ -7,7 +8,7 @@ import pytest
 
 from holdfast.llm import __main__ as command_line
 from holdfast.llm import jobs, jobs_sql
-from tests.llm.corpus import ask_duckdb
+from tests.llm.corpus import ask_duckdb, write_corpus
 from tests.losses import lose_executor_state, repeated_losses
 from tests.support import assert_same_rows, plan_of
 
@@ -71,6 +72,14 @@ def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path, monkeypatc
     assert len(pd.read_parquet(tmp_path / "found")) == len(pd.read_parquet(f"{small_dir}/documents.parquet"))
 
 
+def test_an_assignment_is_reported_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"😀 Token = '{'ab' * 12}' passwd=short"
+    (row,) = jobs.secret_findings(spark, write_corpus(tmp_path, documents=[(1, text)])).collect()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:2:35,hex:11:35")
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
 def test_the_secret_scan_runs_no_python(spark, small_dir):
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", plan_of(jobs.secret_findings(spark, small_dir)))
 
