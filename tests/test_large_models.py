@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdfast.ml.classifiers import Forest
 from holdfast.ml.experiment import verified_scores
+from holdfast.ml.multiclass import NamedClassModel
+from holdfast.ml.settings import StudySettings
 from holdfast.ml.training import TrainedModel, TrainingSet
 from holdfast.problem import Problem
 from holdfast.storage.scratch import materialize
@@ -56,3 +59,10 @@ def test_a_packed_forest_agrees_with_mllib_on_the_same_trees(training):
     stock = packed.to_mllib()
     np.testing.assert_allclose(probabilities(packed, training.examples), probabilities(stock, training.examples))
     np.testing.assert_allclose(packed.featureImportances.toArray(), stock.featureImportances.toArray())
+
+
+def test_a_saved_packed_forest_names_any_number_of_classes(rows, tmp_path):
+    named = rows.withColumn("left", F.concat(F.lit("kind "), F.floor(F.col("a") / 4)))
+    NamedClassModel.fit(named, PROBLEM, StudySettings(trees=5)).save(str(tmp_path / "model"))
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(named).select("left", "predicted_label").toPandas()
+    assert scored.left.nunique() == 5 and (scored.left == scored.predicted_label).mean() > 0.99
