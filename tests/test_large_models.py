@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.ml.classifiers import Forest
 from holdfast.ml.experiment import verified_scores
 from holdfast.ml.multiclass import NamedClassModel
+from holdfast.ml.search import CrossValidation, grid
 from holdfast.ml.settings import StudySettings
 from holdfast.ml.training import TrainedModel, TrainingSet
 from holdfast.problem import Problem
@@ -66,3 +67,10 @@ def test_a_saved_packed_forest_names_any_number_of_classes(rows, tmp_path):
     NamedClassModel.fit(named, PROBLEM, StudySettings(trees=5)).save(str(tmp_path / "model"))
     scored = PipelineModel.load(str(tmp_path / "model")).transform(named).select("left", "predicted_label").toPandas()
     assert scored.left.nunique() == 5 and (scored.left == scored.predicted_label).mean() > 0.99
+
+
+def test_large_forests_that_share_batches_score_exactly_as_separately_fitted_ones(rows):
+    folds, candidates = CrossValidation(rows, PROBLEM, folds=2), grid(Forest(), trees=[25, 27])
+    trials = folds.forest_trials(candidates)
+    assert trials == folds.trials(candidates)
+    assert all(trial.mean_accuracy > 0.85 for trial in trials)
