@@ -7,6 +7,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from holdfast.ml import classifiers, forest_growth
 from holdfast.ml.classifiers import Forest
 from holdfast.ml.experiment import verified_scores
 from holdfast.ml.multiclass import NamedClassModel
@@ -37,6 +38,13 @@ def no_forest_of_objects(monkeypatch):
     monkeypatch.setattr(RandomForestClassifier, "_fit", refuse)
 
 
+@pytest.fixture
+def many_rows(monkeypatch):
+    """Makes the table count as too large for one group."""
+    for module in (classifiers, forest_growth):
+        monkeypatch.setattr(module, "MAX_EXAMPLES_PER_GROUP", 1000)
+
+
 def refuse(*_) -> None:
     raise AssertionError("these trees must be grown inside tasks")
 
@@ -74,3 +82,12 @@ def test_large_forests_that_share_batches_score_exactly_as_separately_fitted_one
     trials = folds.forest_trials(candidates)
     assert trials == folds.trials(candidates)
     assert all(trial.mean_accuracy > 0.85 for trial in trials)
+
+
+def test_trees_grown_by_level_over_all_partitions_equal_those_grown_in_one_piece(training, request):
+    binned = forest_growth.BinnedExamples(training.examples, training.size, max_bins=32, seed=42)
+    (whole,) = binned.forests([range(42, 47)], depth=4)
+    request.getfixturevalue("many_rows")
+    by_level = Forest(trees=5, max_depth=4).fit(training.examples.repartition(3))
+    assert (by_level.getNumTrees, by_level.totalNumNodes) == (5, whole.totalNumNodes)
+    np.testing.assert_allclose(probabilities(by_level, training.examples), probabilities(whole, training.examples))
