@@ -10,9 +10,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.text import tokens
 from holdfast.operators.joins import lookup
 from holdfast.storage.scratch import materialize
 
+TEXT_BYTES_PER_TASK = 4 * 2**20
+
+
+def distinct_words(messages: DataFrame, writer: str, text: str, text_bytes: int) -> DataFrame:
+    """A row for each ``writer`` and distinct ``token`` of texts that take ``text_bytes``. Other columns are kept.
+
+    Spark sizes tasks by compressed bytes, but a word takes far more room in a hash table. So the words are first dealt
+    to a number of tasks that follows the amount of text, and only there compared. One writer's words spread over all.
+    """
+    tasks = max(messages.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes / TEXT_BYTES_PER_TASK))
+    words = messages.withColumn("token", F.explode(F.array_distinct(tokens(text)))).drop(text)
+    return words.repartition(tasks, writer, "token").distinct()
+
 
 @dataclass(frozen=True)
 class WordModel:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.bank import CHURN, read_table
 from holdfast.functions.text import clean_words, tokens
 from holdfast.ml.training import decide
-from holdfast.ml.word_model import WordModel
+from holdfast.ml.word_model import WordModel, distinct_words
 from holdfast.operators import text
 from holdfast.operators.joins import lookup
 from holdfast.operators.rephrasing import in_plain_words
@@ -101,7 +101,8 @@ def feedback_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     writers = materialize(customers.join(message_counts, "customer_id"))
 
     labelled = lookup(spread(messages), writers.drop("message_count"), "customer_id", "inner", row_key=[KEY])
-    words = materialize(labelled.withColumn("token", F.explode(tokens("body"))).drop(KEY, "body").distinct())
+    (text_bytes,) = messages.agg(F.zeroifnull(F.sum(F.octet_length("body")))).first()
+    words = materialize(distinct_words(labelled.drop(KEY), "customer_id", "body", text_bytes))
     (train_writers, test_writers), (train_words, test_words) = subsets(writers), subsets(words)
     scored = WordModel.fit(train_writers, train_words, "churn").score(
         test_writers, test_words, "customer_id", CHURN.probability
