@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdfast.ml import classifiers, forest_growth
-from holdfast.ml.classifiers import Forest
+from holdfast.ml.boosting import stored_bins
+from holdfast.ml.classifiers import BoostedTrees, Forest
 from holdfast.ml.experiment import verified_scores
 from holdfast.ml.multiclass import NamedClassModel
 from holdfast.ml.search import CrossValidation, grid
@@ -91,3 +92,14 @@ def test_trees_grown_by_level_over_all_partitions_equal_those_grown_in_one_piece
     by_level = Forest(trees=5, max_depth=4).fit(training.examples.repartition(3))
     assert (by_level.getNumTrees, by_level.totalNumNodes) == (5, whole.totalNumNodes)
     np.testing.assert_allclose(probabilities(by_level, training.examples), probabilities(whole, training.examples))
+
+
+def test_boosting_in_blocks_gives_mllibs_model_and_bins_the_rows_once(training, request, monkeypatch):
+    examples, boosted = training.examples, BoostedTrees(rounds=3, max_depth=3)
+    stock = boosted.fit(examples)
+    request.getfixturevalue("many_rows")
+    monkeypatch.setattr(GBTClassifier, "_fit", refuse)
+    in_blocks = boosted.fit(examples)
+    np.testing.assert_allclose(probabilities(in_blocks, examples), probabilities(stock, examples), atol=1e-5)
+    np.testing.assert_allclose(in_blocks.featureImportances.toArray(), stock.featureImportances.toArray(), atol=1e-5)
+    assert stored_bins(examples, training.size, 32, 42) is stored_bins(examples, training.size, 32, 42)
