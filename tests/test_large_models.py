@@ -11,6 +11,7 @@ from holdfast.ml import classifiers, forest_growth
 from holdfast.ml.boosting import stored_bins
 from holdfast.ml.classifiers import BoostedTrees, Forest
 from holdfast.ml.experiment import verified_scores
+from holdfast.ml.explanation import dependence_curves
 from holdfast.ml.multiclass import NamedClassModel
 from holdfast.ml.search import CrossValidation, grid
 from holdfast.ml.settings import StudySettings
@@ -103,3 +104,14 @@ def test_boosting_in_blocks_gives_mllibs_model_and_bins_the_rows_once(training,
     np.testing.assert_allclose(probabilities(in_blocks, examples), probabilities(stock, examples), atol=1e-5)
     np.testing.assert_allclose(in_blocks.featureImportances.toArray(), stock.featureImportances.toArray(), atol=1e-5)
     assert stored_bins(examples, training.size, 32, 42) is stored_bins(examples, training.size, 32, 42)
+
+
+def test_dependence_scores_no_copies_and_equals_scoring_changed_tables(rows, training, many_rows, monkeypatch):
+    model = training.fit(Forest(trees=4, max_depth=4))
+    with monkeypatch.context() as patch:
+        patch.setattr(TrainedModel, "score", None)
+        curves = dependence_curves(model, rows, ["b", "d"], [5, 75]).collect()
+    assert len(curves) == 4
+    for point in curves:
+        scored = model.score(rows.withColumn(point.measure, F.lit(point.value)), ["id"], "p")
+        assert point.mean_probability == pytest.approx(scored.agg(F.avg("p")).first()[0], abs=1e-12)
