@@ -1,5 +1,7 @@
 """Trees that are too large, or learn from too many rows, to be grown as objects in one process."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -8,10 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdfast.ml import classifiers, forest_growth
-from holdfast.ml.boosting import stored_bins
 from holdfast.ml.classifiers import BoostedTrees, Forest
 from holdfast.ml.experiment import verified_scores
 from holdfast.ml.explanation import dependence_curves
+from holdfast.ml.forest_growth import stored_bins
 from holdfast.ml.multiclass import NamedClassModel
 from holdfast.ml.search import CrossValidation, grid
 from holdfast.ml.settings import StudySettings
@@ -115,3 +117,11 @@ def test_dependence_scores_no_copies_and_equals_scoring_changed_tables(rows, tra
     for point in curves:
         scored = model.score(rows.withColumn(point.measure, F.lit(point.value)), ["id"], "p")
         assert point.mean_probability == pytest.approx(scored.agg(F.avg("p")).first()[0], abs=1e-12)
+
+
+def test_a_forest_and_boosted_trees_share_their_bins(training, many_rows, monkeypatch):
+    monkeypatch.setattr(forest_growth, "materialize", stores := Mock(wraps=materialize))
+    examples = training.examples.where("key < 6000")
+    for classifier in (Forest(trees=2, max_depth=1), BoostedTrees(rounds=2, max_depth=1)):
+        assert classifier.fit(examples).totalNumNodes == 6
+    assert stores.call_count == 1
