@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.ml import classifiers, forest_growth
 from holdfast.ml.classifiers import BoostedTrees, Forest
-from holdfast.ml.experiment import verified_scores
+from holdfast.ml.experiment import search_forests, verified_scores
 from holdfast.ml.explanation import dependence_curves
 from holdfast.ml.forest_growth import stored_bins
 from holdfast.ml.multiclass import NamedClassModel
@@ -22,6 +22,7 @@ from holdfast.problem import Problem
 from holdfast.storage.scratch import materialize
 
 PROBLEM = Problem("id", "left", categories=(), measures=("a", "b", "c", "d"))
+SETTINGS = StudySettings(folds=2, trees=5, grid_trees=(9,), grid_depths=(None, 10))
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +126,10 @@ def test_a_forest_and_boosted_trees_share_their_bins(training, many_rows, monkey
     for classifier in (Forest(trees=2, max_depth=1), BoostedTrees(rounds=2, max_depth=1)):
         assert classifier.fit(examples).totalNumNodes == 6
     assert stores.call_count == 1
+
+
+def test_the_winner_of_a_search_is_refitted_without_objects_for_its_nodes(rows, training):
+    scores, winner = search_forests(rows, PROBLEM, SETTINGS.candidates, SETTINGS)
+    model = training.fit(winner)
+    assert (model.classifier.getNumTrees, model.classifier.getMaxDepth()) == (9, winner.depth)
+    assert model.accuracy(rows, "left") > scores.where("is_best").first().mean_accuracy > 0.85
