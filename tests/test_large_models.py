@@ -17,9 +17,11 @@ from holdfast.ml.forest_growth import stored_bins
 from holdfast.ml.multiclass import NamedClassModel
 from holdfast.ml.search import CrossValidation, grid
 from holdfast.ml.settings import StudySettings
+from holdfast.ml.study import run_study
 from holdfast.ml.training import TrainedModel, TrainingSet
 from holdfast.problem import Problem
 from holdfast.storage.scratch import materialize
+from holdfast.storage.workspace import Workspace
 
 PROBLEM = Problem("id", "left", categories=(), measures=("a", "b", "c", "d"))
 SETTINGS = StudySettings(folds=2, trees=5, grid_trees=(9,), grid_depths=(None, 10))
@@ -133,3 +135,10 @@ def test_the_winner_of_a_search_is_refitted_without_objects_for_its_nodes(rows,
     model = training.fit(winner)
     assert (model.classifier.getNumTrees, model.classifier.getMaxDepth()) == (9, winner.depth)
     assert model.accuracy(rows, "left") > scores.where("is_best").first().mean_accuracy > 0.85
+
+
+@pytest.mark.slow
+def test_a_whole_study_runs_on_packed_forests(spark, rows, tmp_path):
+    summary = run_study(rows, PROBLEM, Workspace(spark, str(tmp_path)), SETTINGS).toPandas()
+    assert sorted(zip(summary.model, summary.trees)) == [("baseline", 5), ("tuned", 9)]
+    assert (summary.train_rows == 10_400).all() and (summary.accuracy > 0.8).all()
