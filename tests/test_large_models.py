@@ -16,6 +16,7 @@ from holdfast.ml.explanation import dependence_curves
 from holdfast.ml.forest_growth import stored_bins
 from holdfast.ml.multiclass import NamedClassModel
 from holdfast.ml.search import CrossValidation, grid
+from holdfast.ml.selection import Contender, select_model
 from holdfast.ml.settings import StudySettings
 from holdfast.ml.study import run_study
 from holdfast.ml.training import TrainedModel, TrainingSet
@@ -142,3 +143,13 @@ def test_a_whole_study_runs_on_packed_forests(spark, rows, tmp_path):
     summary = run_study(rows, PROBLEM, Workspace(spark, str(tmp_path)), SETTINGS).toPandas()
     assert sorted(zip(summary.model, summary.trees)) == [("baseline", 5), ("tuned", 9)]
     assert (summary.train_rows == 10_400).all() and (summary.accuracy > 0.8).all()
+
+
+@pytest.mark.slow
+def test_a_packed_forest_can_be_selected_saved_and_verified(spark, rows, tmp_path):
+    train, test, workspace = rows.where("id >= 2000"), rows.where("id < 2000"), Workspace(spark, str(tmp_path))
+    contenders = {"forest": Contender(Forest(trees=1), [Forest(trees=9)])}
+    final = select_model(train, test, PROBLEM, workspace, SETTINGS, contenders).where("is_final").first()
+    saved = TrainedModel.load(workspace.current("model"))
+    assert saved.classifier.getNumTrees == 9
+    assert saved.accuracy(test, "left") == pytest.approx(final.accuracy)
