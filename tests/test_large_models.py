@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from holdfast.ml import classifiers, forest_growth
+from holdfast.ml import classifiers, forest_growth, held_out
 from holdfast.ml.classifiers import BoostedTrees, Forest
 from holdfast.ml.experiment import search_forests, verified_scores
 from holdfast.ml.explanation import dependence_curves
@@ -153,3 +153,13 @@ def test_a_packed_forest_can_be_selected_saved_and_verified(spark, rows, tmp_pat
     saved = TrainedModel.load(workspace.current("model"))
     assert saved.classifier.getNumTrees == 9
     assert saved.accuracy(test, "left") == pytest.approx(final.accuracy)
+
+
+@pytest.mark.parametrize("rows_per_slice", [250_000, 1500])
+def test_a_search_fetches_no_trees_and_scores_as_separate_fits_do(rows, monkeypatch, rows_per_slice):
+    folds, candidates = CrossValidation(rows, PROBLEM, folds=2), [Forest(27), Forest(4, 9), Forest(2, 12)]
+    separately = folds.trials(candidates)
+    monkeypatch.setattr(held_out, "MAX_EXAMPLES_PER_GROUP", rows_per_slice)
+    monkeypatch.setattr(forest_growth, "_fetch", fetch := Mock(wraps=forest_growth._fetch))
+    assert folds.forest_trials(candidates) == separately
+    assert fetch.call_count == 0
