@@ -9,10 +9,11 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from holdfast.ml import classifiers, forest_growth, held_out
+from holdfast.ml import classifiers, flat_trees, forest_growth, held_out
 from holdfast.ml.classifiers import BoostedTrees, Forest
 from holdfast.ml.experiment import search_forests, verified_scores
 from holdfast.ml.explanation import dependence_curves
+from holdfast.ml.flat_trees import Rules, Sapling, bootstrap
 from holdfast.ml.forest_growth import stored_bins
 from holdfast.ml.multiclass import NamedClassModel
 from holdfast.ml.search import CrossValidation, grid
@@ -163,3 +164,24 @@ def test_a_search_fetches_no_trees_and_scores_as_separate_fits_do(rows, monkeypa
     monkeypatch.setattr(forest_growth, "_fetch", fetch := Mock(wraps=forest_growth._fetch))
     assert folds.forest_trials(candidates) == separately
     assert fetch.call_count == 0
+
+
+def noisy_bag(classes: int, weight: float = 1.0) -> flat_trees.Bag:
+    chance, size = np.random.default_rng(3), 4000
+    bins, draws = chance.integers(0, 32, (size, 9), np.uint8), chance.integers(0, 2**32, size, np.uint32)
+    return bootstrap(bins, chance.integers(0, classes, size), np.full(size, weight), draws, seed=42)
+
+
+@pytest.mark.parametrize("cells", [flat_trees.MAX_CELLS, 4000])
+def test_several_depths_split_no_node_twice_and_equal_separately_grown_trees(monkeypatch, cells):
+    monkeypatch.setattr(flat_trees, "MAX_CELLS", cells)
+    bag, rules, depths = noisy_bag(classes=2), Rules(9, 32, 2, 30, 3), [10, 20, 30]
+    split, visited, separately = Sapling.split, [], []
+    monkeypatch.setattr(Sapling, "split", lambda tree, counts: visited.extend(tree.frontier) or split(tree, counts))
+    for depth in depths:
+        separately += [tree.packed() for tree in Sapling(rules._replace(depth=depth), 42).grown(bag, [depth])]
+    visited.clear()
+    together = list(Sapling(rules, 42).grown(bag, depths))
+    assert [tree.depth.max() for tree in together] == [10, 20, 24]
+    assert len(visited) == len(set(visited))
+    np.testing.assert_equal([tree.packed() for tree in together], separately)
