@@ -185,3 +185,22 @@ def test_several_depths_split_no_node_twice_and_equal_separately_grown_trees(mon
     assert [tree.depth.max() for tree in together] == [10, 20, 24]
     assert len(visited) == len(set(visited))
     np.testing.assert_equal([tree.packed() for tree in together], separately)
+
+
+@pytest.mark.parametrize(("weight", "bytes_per_count"), [(1.0, 1), (300.0, 2), (0.25, 8)])
+def test_counts_of_many_classes_are_packed_as_narrowly_as_is_exact(weight, bytes_per_count):
+    (tree,) = Sapling(Rules(9, 32, 40, 30, 3), 42).grown(noisy_bag(40, weight), [30])
+    *_, places, counts = tree.packed()
+    np.testing.assert_array_equal(counts[places], tree.counts[tree.feature < 0])
+    assert counts.itemsize == bytes_per_count
+
+
+def test_one_copy_of_a_packed_forest_serves_scoring_and_saving(spark, training, tmp_path, monkeypatch):
+    forest = Forest(trees=3).fit(training.examples)
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "createDataFrame", tables := Mock(wraps=spark.createDataFrame))
+        patch.setattr(spark.sparkContext, "broadcast", broadcasts := Mock(wraps=spark.sparkContext.broadcast))
+        forest.save(str(tmp_path / "forest"))
+        forest.transform(training.examples)
+    assert (tables.call_count, broadcasts.call_count) == (0, 1)
+    np.testing.assert_equal(type(forest).load(str(tmp_path / "forest")).packed, forest.packed)
