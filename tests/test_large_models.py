@@ -204,3 +204,11 @@ def test_one_copy_of_a_packed_forest_serves_scoring_and_saving(spark, training,
         forest.transform(training.examples)
     assert (tables.call_count, broadcasts.call_count) == (0, 1)
     np.testing.assert_equal(type(forest).load(str(tmp_path / "forest")).packed, forest.packed)
+
+
+def test_a_baseline_and_a_tuned_forest_bin_the_same_rows_once(training, monkeypatch):
+    monkeypatch.setattr(forest_growth, "materialize", stores := Mock(wraps=materialize))
+    for forest in (Forest(trees=1, max_rows=6000), Forest(trees=2, max_depth=10, max_rows=6000)):
+        assert forest.fit(training.examples).getNumTrees == forest.trees
+    assert stores.call_count == 1
+    assert not Forest(max_rows=6000, seed=7).sample(training.examples).sameSemantics(forest.sample(training.examples))
