@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from holdfast.ml import classifiers, flat_trees, forest_growth, held_out
+from holdfast.ml import boosting, classifiers, flat_trees, forest_growth, held_out
 from holdfast.ml.classifiers import BoostedTrees, Forest
 from holdfast.ml.experiment import search_forests, verified_scores
 from holdfast.ml.explanation import dependence_curves
@@ -212,3 +212,21 @@ def test_a_baseline_and_a_tuned_forest_bin_the_same_rows_once(training, monkeypa
         assert forest.fit(training.examples).getNumTrees == forest.trees
     assert stores.call_count == 1
     assert not Forest(max_rows=6000, seed=7).sample(training.examples).sameSemantics(forest.sample(training.examples))
+
+
+def test_boosted_trees_are_tuned_without_a_job_for_every_level(rows, monkeypatch):
+    monkeypatch.setattr(GBTClassifier, "_fit", refuse)
+    monkeypatch.setattr(boosting, "_histogram", refuse)
+    copies = rows.withColumn("id", F.explode(F.sequence(4 * F.col("id"), 4 * F.col("id") + 3)))
+    folds, candidates = CrossValidation(copies, PROBLEM, folds=2), grid(BoostedTrees(rounds=3), max_depth=[2, 4])
+    trials = folds.boosted_trials(candidates)
+    assert trials == folds.trials(candidates)
+    assert 0.8 < trials[0].mean_accuracy < trials[1].mean_accuracy
+
+
+def test_boosting_inside_a_task_equals_boosting_by_level(training, request):
+    binned = stored_bins(training.examples, training.size, 32, 42)
+    inside = [(tree.arrays, weight) for tree, weight in boosting.grow_ensemble(binned, 3, 2, 0.4)]
+    request.getfixturevalue("many_rows")
+    by_level = [(tree.arrays, weight) for tree, weight in boosting.grow_ensemble(binned, 3, 2, 0.4)]
+    np.testing.assert_equal(inside, by_level)
